@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from filmweld.operators.cleaning import FIGURES, MONEY_FLOOR
 from filmweld.plans.build import BuildOptions, publish_folder
 from filmweld.plans.dashboard import PREVIEW_FILMS, Dashboard, ViewSettings
 from filmweld.session import create_session
+from filmweld.sources.workspace import temporary_steps
 from filmweld.streaming.feed import Pace
 
 
@@ -26,7 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("filmweld").setLevel(logging.INFO)
     try:
-        options.command(options)
+        with temporary_steps():
+            options.command(options)
     except FilmweldError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -64,6 +67,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where a job that stores tables, exports or models keeps them")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, for example '1 minute'")
+    run.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=JSON",
+        help="another parameter of the job, such as tolerance=1 or retrain=false",
+    )
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of printing it")
     run.set_defaults(command=_run)
 
@@ -110,15 +121,22 @@ def _report(options: argparse.Namespace) -> None:
         panel.show(options.rows, truncate=60)
 
 
+def _parameter(argument: str) -> tuple[str, object]:
+    name, _, value = argument.partition("=")
+    return name, json.loads(value)
+
+
 def _run(options: argparse.Namespace) -> None:
-    job, keywords = JOBS[options.job], {}
-    pace = options.every and Pace(interval=options.every)
-    for flag, name, value in (("--output-dir", "output_dir", options.output_dir), ("--every", "pace", pace)):
-        if value:
-            if name not in inspect.signature(job).parameters:
-                raise FilmweldError(f"{options.job} takes no {flag}")
-            keywords[name] = value
-    result = job(create_session(), options.data_dir, **keywords)
+    job, parameters = JOBS[options.job], dict(options.set)
+    if options.output_dir:
+        parameters["output_dir"] = options.output_dir
+    if options.every:
+        parameters["pace"] = Pace(interval=options.every)
+    known = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(parameters.keys() - known):
+        raise FilmweldError(f"{options.job} takes no {', '.join(unknown)}; it takes {', '.join(known) or 'nothing'}")
+
+    result = job(create_session(), options.data_dir, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -9,6 +9,10 @@ class MissingSourceError(FilmweldError):
     """An input does not exist, is incomplete, or cannot be told from the other input."""
 
 
+class UnreadableSourceError(FilmweldError):
+    """The files of one source do not agree on their columns."""
+
+
 class ExportError(FilmweldError):
     """A write ended without producing the expected files."""
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 GENRE_SEPARATOR = ", "
 
+# What the first and the last character of a genre can be.
+_EDGE = r"[^,\p{IsWhite_Space}]"
+
 
 def export_genres(genres: Column) -> Column:
     """Respell a catalogue's list with commas, changing nothing else."""
@@ -15,11 +18,15 @@ def export_genres(genres: Column) -> Column:
 
 def split_genres(genres: Column) -> Column:
     """The distinct, trimmed, non-empty pieces of a comma-separated list. Null gives an empty array."""
-    edge = r"[^,\p{IsWhite_Space}]"
-    piece = F.lit(f"{edge}(?:[^,]*{edge})?")
+    piece = F.lit(f"{_EDGE}(?:[^,]*{_EDGE})?")
     return F.array_distinct(F.regexp_extract_all(F.coalesce(genres, F.lit("")), piece, 0))
 
 
+def has_genre(genres: Column) -> Column:
+    """Whether ``split_genres`` would find any."""
+    return F.coalesce(genres.rlike(_EDGE), F.lit(False))
+
+
 def join_genres(genres: Column) -> Column:
     """One spelling for an array of distinct genres, whatever their order."""
     return F.array_join(F.sort_array(genres), GENRE_SEPARATOR)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java tests a character class that is spelled out with one table lookup, several times faster than ranges.
+ASCII_ALPHANUMERIC = string.ascii_lowercase + string.digits
+
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 
 def word_set(text: Column) -> Column:
     """The distinct runs of ASCII letters and digits in the lower-cased text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{ASCII_ALPHANUMERIC}]+"), 0))
 
 
 def trigram_set(text: Column) -> Column:

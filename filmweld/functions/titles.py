@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that a match key keeps. Java tests a class that is spelled out with one table
-# lookup, which takes about half the time of the same class written as ranges.
-KEY_CHARACTERS = string.ascii_lowercase + string.digits + " "
+from filmweld.functions.text import ASCII_ALPHANUMERIC
 
 
 def null_if_empty(text: Column) -> Column:
@@ -19,7 +15,7 @@ def null_if_empty(text: Column) -> Column:
 
 def plain_title(title: Column) -> Column:
     """Lower-case ``title``, keep ASCII letters, digits and spaces, and trim it. May be empty."""
-    return F.trim(F.regexp_replace(F.lower(title), f"[^{KEY_CHARACTERS}]", ""))
+    return F.trim(F.regexp_replace(F.lower(title), f"[^{ASCII_ALPHANUMERIC} ]+", ""))
 
 
 def title_key(title: Column) -> Column:

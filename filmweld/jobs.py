@@ -22,6 +22,7 @@ from filmweld.plans import (
     key_matches,
     maintenance,
     match_audit,
+    match_quality,
     profiling,
     report_tables,
     saved_views,
@@ -31,7 +32,7 @@ from filmweld.streaming import edits, ratings
 
 _MODULES = (
     *(build, deliveries, cleaned_tables, profiling, maintenance),
-    *(key_matches, fuzzy_matches, clusters, match_audit, catalog_audit, export_audit, estimates),
+    *(key_matches, fuzzy_matches, clusters, match_audit, match_quality, catalog_audit, export_audit, estimates),
     *(dashboard, saved_views, report_tables, genre_statistics),
     *(ratings, edits, file_feed),
     *(agreement, matcher, search, film_figures, genres, column_roles),

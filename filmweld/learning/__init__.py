@@ -1,5 +1,8 @@
 """Models that fill the gaps in the sources and find the matches that equal keys miss.
 
-Every job stores its fitted model, with its measure on held-out rows, under ``output_dir/model``.
-The ``load`` method of the model's class brings it back to score new rows without training.
+A job that trains stores its model, with its measure on held-out rows, under ``output_dir/model``.
+Run again with ``retrain=False``, it scores the rows of ``data_dir`` with that stored model.
+
+In the results, ``data_split`` says whether a row is one to ``train`` on, one held out to ``test``
+with, or one whose answer is unknown and left to ``predict``.
 """

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmweld.functions.values import leading_digits
-from filmweld.operators.cleaning import type_catalog
 from filmweld.operators.rows import evaluate_once, record, stack
-from filmweld.plans.inputs import load_ratings
-from filmweld.sources.tables import FILM_CATALOG
+from filmweld.plans.inputs import load_catalog_versions, load_ratings
 
 FIELDS = ("year", "runtime", "title")
 PATTERNS = list(product((False, True), repeat=len(FIELDS)))
@@ -21,10 +19,9 @@ ITERATIONS = 20
 
 def unsupervised_match_weights(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
     """Count the pairs with one key by their agreement on year, runtime and raw title, and weigh each pattern."""
-    runtime = leading_digits(F.col("runtime")).alias("runtime")
-    films = type_catalog(FILM_CATALOG.read(spark, data_dir).distinct()).select("title_clean", "year", runtime, "title")
-    entries = load_ratings(spark, data_dir).select("entry_id", "title_clean", "year", runtime, F.col("name").alias("title"))
-    pairs = count_patterns(evaluate_once(films), evaluate_once(entries).distinct().drop("entry_id"))
+    films = _compared_fields(load_catalog_versions(spark, data_dir), "title")
+    entries = _compared_fields(load_ratings(spark, data_dir), "name", "entry_id").distinct().drop("entry_id")
+    pairs = count_patterns(films, entries)
     rows = [
         record(
             **{f"same_{field}": agrees for field, agrees in zip(FIELDS, pattern)},
@@ -36,6 +33,12 @@ def unsupervised_match_weights(spark: SparkSession, data_dir: str, iterations: i
     return spark.range(1).select(F.inline(F.array(*rows))).where(F.col("pairs") > 0)
 
 
+def _compared_fields(rows: DataFrame, title: str, *carry: str) -> DataFrame:
+    """A title travels as its 64-bit hash, which has to tell apart only the spellings of one key."""
+    runtime, spelling = leading_digits(F.col("runtime")).alias("runtime"), F.xxhash64(title).alias("title")
+    return evaluate_once(rows.select(*carry, "title_clean", "year", runtime, spelling))
+
+
 def count_patterns(films: DataFrame, entries: DataFrame) -> list[int]:
     """The number of pairs with one key that show each of ``PATTERNS``, without making a pair.
 

@@ -74,16 +74,26 @@ class RoleModel:
         return (F.array_max(F.array(*scored))["role"] if scored else F.lit("other")).alias("predicted_role")
 
 
-def predict_column_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict the role of every filled column of the delivered CSV files, learning from those with a known name."""
+def predict_column_roles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Predict the role of every filled column of the delivered CSV files, learning from those with a known name.
+
+    Whole files are held out, so the measure is that of deliveries the model has not seen.
+    """
+    output_dir = output_dir or fresh_folder(spark, "role-model")
     name = F.lower("column_name")
     known_role = F.coalesce(*(F.when(name.isin(*names), role) for role, names in NAMES_BY_ROLE.items()))
     columns = column_features(parse_files(INPUT_FILES.read(spark, data_dir))).withColumn("known_role", known_role)
     columns = materialize(columns.select("*", data_split("known_role", held_out("file_id"))))
-    model = RoleModel.fit(columns.where(in_split("train")))
-    predicted = columns.select("file_id", "column_no", "known_role", "data_split", model.predicted_role())
+    if retrain:
+        _train(columns, output_dir)
+    model = RoleModel.load(spark, output_dir)
+    return columns.select("file_id", "column_no", "known_role", "data_split", model.predicted_role())
+
 
-    right = (F.col("predicted_role") == F.col("known_role")).cast("int")
-    test = predicted.where(in_split("test")).agg(F.count("*").alias("columns"), F.avg(right).alias("accuracy"))
-    save_model(spark, output_dir or fresh_folder(spark, "roles"), asdict(model), test.first().asDict())
-    return predicted
+def _train(columns: DataFrame, output_dir: str) -> None:
+    model = RoleModel.fit(columns.where(in_split("train")))
+    right = (model.predicted_role() == F.col("known_role")).cast("int")
+    test = columns.where(in_split("test")).agg(F.count("*").alias("columns"), F.avg(right).alias("accuracy"))
+    save_model(columns.sparkSession, output_dir, asdict(model), test.first().asDict())

@@ -84,11 +84,17 @@ def _columns(genres: list[str]) -> list[str]:
     return [f"g{place}" for place in range(len(genres))]
 
 
-def predict_missing_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Suggest a genre for every film with a synopsis, so that those without one can pass a genre filter."""
-    output_dir = output_dir or fresh_folder(spark, "genres")
+def predict_missing_genres(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Suggest a genre for every film with a synopsis, so that those without one can pass a genre filter.
+
+    The test measure is the share of held-out films that have the suggestion among their ``known_genres``.
+    """
+    output_dir = output_dir or fresh_folder(spark, "genre-model")
     catalog, described = load_catalog(spark, data_dir), F.col("overview").rlike("[A-Za-z]")
-    model = GenreModel.fit(catalog.where(described & ~held_out("film_id")), output_dir)
+    train = catalog.where(described & ~held_out("film_id"))
+    model = GenreModel.fit(train, output_dir) if retrain else GenreModel.load(spark, output_dir)
     known = (
         catalog.select("film_id", F.explode_outer(split_genres(F.col("genres"))).alias("genre"))
         .groupBy("film_id")
@@ -97,8 +103,8 @@ def predict_missing_genres(spark: SparkSession, data_dir: str, output_dir: str |
     )
     films = known.select("*", data_split("known_genres", held_out("film_id")))
     films = materialize(films.join(model.predict(catalog.where(described)), "film_id"))
-
-    hit = F.array_contains(split_genres(F.col("known_genres")), F.col("predicted_genre"))
-    test = films.where(in_split("test")).agg(F.count("*").alias("films"), F.avg(hit.cast("int")).alias("hit_rate"))
-    save_model(spark, output_dir, {"genres": model.genres, "priors": model.priors}, test.first().asDict())
+    if retrain:
+        hit = F.array_contains(split_genres(F.col("known_genres")), F.col("predicted_genre")).cast("int")
+        test = films.where(in_split("test")).agg(F.count("*").alias("films"), F.avg(hit).alias("hit_rate"))
+        save_model(spark, output_dir, {"genres": model.genres, "priors": model.priors}, test.first().asDict())
     return films

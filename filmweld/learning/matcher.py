@@ -86,11 +86,18 @@ def _measure(matcher: Matcher, pairs: DataFrame) -> dict[str, float | None]:
     }
 
 
-def learned_match_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every pair that was sent for review, including those that still await their verdict."""
+def learned_match_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Score every pair that was sent for review, including those that still await their verdict.
+
+    ``score`` is the learned chance that the two are one film, from how well their titles, years,
+    runtimes and synopses agree. All verdicts on one pair fall on the same side of the split.
+    """
+    output_dir = output_dir or fresh_folder(spark, "matcher")
     labels = MATCH_LABELS.read(spark, data_dir)
     pairs = reviewed_pairs(labels, load_catalog(spark, data_dir), load_ratings(spark, data_dir))
-    matcher = train_matcher(pairs, output_dir or fresh_folder(spark, "matcher"))
+    matcher = train_matcher(pairs, output_dir) if retrain else Matcher.load(spark, output_dir)
     scored = labels.join(pairs.select("film_id", "entry_id", "is_test", matcher.score()), ["film_id", "entry_id"])
     predicted = (F.col("score") >= MATCH_THRESHOLD).alias("predicted_match")
     return scored.select("label_id", "is_match", data_split("is_match", F.col("is_test")), "score", predicted)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +17,16 @@ from filmweld.operators.ranking import first_rows
 from filmweld.operators.rows import first_per_group, stack
 from filmweld.operators.salting import salted_join
 from filmweld.operators.set_similarity import similar_sets
-from filmweld.plans.build import EXPORT_FOLDER
+from filmweld.plans.build import DATASET_FOLDER, EXPORT_FOLDER
 from filmweld.plans.fuzzy_matches import SHORTEST_RESPELLED_KEY
 from filmweld.plans.inputs import load_catalog, load_ratings
 from filmweld.plans.key_matches import YEAR_TOLERANCE
 from filmweld.sources.csv_files import write_csv
 from filmweld.sources.tables import MATCH_LABELS, write_table
-from filmweld.sources.workspace import fresh_folder, materialize
+from filmweld.sources.workspace import fresh_folder, materialize, temporary_steps
 
 REVIEW_BATCH = 200
-CANDIDATE_SIMILARITY = Fraction(2, 3)
+CANDIDATE_SIMILARITY = 2 / 3
 
 _UNDATED, _EVERY_YEAR = -1, -2
 _WORK = ["spelling", "work_year"]
@@ -85,12 +83,10 @@ def _mistyped(films: DataFrame, entries: DataFrame) -> DataFrame:
 def _reworded(films: DataFrame, entries: DataFrame) -> DataFrame:
     """The years agree and the titles share most trigrams, as when a word has moved or is missing."""
     known, sought = (
-        works.where(F.length("spelling") >= 3).select(
-            F.col("work_year").alias("year"), F.col(number).alias("item"), trigram_set(F.col("spelling")).alias("tokens")
-        )
+        works.where(F.length("spelling") >= 3).select(number, *_WORK).toDF("item", "text", "year")
         for works, number in ((films, "work"), (entries, "rated_work"))
     )
-    pairs = similar_sets(known, sought, CANDIDATE_SIMILARITY)
+    pairs = similar_sets(known, sought, trigram_set, CANDIDATE_SIMILARITY)
     return pairs.select(F.col("left_item").alias("work"), F.col("right_item").alias("rated_work"))
 
 
@@ -107,8 +103,13 @@ def learned_matches(catalog: DataFrame, ratings: DataFrame, matcher: Matcher, th
     return salted_join(rows, top, _WORK).where(DEFAULT_FLOORS.passed())
 
 
+@temporary_steps()
 def build_with_learned_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = MATCH_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retrain: bool = True,
+    threshold: float = MATCH_THRESHOLD,
 ) -> DataFrame:
     """Build and export the final dataset from the matches on equal keys and those that the matcher adds.
 
@@ -117,7 +118,9 @@ def build_with_learned_matches(
     """
     output_dir = output_dir or fresh_folder(spark, "learned")
     catalog, ratings = load_catalog(spark, data_dir), load_ratings(spark, data_dir)
-    matcher = train_matcher(reviewed_pairs(MATCH_LABELS.read(spark, data_dir), catalog, ratings), output_dir)
+    if retrain:
+        train_matcher(reviewed_pairs(MATCH_LABELS.read(spark, data_dir), catalog, ratings), output_dir)
+    matcher = Matcher.load(spark, output_dir)
     matches = stack(
         [
             best_matches(catalog, ratings).withColumn("matched_by", F.lit("equal_key")),
@@ -125,11 +128,12 @@ def build_with_learned_matches(
         ]
     )
     dataset = as_exported(one_per_title(matches, carry=["matched_by", "score"]))
-    dataset = write_table(dataset, f"{output_dir}/matches")
+    dataset = write_table(dataset, f"{output_dir}/{DATASET_FOLDER}")
     write_csv(dataset.drop("matched_by", "score"), f"{output_dir}/{EXPORT_FOLDER}")
     return dataset
 
 
+@temporary_steps()
 def match_review_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: int = REVIEW_BATCH
 ) -> DataFrame:

@@ -21,13 +21,15 @@ _ANY_GENRE = ""
 class GenreSearch:
     """A way to look for a selected genre in a film's genres text.
 
-    The film is shown if ``holds(haystack(text), needle(genre))``. That implies that
-    ``token(genre)`` is among ``tokens(text)``, on which films and settings can be joined.
+    The film is shown if ``holds(haystack(text), needle(genre))``; ``holds_any`` asks the same for an
+    array of needles. A hit implies that ``token(genre)`` is among ``tokens(text)``, on which films
+    and settings can be joined.
     """
 
     haystack: Callable[[Column], Column]
     needle: Callable[[Column], Column]
     holds: Callable[[Column, Column], Column]
+    holds_any: Callable[[Column, Column], Column]
     tokens: Callable[[Column], Column]
     token: Callable[[Column], Column]
 
@@ -36,6 +38,7 @@ EXACT_GENRE = GenreSearch(
     haystack=split_genres,
     needle=lambda genre: genre,
     holds=F.array_contains,
+    holds_any=F.arrays_overlap,
     tokens=split_genres,
     token=lambda genre: genre,
 )
@@ -43,6 +46,7 @@ WHOLE_WORDS = GenreSearch(
     haystack=mark_boundaries,
     needle=mark_term,
     holds=F.contains,
+    holds_any=lambda haystack, needles: F.exists(needles, lambda needle: F.contains(haystack, needle)),
     tokens=lambda text: F.array_distinct(runs_between_boundaries(text)),
     token=lambda genre: F.get(runs_between_boundaries(genre), 0),
 )
@@ -62,8 +66,8 @@ def has_selected_genre(selected: Sequence[str], search: GenreSearch = EXACT_GENR
     """Whether a film passes one selection. An empty selection passes every film."""
     if not selected:
         return F.lit(True)
-    haystack = search.haystack(_genres_text())
-    return F.exists(_terms(F.lit(list(selected))), lambda genre: search.holds(haystack, search.needle(genre)))
+    needles = F.array(*(search.needle(F.lit(genre)) for genre in selected if genre))
+    return search.holds_any(search.haystack(_genres_text()), needles.cast("array<string>"))
 
 
 def apply_filters(films: DataFrame, filters: DataFrame, search: GenreSearch = EXACT_GENRE) -> DataFrame:
@@ -72,9 +76,10 @@ def apply_filters(films: DataFrame, filters: DataFrame, search: GenreSearch = EX
     Films meet settings in an equi-join on genre, so a film is never compared with the settings for
     other genres, and the number of settings is free to grow.
     """
-    terms = _terms(F.col("selected_genres"))
+    # Null and empty genres select nothing.
+    terms = F.array_distinct(F.filter("selected_genres", lambda genre: genre != ""))
     unfiltered = F.coalesce(F.array_size("selected_genres"), F.lit(0)) == 0
-    wanted = filters.select("*", F.explode_outer(terms).alias("term")).select(
+    wanted = filters.select("*", F.posexplode_outer(terms).alias("place", "term")).select(
         "filter_id",
         "sort_by",
         "sort_ascending",
@@ -82,7 +87,7 @@ def apply_filters(films: DataFrame, filters: DataFrame, search: GenreSearch = EX
         "max_rating",
         F.when(unfiltered, _ANY_GENRE).otherwise(search.token(F.col("term"))).alias("token"),
         search.needle(F.col("term")).alias("needle"),
-        F.transform(terms, search.needle).alias("needles"),
+        F.transform(F.slice(terms, 1, F.col("place")), search.needle).alias("earlier_needles"),
     )
     offered = (
         evaluate_once(films)
@@ -90,19 +95,15 @@ def apply_filters(films: DataFrame, filters: DataFrame, search: GenreSearch = EX
         .withColumn("token", F.explode(F.array_append(search.tokens(_genres_text()), _ANY_GENRE)))
     )
     # A film with several of a setting's genres is kept for the first of them only.
-    first_hit = F.get(F.filter("needles", lambda needle: search.holds(F.col("haystack"), needle)), 0)
+    haystack = F.col("haystack")
+    first_hit = search.holds(haystack, F.col("needle")) & ~search.holds_any(haystack, F.col("earlier_needles"))
     return (
         offered.join(wanted, "token")
         .where(rating_within(F.col("min_rating"), F.col("max_rating")))
-        .where(F.col("needle").isNull() | (F.col("needle") == first_hit))
+        .where(F.col("needle").isNull() | first_hit)
         .select("filter_id", "sort_by", "sort_ascending", *films.columns)
     )
 
 
 def _genres_text() -> Column:
     return F.coalesce("genres", F.lit(""))
-
-
-def _terms(selected: Column) -> Column:
-    """The distinct selected genres, without null and empty ones, which select nothing."""
-    return F.array_distinct(F.filter(selected, lambda genre: genre != ""))

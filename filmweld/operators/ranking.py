@@ -7,6 +7,7 @@ a group, and the few per-stretch totals supply the offsets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from filmweld.sources.workspace import materialize
 
+# A group of up to this many rows is no burden to one task.
+WINDOW_ROWS = 100_000
+
 _STRETCH = ["_range", "_group"]
 
 
@@ -23,22 +27,45 @@ def first_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFram
     return first.select((F.monotonically_increasing_id() + 1).alias("row_no"), *rows.columns)
 
 
-def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, counting from 1 within each group. Rows that tie take consecutive numbers."""
+def with_row_number(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], *, few_groups: bool = False
+) -> DataFrame:
+    """Add ``row_no``, counting from 1 within each group. Rows that tie take consecutive numbers.
+
+    ``few_groups`` promises a number of groups that does not grow with the data. The offsets, about
+    one per partition, are then broadcast, and the rows are shuffled only once.
+    """
     # Where a row came from is the last sort key, so that even a mass of equal rows can be divided.
     keys = [*group, *order, "_origin"]
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     placed = materialize(_with_stretch(ranged, group).withColumn("_place", F.monotonically_increasing_id()))
     stretches = placed.groupBy(*_STRETCH).agg(F.count("*").alias("_weight"), F.min("_place").alias("_first"))
     shifts = stretches.select(*_STRETCH, (_weight_of_earlier_stretches() - F.col("_first") + 1).alias("_shift"))
-    return placed.join(shifts, _STRETCH).select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("row_no"))
+    shifted = placed.join(F.broadcast(shifts) if few_groups else shifts, _STRETCH)
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("row_no"))
 
 
-def with_running_total(counts: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
+def with_running_total(
+    counts: DataFrame, group: Sequence[str], value: str, weight: str, *, distinct_values: float = math.inf
+) -> DataFrame:
     """Add the weight of the group's smaller values as ``below`` and its whole weight as ``group_total``.
 
-    ``counts`` has one row per group and value.
+    ``counts`` has one row per group and value. If the caller has found that there are few
+    ``distinct_values``, no group is large and a plain window does the work.
     """
+
+    def totals_within(*part: str) -> tuple[Column, Column]:
+        ordered = Window.partitionBy(*part).orderBy(value)
+        so_far, whole = (
+            F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, end))
+            for end in (Window.currentRow, Window.unboundedFollowing)
+        )
+        return so_far - F.col(weight), whole
+
+    if distinct_values <= WINDOW_ROWS:
+        below, whole = totals_within(*group)
+        return counts.withColumns({"below": below, "group_total": whole})
+
     ranged = materialize(_with_stretch(counts.repartitionByRange(*group, value), group))
     # Only a group that crosses the end of a range needs offsets, so there are at most two per range.
     crossing = (
@@ -48,12 +75,11 @@ def with_running_total(counts: DataFrame, group: Sequence[str], value: str, weig
         .withColumn("_whole", F.sum("_weight").over(Window.partitionBy("_group")))
         .where(F.col("_whole") > F.col("_weight"))
     )
-    stretch = Window.partitionBy(*_STRETCH)
-    so_far = F.sum(weight).over(stretch.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    below, whole = totals_within(*_STRETCH)
     return ranged.join(F.broadcast(crossing), _STRETCH, "left").select(
         *counts.columns,
-        (F.coalesce("_before", F.lit(0)) + so_far - F.col(weight)).alias("below"),
-        F.coalesce("_whole", F.sum(weight).over(stretch)).alias("group_total"),
+        (F.coalesce("_before", F.lit(0)) + below).alias("below"),
+        F.coalesce("_whole", whole).alias("group_total"),
     )
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmweld.functions.genres import split_genres
+from filmweld.functions.genres import has_genre, split_genres
 from filmweld.functions.values import MAX_RATING, MIN_RATING
 from filmweld.operators.cleaning import DATASET_COLUMNS, FIGURES, type_dataset
 from filmweld.operators.film_filters import EXACT_GENRE, WHOLE_WORDS, has_selected_genre, rating_within
@@ -76,8 +76,8 @@ class Dashboard:
 
     def _passes(self, settings: ViewSettings) -> Column:
         if settings.genres is None:
-            has_genre = F.array_size(split_genres(F.col("genres"))) > 0
-            passes = F.lit(True) if self._summary.where(has_genre).isEmpty() else has_genre
+            any_genre = has_genre(F.col("genres"))
+            passes = F.lit(True) if self._summary.where(any_genre).isEmpty() else any_genre
         else:
             passes = has_selected_genre(settings.genres, WHOLE_WORDS if settings.whole_words else EXACT_GENRE)
         in_range = rating_within(F.lit(settings.min_rating), F.lit(settings.max_rating))
@@ -126,7 +126,7 @@ class Dashboard:
             rows.withColumnsRenamed({"title": "label", "revenue": "figure"}).withColumn("panel", F.lit(panel))
             for panel, rows in (("preview", self.preview()), ("top_revenue", self.top_revenue()))
         ]
-        numbered_lists = with_row_number(stack(lists), ["panel"], ["label", "letterboxd_rating"])
+        numbered_lists = with_row_number(stack(lists), ["panel"], ["label", "letterboxd_rating"], few_groups=True)
         panels = stack([self.figures().select(F.inline(F.array(*metrics))), numbered_lists, *films])
         return panels.select("panel", "row_no", "label", "letterboxd_rating", "figure")
 
@@ -154,4 +154,4 @@ def genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = PUBLISHED_FILMS.read(spark, data_dir).groupBy("genres").count()
     genres = texts.select(F.explode(split_genres(F.col("genres"))).alias("genre"), "count")
     counted = genres.groupBy("genre").agg(F.sum("count").alias("films"))
-    return with_row_number(counted, [], ["genre"]).select("genre", "row_no", "films")
+    return with_row_number(counted, [], ["genre"], few_groups=True).select("genre", "row_no", "films")

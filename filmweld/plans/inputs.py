@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmweld.operators.cleaning import type_catalog, type_dataset, type_ratings
 from filmweld.sources.tables import FILM_CATALOG, FILM_RATINGS, PUBLISHED_FILMS
@@ -12,6 +13,16 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_catalog(FILM_CATALOG.read(spark, data_dir))
 
 
+def load_catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue without its synopses, each row once however often its raw text is repeated.
+
+    Synopses are most of the table, so only their 64-bit hashes are shuffled. A hash has to tell
+    apart no more than the rows of one film that agree in everything else.
+    """
+    rows = FILM_CATALOG.read(spark, data_dir).withColumn("overview", F.xxhash64("overview"))
+    return type_catalog(rows.distinct().drop("overview"))
+
+
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_ratings(FILM_RATINGS.read(spark, data_dir))
 

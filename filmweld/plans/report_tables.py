@@ -12,7 +12,7 @@ from filmweld.operators.rows import record
 from filmweld.operators.summary import summarise
 from filmweld.plans.inputs import load_published
 from filmweld.sources.tables import require, write_table
-from filmweld.sources.workspace import fresh_folder
+from filmweld.sources.workspace import fresh_folder, temporary_steps
 
 PAGE_FILMS = 200
 PAGES_PER_VOLUME = 50_000
@@ -22,13 +22,14 @@ PAGES_SCHEMA = (
 )
 
 
+@temporary_steps()
 def report_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dataset in numbered pages, highest first, once for each figure that it can be sorted by."""
     orderings = F.array(*(record(sort_by=name, figure=F.col(name)) for name in FIGURES))
     films = load_published(spark, data_dir).select("*", F.inline(orderings))
     order = [F.desc_nulls_last("figure"), *map(F.asc_nulls_last, DATASET_COLUMNS)]
     page = F.ceil(F.col("row_no") / PAGE_FILMS)
-    pages = with_row_number(films, ["sort_by"], order).select(
+    pages = with_row_number(films, ["sort_by"], order, few_groups=True).select(
         "sort_by", F.floor(page / PAGES_PER_VOLUME).alias("volume"), "row_no", page.alias("page_no"), *DATASET_COLUMNS
     )
     folder = f"{output_dir or fresh_folder(spark, 'report')}/pages"

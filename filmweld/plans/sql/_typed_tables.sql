@@ -153,7 +153,8 @@ walk AS (
     UNION ALL
     SELECT w.folder_id, n.place,
         CASE WHEN regexp_matches(name, 'movie|millions') THEN file_path ELSE catalog_path END,
-        CASE WHEN regexp_matches(name, 'movie|millions') OR file_path = catalog_path THEN ratings_path ELSE file_path END,
+        CASE WHEN regexp_matches(name, 'movie|millions') OR file_path = catalog_path THEN ratings_path
+            ELSE file_path END,
         NOT regexp_matches(name, 'movie|millions') AND file_path <> catalog_path
     FROM walk w JOIN csv_names n ON n.folder_id = w.folder_id AND n.place = w.place + 1
     WHERE NOT ended
@@ -178,4 +179,26 @@ landed AS (
     JOIN csv_files f ON f.folder_id = s.folder_id AND file_path IN (catalog_path, ratings_path)
     JOIN csv_records USING (file_id)
     WHERE catalog_path <> ratings_path
+),
+csv_cells AS (
+    SELECT file_id, column_no, column_name, fields[column_no] AS value
+    FROM (
+        SELECT file_id, generate_subscripts(header, 1)::INTEGER AS column_no, unnest(header) AS column_name
+        FROM csv_headers WHERE readable
+    ) LEFT JOIN csv_records USING (file_id)
+),
+column_types AS (
+    SELECT file_id, column_no, column_name, count(value) AS filled_values,
+        CASE count(value)
+            WHEN 0 THEN 'string'
+            WHEN count(try_cast(value AS INTEGER)) FILTER (regexp_full_match(value, '[+-]?[0-9]+')) THEN 'int'
+            WHEN count(try_cast(value AS BIGINT)) FILTER (regexp_full_match(value, '[+-]?[0-9]+')) THEN 'bigint'
+            WHEN count(*) FILTER (regexp_full_match(value, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+                THEN 'double'
+            WHEN count(try_cast(value AS DATE))
+                FILTER (regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND value >= '0001') THEN 'date'
+            WHEN count(*) FILTER (lower(value) IN ('true', 'false')) THEN 'boolean'
+            ELSE 'string'
+        END AS inferred_type
+    FROM csv_cells GROUP BY file_id, column_no, column_name
 )

@@ -1,4 +1,6 @@
-WITH RECURSIVE film_labels AS (SELECT DISTINCT film_id, year, unnest([title_clean, original_clean]) AS label FROM films),
+WITH RECURSIVE film_labels AS (
+    SELECT DISTINCT film_id, year, unnest([title_clean, original_clean]) AS label FROM films
+),
 links AS (SELECT DISTINCT a.film_id, b.film_id AS other FROM film_labels a JOIN film_labels b USING (label, year)),
 reached AS (
     SELECT DISTINCT film_id, film_id AS member FROM films

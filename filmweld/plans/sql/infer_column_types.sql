@@ -1,20 +1 @@
-WITH cells AS (
-    SELECT file_id, column_no, column_name, fields[column_no] AS value
-    FROM (
-        SELECT file_id, generate_subscripts(header, 1)::INTEGER AS column_no, unnest(header) AS column_name
-        FROM csv_headers WHERE readable
-    ) LEFT JOIN csv_records USING (file_id)
-)
-SELECT file_id, column_no, column_name, count(value) AS filled_values,
-    CASE count(value)
-        WHEN 0 THEN 'string'
-        WHEN count(try_cast(value AS INTEGER)) FILTER (regexp_full_match(value, '[+-]?[0-9]+')) THEN 'int'
-        WHEN count(try_cast(value AS BIGINT)) FILTER (regexp_full_match(value, '[+-]?[0-9]+')) THEN 'bigint'
-        WHEN count(*) FILTER (regexp_full_match(value, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
-            THEN 'double'
-        WHEN count(try_cast(value AS DATE))
-            FILTER (regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND value >= '0001') THEN 'date'
-        WHEN count(*) FILTER (lower(value) IN ('true', 'false')) THEN 'boolean'
-        ELSE 'string'
-    END AS inferred_type
-FROM cells GROUP BY file_id, column_no, column_name
+SELECT * FROM column_types

@@ -11,5 +11,6 @@ WITH cells AS (
 counted AS (SELECT *, count(value) OVER (PARTITION BY table_name, column_name, value) AS uses FROM cells)
 SELECT table_name, column_name, count(*) AS total_rows, count(*) - count(value) AS null_rows,
     count(*) FILTER (trim(value, ' ') = '') AS blank_rows, count(DISTINCT value) AS distinct_values,
-    max(length(value))::INTEGER AS max_length, first(value ORDER BY uses DESC, value) AS top_value, max(uses) AS top_rows
+    max(length(value))::INTEGER AS max_length, first(value ORDER BY uses DESC, value) AS top_value,
+    max(uses) AS top_rows
 FROM counted GROUP BY table_name, column_name

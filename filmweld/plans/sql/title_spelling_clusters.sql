@@ -1,6 +1,9 @@
 WITH RECURSIVE spellings AS (
     SELECT title_clean, year, count(*) AS uses
-    FROM (SELECT DISTINCT title_clean, year, film_id FROM films UNION ALL SELECT title_clean, year, entry_id FROM entries)
+    FROM (
+        SELECT DISTINCT title_clean, year, film_id FROM films
+        UNION ALL SELECT title_clean, year, entry_id FROM entries
+    )
     WHERE title_clean IS NOT NULL AND year IS NOT NULL GROUP BY title_clean, year
 ),
 links AS (

@@ -1,0 +1,109 @@
+"""Cut large CSV files into records in parallel, although quoted fields may hold line breaks.
+
+Spark gives such a file to one task, because a task that starts in the middle cannot know whether it
+is inside a quoted field. Here every split of the file is first read under both assumptions. The
+two outcomes per split settle how each split really begins, and a second pass then joins lines into
+records. Only the records that cross from one split into the next are shuffled.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Mapping
+from itertools import accumulate, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filmweld.functions.csv_text import ends_inside_quotes
+from filmweld.sources.workspace import materialize
+
+# The functions below travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# For each file and offset of a split: whether it begins inside quotes, and the records before it.
+Beginnings = Mapping[tuple[int, int], tuple[bool, int]]
+
+_OUTCOMES = "file bigint, offset bigint, ends_inside array<boolean>, records array<bigint>"
+_PIECES = "file bigint, offset bigint, record_no bigint, text string, whole boolean"
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of every record under ``path``, with its ``record_no`` in its file. A header has number 0."""
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        line.alias("line"),
+        line.isin("", "\r").alias("blank"),
+        ends_inside_quotes(line).alias("opens"),
+        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
+    )
+    beginnings = _beginnings(lines)
+    pieces = materialize(lines.mapInArrow(lambda batches: _pieces(batches, beginnings), _PIECES))
+
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text")))["text"], "\n")
+    crossing = pieces.where(~F.col("whole")).groupBy("file", "record_no").agg(rejoined.alias("text"))
+    records = pieces.where("whole").select("record_no", "text").union(crossing.drop("file"))
+    text = F.btrim("text", F.lit("\r\n"))
+    return records.where(text != "").select("record_no", text.alias("text"))
+
+
+def _beginnings(lines: DataFrame) -> Beginnings:
+    """Walk through each file's splits in order. This takes one small row per split, as the file listing does."""
+    beginnings, reached = {}, {}
+    for split in sorted(lines.drop("line").mapInArrow(_outcomes, _OUTCOMES).collect()):
+        inside, records = beginnings[split.file, split.offset] = reached.get(split.file, (False, 0))
+        reached[split.file] = split.ends_inside[inside], records + split.records[inside]
+    return beginnings
+
+
+def _outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How each split ends and how many records it completes, if it begins outside quotes and if inside."""
+    for file, offset, split in _splits(batches):
+        readings = [_follow_quotes(split, inside) for inside in (False, True)]
+        outcome = {
+            "file": file,
+            "offset": offset,
+            "ends_inside": [ends_inside for _, ends_inside in readings],
+            "records": [len(record_ends) for record_ends, _ in readings],
+        }
+        yield pa.RecordBatch.from_pylist([outcome])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], beginnings: Beginnings) -> Iterator[pa.RecordBatch]:
+    """Each split's lines, joined record by record. Its first and last record may go on in another split."""
+    for file, offset, split in _splits(batches):
+        inside, earlier_records = beginnings[file, offset]
+        bounds = np.union1d(_follow_quotes(split, inside)[0], [0, len(split)]).astype(np.int32)
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, split["line"].combine_chunks()), "\n")
+        places = np.arange(len(texts))
+        pieces = {
+            "file": np.full_like(places, file),
+            "offset": np.full_like(places, offset),
+            "record_no": earlier_records + places,
+            "text": texts,
+            "whole": (places > 0) & (places < places[-1]),
+        }
+        yield from pa.table(pieces).to_batches(max_chunksize=10_000)
+
+
+def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
+    """The lines of one task, which ``spark.sql.files.maxPartitionBytes`` bounds, split by split."""
+    if filled := [batch for batch in batches if len(batch)]:
+        lines = pa.Table.from_batches(filled)
+        files, offsets = lines["file"].to_numpy(), lines["offset"].to_numpy()
+        changes = np.flatnonzero((files[1:] != files[:-1]) | (offsets[1:] != offsets[:-1])) + 1
+        for first, end in pairwise([0, *changes, len(lines)]):
+            yield int(files[first]), int(offsets[first]), lines[first:end]
+
+
+def _follow_quotes(split: pa.Table, inside: bool) -> tuple[np.ndarray, bool]:
+    """The numbers of the lines that complete a record, from 1, and whether the last line ends inside quotes."""
+    moves = zip(split["opens"].to_numpy().tolist(), split["stays_open"].to_numpy().tolist())
+    states = np.fromiter(accumulate(moves, lambda state, move: move[state], initial=inside), bool)[1:]
+    return np.flatnonzero(~states & ~split["blank"].to_numpy()) + 1, bool(states[-1])

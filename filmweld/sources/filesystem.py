@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The size in bytes of a file, or of each file in a folder."""
+    system, location = _locate(spark, path)
+    return [status.getLen() for status in system.listStatus(location)]
+
+
 def rename(spark: SparkSession, path: str, target: str) -> None:
     system, location = _locate(spark, path)
     if not system.rename(location, _locate(spark, target)[1]):

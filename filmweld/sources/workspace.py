@@ -5,14 +5,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmweld.errors import ConfigurationError
+from filmweld.sources import filesystem
 from filmweld.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -37,4 +43,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of any executor, cuts the lineage, lets later steps read only the
     columns they need, and gives the planner a true size on which to decide about broadcasts.
     """
-    return write_table(rows, fresh_folder(rows.sparkSession, "step"))
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "step")
+    if removals := _removals.get():
+        removals.callback(filesystem.remove_folder, spark, folder)
+    return write_table(rows, folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within a block or a decorated job, however it ends.
+
+    Rows that are used afterwards must be read from an output, not from one of those tables.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield

@@ -83,13 +83,15 @@ def awkward_tables(seed=0):
     for _ in range(500):
         title, date = film()
         film_id = pick([7, chance.randrange(-5, 400), chance.randrange(400, 4000)])
-        catalog.append((film_id, title, pick([title, title, pick(TITLES)]), *money(), date, None, pick(RUNTIMES), synopsis()))
+        original_title = pick([title, title, pick(TITLES)])
+        catalog.append((film_id, title, original_title, *money(), date, None, pick(RUNTIMES), synopsis()))
     for entry_id in range(1500):
         ratings.append((entry_id, *film(), pick(RATINGS), pick(RUNTIMES), synopsis(), *times()))
     for change_id in range(300):
         title, date = film()
         op = pick(["upsert"] * 8 + ["delete"] * 3 + [None, "", "UPSERT"])
-        changes.append((change_id, pick([7, pick(catalog)[0], chance.randrange(60)]), op, title, *money(), date, *times()))
+        film_id = pick([7, pick(catalog)[0], chance.randrange(60)])
+        changes.append((change_id, film_id, op, title, *money(), date, *times()))
 
     published = [
         (
@@ -106,7 +108,8 @@ def awkward_tables(seed=0):
         for label_id in range(200)
     ]
     selections = [None, [], [None], [""], ["Drama", None, "Drama", "Comedy"], ["Fiction"], ["War", "Music"], ["drama"]]
-    selections += [["Kids (6+)"], [" (6+)"], [", "], ["|"], ["Science Fiction", "Science"], ["Drama, Comedy"], ["Épopée"]]
+    selections += [["Kids (6+)"], [" (6+)"], [", "], ["|"], ["Science Fiction", "Science"]]
+    selections += [["Drama, Comedy"], ["Épopée"]]
     ranges = [(None, None), (None, None), (math.nan, 3.0), (3.0, math.nan), (3.0, 3.0), (4.0, 1.0), (0.0, 5.0)]
     filters = [
         (number, *pick(ranges), selection, pick(["revenue", "budget", "letterboxd_rating", "x"]), pick([True, False]))

@@ -8,8 +8,18 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = create_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+def shared_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
+    settings = {
+        "spark.checkpoint.dir": str(shared_dir),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

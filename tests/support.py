@@ -1,11 +1,15 @@
 """Build small tables, query them with DuckDB and compare rows."""
 
 import math
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +34,8 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<strin
 def arrow_table(rows, schema):
     """Rows are tuples, or dicts that leave out their null columns."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, rows, schema):
@@ -107,6 +112,31 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows):
+    """The share of ``rows`` that lies in their fullest partition."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def visible_files(folder):
+    """The names in a folder, without Hadoop's checksums and success marker."""
+    return sorted(path.name for path in Path(folder).iterdir() if path.suffix != ".crc" and path.name != "_SUCCESS")
+
+
+@contextmanager
+def stopped_at(owner, step, call=1):
+    """Expect the block to be cut short, as by a crash, when it is about to take ``step`` for the given time."""
+    original, calls = getattr(owner, step), count(1)
+
+    def failing(*arguments, **keywords):
+        if next(calls) == call:
+            raise RuntimeError("stopped by the test")
+        return original(*arguments, **keywords)
+
+    with mock.patch.object(owner, step, failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def levenshtein(a, b):
     distances = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
