@@ -13,7 +13,10 @@ def two_decimals(figure: Column) -> Column:
 
 
 def whole_with_commas(figure: Column) -> Column:
-    """Truncate a double and group its digits: 1234567.9 gives ``1,234,567``."""
+    """Truncate a double and group its digits: 1234567.9 gives ``1,234,567``.
+
+    Past the 38 digits of a decimal, the double's significant digits are followed by zeros.
+    """
     # A cast to decimal keeps only 17 digits of a double; its two halves convert exactly.
     half = 2**62
     high, low = (part.try_cast("bigint").cast("decimal(19,0)") for part in (figure / half, figure % half))

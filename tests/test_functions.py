@@ -85,6 +85,6 @@ def test_marked_terms_are_found_as_whole_words(spark, term, found_in, not_found_
 
 def test_figures_are_printed_as_on_the_dashboard(spark):
     assert evaluate(spark, display.two_decimals, [3.0, 3.456, None], "double") == ["3.00", "3.46", "N/A"]
-    figures = [1234567.9, -1000.5, 0.2, 1.5e20, 1e40]
-    printed = evaluate(spark, display.whole_with_commas, [*figures, None], "double")
-    assert printed == [*(f"{int(figure):,}" for figure in figures), "N/A"]
+    figures = [1234567.9, -1000.5, 0.2, 1.5e20, 1e37]
+    printed = evaluate(spark, display.whole_with_commas, [*figures, 1e40, None], "double")
+    assert printed == [*(f"{int(figure):,}" for figure in figures), f"{10**40:,}", "N/A"]

@@ -100,7 +100,8 @@ def test_unsupervised_weights(spark, data_dir):
 def overflowing_dir(tmp_path_factory):
     """More distinct titles and amounts than the sketches can hold, with the frequent titles last."""
     chance = random.Random(0)
-    names = [f"film {number}" for number in range(60_000)] + [f"hit {size}" for size in range(0, 400, 20) for _ in range(size)]
+    names = [f"film {number}" for number in range(60_000)]
+    names += [f"hit {size}" for size in range(0, 400, 20) for _ in range(size)]
     return write_tables(
         tmp_path_factory.mktemp("overflowing"),
         files=2,
@@ -132,7 +133,8 @@ def test_distinct_titles_are_within_five_percent(spark, data_dir):
 def test_percentiles_are_values_at_nearly_the_right_place(spark, data_dir):
     groups = defaultdict(list)
     for measure in ("budget", "revenue"):
-        for genre, amount in sql_rows(data_dir, f"SELECT unnest(genre_names), {measure} FROM films WHERE {measure} > 0"):
+        positive = f"SELECT unnest(genre_names), {measure} FROM films WHERE {measure} > 0"
+        for genre, amount in sql_rows(data_dir, positive):
             groups[genre, measure].append(amount)
     found = estimates.approx_money_quantiles(spark, data_dir).collect()
     expected = [(*group, pct, len(amounts)) for group, amounts in groups.items() for pct in estimates.PERCENTILES]

@@ -125,7 +125,8 @@ def reviewed_dir(tmp_path):
 def test_the_learned_build_adds_the_near_misses_that_match(spark, reviewed_dir, output_dir):
     dataset = search.build_with_learned_matches(spark, reviewed_dir, output_dir)
     learned = [(title, 4.0, "matcher") for title, *_, same in NEAR_MISSES if same]
-    assert_same_rows(dataset.select("title", "letterboxd_rating", "matched_by"), [("Exact", 3.0, "equal_key"), *learned])
+    expected = [("Exact", 3.0, "equal_key"), *learned]
+    assert_same_rows(dataset.select("title", "letterboxd_rating", "matched_by"), expected)
     exported = dataset.drop("matched_by", "score")
     assert_same_rows(read_export(spark, f"{output_dir}/export", exported.schema), exported)
 
