@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from filmweld.errors import FilmweldError
 from filmweld.functions.display import two_decimals, whole_with_commas
-from filmweld.jobs import JOBS
+from filmweld.jobs import JOB_GROUPS, JOBS, Job
 from filmweld.operators.cleaning import FIGURES, MONEY_FLOOR
 from filmweld.plans.build import BuildOptions, publish_folder
 from filmweld.plans.dashboard import PREVIEW_FILMS, Dashboard, ViewSettings
@@ -78,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of printing it")
     run.set_defaults(command=_run)
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
+    jobs.set_defaults(command=_describe_jobs)
     return parser
 
 
@@ -132,7 +134,7 @@ def _run(options: argparse.Namespace) -> None:
         parameters["output_dir"] = options.output_dir
     if options.every:
         parameters["pace"] = Pace(interval=options.every)
-    known = list(inspect.signature(job).parameters)[2:]
+    known = _own_parameters(job)
     if unknown := sorted(parameters.keys() - known):
         raise FilmweldError(f"{options.job} takes no {', '.join(unknown)}; it takes {', '.join(known) or 'nothing'}")
 
@@ -143,6 +145,17 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+def _describe_jobs(options: argparse.Namespace) -> None:
+    if options.job:
+        job = JOBS[options.job]
+        parameters = (f"{name}={parameter.default}" for name, parameter in _own_parameters(job).items())
+        print(inspect.getdoc(job), f"Parameters: {', '.join(parameters) or 'none'}", sep="\n\n")
+        return
+    for heading, jobs in JOB_GROUPS.items():
+        print(heading)
+        for job in jobs:
+            print(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _own_parameters(job: Job) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(job).parameters.items())[2:])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filmweld.learning.evidence import LEVELS, entry_profiles, film_profiles, with_evidence
 from filmweld.learning.holdout import data_split, held_out, load_model, save_model
 from filmweld.learning.linear import Linear, feature_array, fit_classifier
-from filmweld.plans.inputs import load_catalog, load_ratings
+from filmweld.plans.inputs import load_reviewed
 from filmweld.sources.tables import MATCH_LABELS
 from filmweld.sources.workspace import fresh_folder, materialize
 
@@ -55,15 +55,17 @@ def _features() -> Column:
     return feature_array(*(F.col(respect) == level for respect, levels in LEVELS.items() for level in levels))
 
 
-def reviewed_pairs(labels: DataFrame, catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+def reviewed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair sent for review, with its evidence, its ``yes`` and ``no`` verdicts and whether it ``is_test``."""
+    labels = MATCH_LABELS.read(spark, data_dir)
     is_test = held_out("film_id", "entry_id") & (F.count("*") <= MOST_REVIEWS_OF_A_TEST_PAIR)
     pairs = labels.groupBy("film_id", "entry_id").agg(
         F.count_if("is_match").alias("yes"), F.count_if(~F.col("is_match")).alias("no"), is_test.alias("is_test")
     )
+    catalog, ratings = load_reviewed(spark, data_dir, labels)
     # The profiles are written tables, so adaptive execution can split a film or entry with many pairs.
-    films = materialize(film_profiles(catalog.join(labels, "film_id", "left_semi"), ["film_id"]))
-    entries = materialize(entry_profiles(ratings.join(labels, "entry_id", "left_semi"), ["entry_id"]))
+    films = materialize(film_profiles(catalog, ["film_id"]))
+    entries = materialize(entry_profiles(ratings, ["entry_id"]))
     return materialize(with_evidence(pairs.join(films, "film_id", "left").join(entries, "entry_id", "left")))
 
 
@@ -95,8 +97,7 @@ def learned_match_scores(
     runtimes and synopses agree. All verdicts on one pair fall on the same side of the split.
     """
     output_dir = output_dir or fresh_folder(spark, "matcher")
-    labels = MATCH_LABELS.read(spark, data_dir)
-    pairs = reviewed_pairs(labels, load_catalog(spark, data_dir), load_ratings(spark, data_dir))
+    labels, pairs = MATCH_LABELS.read(spark, data_dir), reviewed_pairs(spark, data_dir)
     matcher = train_matcher(pairs, output_dir) if retrain else Matcher.load(spark, output_dir)
     scored = labels.join(pairs.select("film_id", "entry_id", "is_test", matcher.score()), ["film_id", "entry_id"])
     predicted = (F.col("score") >= MATCH_THRESHOLD).alias("predicted_match")

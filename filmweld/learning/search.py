@@ -22,7 +22,7 @@ from filmweld.plans.fuzzy_matches import SHORTEST_RESPELLED_KEY
 from filmweld.plans.inputs import load_catalog, load_ratings
 from filmweld.plans.key_matches import YEAR_TOLERANCE
 from filmweld.sources.csv_files import write_csv
-from filmweld.sources.tables import MATCH_LABELS, write_table
+from filmweld.sources.tables import write_table
 from filmweld.sources.workspace import fresh_folder, materialize, temporary_steps
 
 REVIEW_BATCH = 200
@@ -54,7 +54,7 @@ def candidate_pairs(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     entries = materialize(entries.dropna(subset="spelling").withColumn("rated_work", number))
 
     found = stack(search(films, entries) for search in (_same_spelling, _mistyped, _reworded)).distinct()
-    return with_evidence(found.join(films, "work").join(entries.drop(*_WORK), "rated_work"))
+    return with_evidence(found.join(entries.drop(*_WORK), "rated_work").join(films, "work"))
 
 
 def _same_spelling(films: DataFrame, entries: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def build_with_learned_matches(
     output_dir = output_dir or fresh_folder(spark, "learned")
     catalog, ratings = load_catalog(spark, data_dir), load_ratings(spark, data_dir)
     if retrain:
-        train_matcher(reviewed_pairs(MATCH_LABELS.read(spark, data_dir), catalog, ratings), output_dir)
+        train_matcher(reviewed_pairs(spark, data_dir), output_dir)
     matcher = Matcher.load(spark, output_dir)
     matches = stack(
         [
@@ -144,7 +144,7 @@ def match_review_queue(
     """
     output_dir = output_dir or fresh_folder(spark, "review")
     catalog, ratings = load_catalog(spark, data_dir), load_ratings(spark, data_dir)
-    sent = reviewed_pairs(MATCH_LABELS.read(spark, data_dir), catalog, ratings)
+    sent = reviewed_pairs(spark, data_dir)
     matcher = train_matcher(sent, output_dir)
 
     pair, verdicts = ["film_id", "entry_id"], F.col("yes") + F.col("no")

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluate_once(rows: DataFrame) -> DataFrame:
-    """Return the same rows, with later filters reading the columns instead of computing them again.
+def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Return the same rows, with later filters reading ``columns`` instead of computing them again.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, and
     every join adds such a filter on its keys. For columns made by regular expressions that doubles
     the cost of a scan. A generator of one row stops the copying and stays in generated code. It
-    stops column pruning too, so select the needed columns first.
+    also stops the pruning of those columns, which are all of them if none is named.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    shielded = columns or rows.columns
+    others = [name for name in rows.columns if name not in shielded]
+    return rows.select(*others, F.inline(F.array(F.struct(*shielded)))).select(*rows.columns)
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], *totals: Column) -> DataFrame:

@@ -15,22 +15,28 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 100
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner", *, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Give the result of ``rows.join(partners, on, how)`` when a key may hold much of ``rows``.
 
-    Adaptive execution cannot split a join whose other side was just aggregated on the same key,
+    Adaptive execution does not split a join that follows or feeds an aggregation on the same key,
     which is the usual case here. So a sample finds the hottest keys, their rows get a salt, and
     only their partners are copied to every salt. Any other key holds under 1% of the rows, and as
     both sides are now shuffled afresh, adaptive execution can split those. The sample decides
     only where rows are joined, never which.
 
-    ``rows`` is read twice, so it should be a scan or a written table. ``how`` is an inner or left join.
+    Sampling reads ``rows`` a second time. If they are not a scan or a written table, pass one with
+    the same keys as ``sample_from``. ``how`` is an inner or left join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how}")
-    hot = _hot_fingerprints(rows, on, hot_rows)
-    rows = evaluate_once(rows)
+    hot = _hot_fingerprints(rows if sample_from is None else sample_from, on)
+    rows = evaluate_once(rows, *on)
     if not hot:
         return rows.join(partners, list(on), how)
 
@@ -44,9 +50,9 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_fingerprints(rows: DataFrame, on: Sequence[str], hot_rows: int) -> list[int]:
-    share = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows)
+def _hot_fingerprints(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    share = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / HOT_KEY_ROWS)
     # Unlike sample(), a filter sinks below the projection, so keys are computed for the sample alone.
     counts = rows.where(F.rand(0) < share).groupBy(F.xxhash64(*on).alias("fingerprint")).count()
-    hottest = counts.where(F.col("count") >= hot_rows * share).orderBy(F.desc("count")).limit(MOST_SALTED_KEYS)
-    return [key.fingerprint for key in hottest.collect()]
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * share).orderBy(F.desc("count"))
+    return [key.fingerprint for key in hottest.take(MOST_SALTED_KEYS)]

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmweld.operators.cleaning import type_catalog, type_dataset, type_ratings
-from filmweld.sources.tables import FILM_CATALOG, FILM_RATINGS, PUBLISHED_FILMS
+from filmweld.operators.salting import salted_join
+from filmweld.sources import filesystem
+from filmweld.sources.tables import FILM_CATALOG, FILM_RATINGS, INPUT_FILES, PUBLISHED_FILMS
+
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,5 +31,25 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_ratings(FILM_RATINGS.read(spark, data_dir))
 
 
+def load_reviewed(spark: SparkSession, data_dir: str, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalogue rows and the ratings rows that ``labels`` name. Only those are cleaned."""
+    catalog, ratings = (
+        salted_join(table.read(spark, data_dir), labels.select(identity).distinct(), [identity], "left_semi")
+        for table, identity in ((FILM_CATALOG, "film_id"), (FILM_RATINGS, "entry_id"))
+    )
+    return type_catalog(catalog), type_ratings(ratings)
+
+
 def load_published(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_dataset(PUBLISHED_FILMS.read(spark, data_dir))
+
+
+def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files, for parsing.
+
+    That costs far more than reading them. A table too small to give every core a row group of its
+    own is therefore dealt out first.
+    """
+    files, cores = INPUT_FILES.read(spark, data_dir), spark.sparkContext.defaultParallelism
+    is_small = filesystem.total_size(spark, INPUT_FILES.locate(spark, data_dir)) < cores * _ROW_GROUP_BYTES
+    return files.repartition(cores, "file_id") if is_small else files

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmweld.operators.cleaning import MATCH_KEY, funded, rated
 from filmweld.operators.rows import record, total
-from filmweld.plans.inputs import load_catalog, load_ratings
+from filmweld.plans.inputs import load_catalog, load_ratings, load_reviewed
 from filmweld.plans.key_matches import YEAR_TOLERANCE
 from filmweld.sources.tables import MATCH_LABELS
 from filmweld.sources.workspace import materialize
@@ -24,11 +24,10 @@ def key_rule_accuracy(spark: SparkSession, data_dir: str, tolerance: int = YEAR_
     pairs = labels.groupBy("film_id", "entry_id").agg(
         F.count_if("is_match").alias("yes"), F.count_if(~F.col("is_match")).alias("no")
     )
+    catalog, ratings = load_reviewed(spark, data_dir, labels)
     # Both are written tables, so adaptive execution can split a film or entry with many pairs.
-    films, entries = (
-        materialize(rows.join(labels, identity, "left_semi").select(identity, *MATCH_KEY).distinct())
-        for rows, identity in ((load_catalog(spark, data_dir), "film_id"), (load_ratings(spark, data_dir), "entry_id"))
-    )
+    entries = materialize(ratings.select("entry_id", *MATCH_KEY).distinct())
+    films = materialize(catalog.select("film_id", *MATCH_KEY).distinct())
     films = films.select("film_id", "title_clean", F.col("year").alias("film_year"), F.lit(True).alias("same_key"))
     compared = (
         pairs.join(entries, "entry_id", "left")

@@ -2,45 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmweld.sources import filesystem
-from filmweld.sources.tables import write_table
+from filmweld.sources.tables import read_folders, write_table
 
 
 class BatchLog:
-    """Tables under one folder, each laid out as ``<table>/batch=<number>``.
+    """Tables under one folder, each laid out as ``<table>/batch=<number>``, with one writer at a time.
 
     A batch counts once its marker is in ``_commits``. Readers ignore what a stopped run wrote
     without a marker, and the next run writes the same number over it.
+
+    If the rows have a ``week``, the marker's name also holds the batch's first and last week.
+    Looking up a few weeks then costs the same however long the history has grown.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str]) -> None:
         self.spark = spark
         self.folder = folder
         self.schemas = {table: StructType.fromDDL(schema) for table, schema in schemas.items()}
+        markers = (map(int, name.split("_")) for name in filesystem.list_names(spark, f"{folder}/_commits"))
+        self._spans = {batch: span for batch, *span in markers}
 
     def next_batch(self) -> int:
-        return max(map(int, filesystem.list_names(self.spark, f"{self.folder}/_commits")), default=-1) + 1
+        return max(self._spans, default=-1) + 1
 
     def is_committed(self, batch: int) -> bool:
-        return filesystem.exists(self.spark, f"{self.folder}/_commits/{batch}")
+        return batch in self._spans
 
     def write(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
         """Write a table's share of an uncommitted batch and return it as stored."""
-        return write_table(rows.select(*self.schemas[table].names), f"{self.folder}/{table}/batch={batch}")
+        rows = rows.select(*self.schemas[table].names)
+        # In sorted files, Parquet's statistics lead a reader to the weeks it asks for.
+        rows = rows.sortWithinPartitions("week") if "week" in rows.columns else rows
+        return write_table(rows, self._path(table, batch))
 
-    def commit(self, batch: int) -> None:
-        filesystem.write_json(self.spark, f"{self.folder}/_commits/{batch}", sorted(self.schemas))
+    def commit(self, batch: int, weeks: Collection[int] = ()) -> None:
+        span = [min(weeks), max(weeks)] if weeks else []
+        marker = "_".join(map(str, [batch, *span]))
+        filesystem.write_json(self.spark, f"{self.folder}/_commits/{marker}", sorted(self.schemas))
+        self._spans[batch] = span
 
     def read(self, table: str) -> DataFrame:
         """The rows of all committed batches."""
-        schema, end = self.schemas[table], self.next_batch()
-        if end == 0:
-            return self.spark.createDataFrame([], schema).limit(0)
-        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
-        return stored.where(F.col("batch") < end).drop("batch")
+        return read_folders(self.spark, [self._path(table, batch) for batch in self._spans], self.schemas[table])
+
+    def read_weeks(self, table: str, weeks: Collection[int]) -> DataFrame:
+        """The committed rows of some weeks."""
+        paths = [
+            self._path(table, batch)
+            for batch, span in self._spans.items()
+            if span and any(span[0] <= week <= span[1] for week in weeks)
+        ]
+        return read_folders(self.spark, paths, self.schemas[table]).where(F.col("week").isin(list(weeks)))
+
+    def _path(self, table: str, batch: int) -> str:
+        return f"{self.folder}/{table}/batch={batch}"

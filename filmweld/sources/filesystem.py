@@ -38,6 +38,12 @@ def file_sizes(spark: SparkSession, path: str) -> list[int]:
     return [status.getLen() for status in system.listStatus(location)]
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of a file, or of everything under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, path: str, target: str) -> None:
     system, location = _locate(spark, path)
     if not system.rename(location, _locate(spark, target)[1]):

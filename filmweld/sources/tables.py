@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from filmweld.errors import MissingSourceError
 from filmweld.sources import filesystem
@@ -66,6 +67,14 @@ REPORT_FILTERS = RawTable(
 )
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet rows in any number of folders."""
+    if not paths:
+        # The limit tells the planner that there are no rows, so it can drop the joins with them.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -1,6 +1,10 @@
 """Structured Streaming jobs over the feeds. Each returns its stored result once the stream has caught up.
 
 A job's checkpoint lies in its ``output_dir``, so running it again with the same folder goes on
-where it stopped. No job sets a watermark: the feeds promise no bound on lateness, and a watermark
-would drop the late rows.
+where it stopped.
+
+The feeds promise no bound on lateness. A watermark would drop the late rows, and without one
+Spark's stateful operators keep every row on the executors for good and send all rows of a hot key
+to one of them. So the jobs keep what they must remember in their own Parquet tables, and reduce
+each micro-batch before it is shuffled.
 """

@@ -50,6 +50,5 @@ def stream_land_files(
             tables.write("manifest", number, manifest.fillna(0, ["records", "ragged_records"]))
         tables.commit(number)
 
-    sized = files.withColumn("size_bytes", F.octet_length("file_text").cast("bigint"))
-    run_feed(parse_files(sized), store, tables.is_committed, output_dir, pace)
+    run_feed(parse_files(files), store, tables.is_committed, output_dir, pace)
     return tables.read("manifest").drop("file_path", "header", "problem")

@@ -31,6 +31,8 @@ def test_errors_end_with_a_message_and_a_status(spark, tmp_path, capsys):
     assert "absent.csv" in missing and "takes no pace" in unknown
 
 
-def test_every_job_is_listed_with_its_purpose(capsys):
+def test_every_job_is_listed_and_can_be_described(capsys):
     assert main(["jobs"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.startswith(" ")] == list(JOBS)
+    assert main(["jobs", "match_nearest_year"]) == 0
+    assert "Parameters: tolerance=2" in capsys.readouterr().out

@@ -3,6 +3,7 @@
 import pytest
 
 from filmweld.jobs import JOBS
+from filmweld.operators import delivered_files
 from tests.support import STATEMENTS, assert_matches_sql
 
 every_job = pytest.mark.parametrize("name", STATEMENTS)
@@ -19,3 +20,9 @@ def test_on_awkward_rows_with_the_plans_of_a_cluster(spark, awkward_dir, like_a_
     assert_matches_sql(result, awkward_dir, STATEMENTS[name])
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
+@pytest.mark.parametrize("name", ["parse_csv_files", "infer_column_types", "land_source_files"])
+def test_with_the_records_of_long_files_dealt_out(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(delivered_files, "LONG_FILE_BYTES", 100)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
