@@ -25,7 +25,22 @@ def trigram_set(text: Column) -> Column:
 
 def jaccard(left: Column, right: Column) -> Column:
     """Shared elements over all elements of two sets, or null if both are empty."""
-    return F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))
+    shared = F.array_size(F.array_intersect(left, right))
+    return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)
+
+
+def parity(tokens: Column) -> Column:
+    """Sixty-four bits, of which each token flips one (Sandes et al., "Bitmap Filter", 2017)."""
+
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(token).bitwiseAND(63)))
+
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+
+
+def fewest_differing_tokens(left_parity: str, right_parity: str) -> Column:
+    """At least this many tokens must be added or removed to get from one ``parity`` to the other."""
+    return F.bit_count(F.col(left_parity).bitwiseXOR(F.col(right_parity)))
 
 
 def runs_between_boundaries(text: Column) -> Column:

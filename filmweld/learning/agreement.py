@@ -18,7 +18,11 @@ ITERATIONS = 20
 
 
 def unsupervised_match_weights(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
-    """Count the pairs with one key by their agreement on year, runtime and raw title, and weigh each pattern."""
+    """Count the pairs with one key by their agreement on year, runtime and raw title, and weigh each pattern.
+
+    ``match_probability`` is the chance that a pair with that pattern is one film. It needs no verdicts,
+    so it shows how far a match on the title alone can be trusted before anything has been reviewed.
+    """
     films = _compared_fields(load_catalog_versions(spark, data_dir), "title")
     entries = _compared_fields(load_ratings(spark, data_dir), "name", "entry_id").distinct().drop("entry_id")
     pairs = count_patterns(films, entries)

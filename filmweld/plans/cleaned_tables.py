@@ -16,14 +16,22 @@ from filmweld.sources.workspace import fresh_folder
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every catalogue row with its match key and parsed amounts, marking those that pass the floors."""
+    """Store every catalogue row with its match key and parsed amounts, marking those that pass the floors.
+
+    No row is dropped: a value that cannot be read becomes null. The table is ``clean_catalog`` in
+    ``output_dir``.
+    """
     passes = DEFAULT_FLOORS.passed().alias("passes_floor")
     rows = load_catalog(spark, data_dir).select("film_id", "title", *MATCH_KEY, "genres", "budget", "revenue", passes)
     return write_table(rows, f"{output_dir or fresh_folder(spark, 'cleaned')}/clean_catalog")
 
 
 def clean_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each entry once: in ``clean_ratings`` if its rating is valid, else in ``rejected_ratings``."""
+    """Store each entry once: in ``clean_ratings`` if its rating is valid, else in ``rejected_ratings``.
+
+    Returns both tables together. A rejected entry is stored with its raw rating and a ``rating_status``
+    of ``missing``, ``malformed`` or ``out_of_range``.
+    """
     output_dir = output_dir or fresh_folder(spark, "cleaned")
     ratings = load_ratings(spark, data_dir)
     valid = F.col("rating").isNotNull()
@@ -39,14 +47,20 @@ def clean_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def reload_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the published dataset with its figures as numbers, counting in each row those that cannot be read."""
+    """Load the published dataset with its figures as numbers, counting in each row those that cannot be read.
+
+    An export may come from elsewhere, so signs and exponents are accepted and no range is checked.
+    """
     filled = sum(F.col(name).isNotNull().cast("int") for name in FIGURES)
     typed = type_dataset(PUBLISHED_FILMS.read(spark, data_dir).withColumn("filled_as_text", filled))
     return typed.withColumn("unreadable_values", F.col("filled_as_text") - filled).drop("filled_as_text")
 
 
 def export_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the catalogue's text columns as CSV, spelled as in the final dataset, and return the files' rows."""
+    """Export the catalogue's text columns as CSV, spelled as in the final dataset, and return the files' rows.
+
+    Quotes, commas, line breaks and outer spaces come back unchanged; empty text comes back as null.
+    """
     title = export_title(F.col("title")).alias("title")
     texts = load_catalog(spark, data_dir).select("film_id", title, "original_title", "genres", "overview")
     folder = f"{output_dir or fresh_folder(spark, 'texts')}/catalog_texts"

@@ -132,7 +132,12 @@ class Dashboard:
 
 
 def dashboard_report(spark: SparkSession, data_dir: str, settings: ViewSettings = OPENING_VIEW) -> DataFrame:
-    """Deliver every panel of the dashboard for the published dataset."""
+    """Deliver every panel of the dashboard for the published dataset.
+
+    The panels are ``metric``, ``genre``, ``histogram``, ``preview`` and ``top_revenue``. ``label``
+    holds a metric's name, a genre or a title, and ``figure`` the metric's value, a number of films or a
+    revenue.
+    """
     return Dashboard.open(spark, PUBLISHED_FILMS.locate(spark, data_dir), settings).panels()
 
 
@@ -144,13 +149,19 @@ def opening_figures(spark: SparkSession, export_path: str) -> DataFrame:
 
 
 def build_then_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and export the final dataset, then report the opening figures from the written files."""
+    """Build and export the final dataset, then report the opening figures from the written files.
+
+    The report is ``opening_figures``, which can be run again on the export without a new build.
+    """
     build = publish_tables(spark, data_dir, output_dir or fresh_folder(spark, "final"))
     return opening_figures(spark, build.export_path)
 
 
 def genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the genres that the dashboard offers, in order, with the number of films in each."""
+    """List the genres that the dashboard offers, in order, with the number of films in each.
+
+    Genres sort by code point, and case matters, so misspelled ones show up beside the right ones.
+    """
     texts = PUBLISHED_FILMS.read(spark, data_dir).groupBy("genres").count()
     genres = texts.select(F.explode(split_genres(F.col("genres"))).alias("genre"), "count")
     counted = genres.groupBy("genre").agg(F.sum("count").alias("films"))

@@ -20,7 +20,11 @@ _PARSERS = {
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls, blanks and distinct values of each text column, and find its longest and commonest."""
+    """Count the nulls, blanks and distinct values of each text column, and find its longest and commonest.
+
+    All figures are exact, and repeated rows count each time. Ties for the commonest go to the smallest
+    value.
+    """
     value, uses = F.col("value"), F.col("uses")
     counts = []
     for table in (FILM_CATALOG, FILM_RATINGS):
@@ -45,7 +49,11 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each spelling of amounts, dates and ratings, and how many of its values the main job accepts."""
+    """Count each spelling of amounts, dates and ratings, and how many of its values the main job accepts.
+
+    A ``shape`` has ``9`` for each run of digits and ``a`` for each run of letters. One with many rows
+    and few accepted is a format that silently loses films.
+    """
     sources = (table.read(spark, data_dir) for table in (FILM_CATALOG, FILM_RATINGS))
     counts = stack(_value_counts(rows, [name for name in rows.columns if name in _PARSERS]) for rows in sources)
     value = F.col("value")

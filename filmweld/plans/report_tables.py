@@ -24,7 +24,11 @@ PAGES_SCHEMA = (
 
 @temporary_steps()
 def report_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the dataset in numbered pages, highest first, once for each figure that it can be sorted by."""
+    """Store the dataset in numbered pages, highest first, once for each figure that it can be sorted by.
+
+    A page has 200 films, and ``fetch_page`` reads one without the others. Ties go by title and then the
+    other columns, and films without the figure come last.
+    """
     orderings = F.array(*(record(sort_by=name, figure=F.col(name)) for name in FIGURES))
     films = load_published(spark, data_dir).select("*", F.inline(orderings))
     order = [F.desc_nulls_last("figure"), *map(F.asc_nulls_last, DATASET_COLUMNS)]
@@ -45,7 +49,10 @@ def fetch_page(spark: SparkSession, output_dir: str, sort_by: str, page_no: int)
 
 
 def report_summary_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store counts and revenue by set of genres and rating, which give the figures of any setting."""
+    """Store counts and revenue by set of genres and rating, which give the figures of any setting.
+
+    Every rated film is in exactly one row, so the rows that a setting selects can simply be added up.
+    """
     summary = summarise(load_published(spark, data_dir)).where(F.col("letterboxd_rating").isNotNull())
     genre_set = join_genres(split_genres(F.col("genres"))).alias("genre_set")
     sums = [F.sum(name).alias(name) for name in ("films", "revenue_films", "revenue_sum")]

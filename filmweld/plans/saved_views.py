@@ -18,17 +18,27 @@ from filmweld.sources.tables import REPORT_FILTERS
 
 
 def filter_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the films that each saved setting shows, by rating range and exact genre."""
+    """Give the films that each saved setting shows, by rating range and exact genre.
+
+    A film needs a rating within the range and, if any genres are selected, one of them.
+    """
     return _shown(spark, data_dir).select("filter_id", *DATASET_COLUMNS)
 
 
 def filter_films_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the films that each saved setting shows when its genres are sought as whole words."""
+    """Give the films that each saved setting shows when its genres are sought as whole words.
+
+    ``Fiction`` then finds ``Science Fiction`` and ``War`` finds ``Post-War``, but ``Music`` does not
+    find ``Musical``. Genres are sought literally, whatever characters they hold.
+    """
     return _shown(spark, data_dir, WHOLE_WORDS).select("filter_id", *DATASET_COLUMNS)
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each saved setting's number of films, mean rating and mean revenue, as numbers and as printed."""
+    """Give each saved setting's number of films, mean rating and mean revenue, as numbers and as printed.
+
+    A setting that shows nothing still has its row, with null means that print as ``N/A``.
+    """
     films, filters = load_published(spark, data_dir), REPORT_FILTERS.read(spark, data_dir)
     figures = apply_filters(summarise(films), filters).groupBy("filter_id").agg(*headline_figures(F.lit(True)))
     return filters.join(figures, "filter_id", "left").select(
@@ -43,7 +53,10 @@ def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the films that each saved setting shows at each rating."""
+    """Count the films that each saved setting shows at each rating.
+
+    Ratings are not binned. ``row_no`` numbers a setting's bars from its lowest rating up.
+    """
     shown = apply_filters(summarise(load_published(spark, data_dir)), REPORT_FILTERS.read(spark, data_dir))
     bars = shown.groupBy("filter_id", "letterboxd_rating").agg(F.sum("films").alias("films"))
     numbered = with_row_number(bars, ["filter_id"], ["letterboxd_rating"])
@@ -51,7 +64,11 @@ def report_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the first 200 films of each saved setting in its chosen order."""
+    """Give the first 200 films of each saved setting in its chosen order.
+
+    Films without the figure come last in either direction, and ties go by title and then the other
+    columns.
+    """
     first = _first_per_filter(_shown(spark, data_dir), [_sort_key(), *DATASET_COLUMNS], PREVIEW_FILMS)
     return first.select("filter_id", "row_no", *DATASET_COLUMNS)
 

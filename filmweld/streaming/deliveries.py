@@ -26,6 +26,9 @@ def stream_land_files(
 ) -> DataFrame:
     """Land the ``records`` of each delivered CSV once and enter every file in the ``manifest``.
 
+    Returns the manifest. A file's ``status`` is ``ignored`` if it is not a CSV, ``unreadable``,
+    ``empty`` or ``landed``. A record is ragged if it has more or fewer fields than the header.
+
     Both tables commit together, so a reader never sees records without their manifest row.
     """
     output_dir = output_dir or fresh_folder(spark, "files-feed")
