@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmweld.functions.text import ASCII_ALPHANUMERIC
 
+# The accented Latin letters from à to ž, and the letters on which they are built.
+_ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x17F)) if not unicodedata.is_normalized("NFD", letter))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_ARTICLE = "(?:the|an?)"
+_MARGIN = r"[\s\p{P}]*+"
+
 
 def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
@@ -35,8 +43,19 @@ def folded_key(title: Column) -> Column:
     Spark has no Unicode normalisation, so Arrow does it. Only non-ASCII titles are sent there.
     """
     decompose = F.arrow_udf(lambda titles: pc.utf8_normalize(titles, form="NFKD"), "string")
-    non_ascii = F.when(F.octet_length(title) > F.length(title), title)
-    return letters_and_digits(F.coalesce(decompose(non_ascii), title))
+    return letters_and_digits(F.coalesce(decompose(_if_not_ascii(title)), title))
+
+
+def search_key(title: Column) -> Column:
+    """A loose key for finding candidates: ``The Café & Bar`` and ``Cafe and Bar, The`` give ``cafeandbar``."""
+    plain = F.coalesce(F.translate(F.lower(_if_not_ascii(title)), _ACCENTED, _UNACCENTED), F.lower(title))
+    for article in (rf"\A{_MARGIN}{_ARTICLE}\h++(?=\S)", rf",\h*+{_ARTICLE}{_MARGIN}\z"):
+        plain = F.regexp_replace(plain, article, "")
+    return letters_and_digits(F.replace(plain, F.lit("&"), F.lit("and")))
+
+
+def _if_not_ascii(text: Column) -> Column:
+    return F.when(F.octet_length(text) > F.length(text), text)
 
 
 def export_title(title: Column) -> Column:

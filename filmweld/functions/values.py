@@ -59,6 +59,13 @@ def parse_year(text: Column) -> Column:
     return F.regexp_substr(text, F.lit("[0-9]{4}")).cast("int")
 
 
+def likely_year(text: Column) -> Column:
+    """A year from 1800 to 2099 that ends a run of digits, or else begins the date: ``28121999`` gives 1999."""
+    year = "(?:18|19|20)[0-9]{2}"
+    readings = (F.regexp_substr(text, F.lit(pattern)) for pattern in (f"{year}(?![0-9])", rf"\A{year}"))
+    return F.coalesce(*readings).cast("int")
+
+
 def leading_digits(text: Column) -> Column:
     """The digits that ``text`` starts with, as text, or null if there are none."""
     return F.regexp_substr(text, F.lit(r"\A[0-9]+"))

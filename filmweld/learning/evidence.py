@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmweld.functions.text import jaccard, trigram_set, word_set
-from filmweld.functions.titles import letters_and_digits
-from filmweld.functions.values import parse_minutes
+from filmweld.functions.titles import search_key
+from filmweld.functions.values import likely_year, parse_minutes
 
 TYPING_ERRORS = 2
 
@@ -22,23 +22,43 @@ LEVELS = {
 }
 
 
-def film_profiles(catalog: DataFrame, group: Sequence[str | Column], *totals: Column) -> DataFrame:
-    """Reduce each group of typed catalogue rows, however large, to one ``film`` to compare."""
-    original = F.min(letters_and_digits(F.col("original_title"))).alias("original_spelling")
-    return catalog.groupBy(*group).agg(F.struct(*_profile("title", "overview"), original).alias("film"), *totals)
+def comparable_films(catalog: DataFrame) -> DataFrame:
+    """Add what is compared to catalogue rows. The original title stands in for a missing title."""
+    original = search_key(F.col("original_title"))
+    spellings = {"spelling": F.coalesce(search_key(F.col("title")), original), "original_spelling": original}
+    return catalog.withColumns(spellings | _details("release_date", "overview"))
 
 
-def entry_profiles(ratings: DataFrame, group: Sequence[str | Column], *totals: Column) -> DataFrame:
-    """Reduce each group of typed ratings rows, however large, to one ``entry`` to compare."""
-    return ratings.groupBy(*group).agg(F.struct(*_profile("name", "description")).alias("entry"), *totals)
+def comparable_entries(ratings: DataFrame) -> DataFrame:
+    """Add what is compared to ratings rows."""
+    return ratings.withColumns({"spelling": search_key(F.col("name"))} | _details("date", "description"))
 
 
-def _profile(title: str, synopsis: str) -> list[Column]:
+def _details(date: str, synopsis: str) -> dict[str, Column]:
+    return {
+        "likely_year": likely_year(F.col(date)),
+        "minutes": parse_minutes(F.col("runtime")),
+        "synopsis": F.col(synopsis),
+    }
+
+
+def film_profiles(films: DataFrame, group: Sequence[str | Column], *totals: Column) -> DataFrame:
+    """Reduce each group of ``comparable_films``, however large, to one ``film``."""
+    original = F.min("original_spelling").alias("original_spelling")
+    return films.groupBy(*group).agg(F.struct(*_profile(), original).alias("film"), *totals)
+
+
+def entry_profiles(entries: DataFrame, group: Sequence[str | Column], *totals: Column) -> DataFrame:
+    """Reduce each group of ``comparable_entries``, however large, to one ``entry``."""
+    return entries.groupBy(*group).agg(F.struct(*_profile()).alias("entry"), *totals)
+
+
+def _profile() -> list[Column]:
     return [
-        F.min(letters_and_digits(F.col(title))).alias("spelling"),
-        F.min("year").alias("year"),
-        F.avg(parse_minutes(F.col("runtime"))).alias("minutes"),
-        F.max(synopsis).alias("synopsis"),
+        F.min("spelling").alias("spelling"),
+        F.min("likely_year").alias("year"),
+        F.avg("minutes").alias("minutes"),
+        F.max("synopsis").alias("synopsis"),
     ]
 
 

@@ -50,9 +50,8 @@ class GenreModel:
             .select(words, *columns)
             .groupBy(F.xxhash64("word").alias("word"))
             .agg(F.count("*").alias("uses"), *(F.count_if(column).alias(column) for column in columns))
-            .orderBy(F.desc("uses"), "word")
-            .limit(VOCABULARY_WORDS)
         )
+        counts = _commonest_words(counts)
         vocabulary, *sizes = counts.agg(F.count("*"), *(F.array(F.sum(c), F.max(c)) for c in columns)).first()
         weights = [
             (F.log((F.col(column) + 1) / (uses + vocabulary)) * _UNITS_PER_NAT).cast("int").alias(column)
@@ -80,6 +79,16 @@ class GenreModel:
         return films.select("film_id", F.element_at(F.lit(self.genres), best).alias("predicted_genre"))
 
 
+def _commonest_words(counts: DataFrame) -> DataFrame:
+    """At most ``VOCABULARY_WORDS`` words, cut by a histogram of their uses so that no task has to sort them all."""
+    band, words = F.floor(8 * F.log2("uses")), 0
+    for level, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        words += size
+        if words > VOCABULARY_WORDS:
+            return counts.where((band > level) | (F.col("word") == F.xxhash64(F.lit(_EVERY_SYNOPSIS))))
+    return counts
+
+
 def _columns(genres: list[str]) -> list[str]:
     return [f"g{place}" for place in range(len(genres))]
 

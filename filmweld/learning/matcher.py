@@ -8,7 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmweld.learning.evidence import LEVELS, entry_profiles, film_profiles, with_evidence
+from filmweld.learning.evidence import (
+    LEVELS,
+    comparable_entries,
+    comparable_films,
+    entry_profiles,
+    film_profiles,
+    with_evidence,
+)
 from filmweld.learning.holdout import data_split, held_out, load_model, save_model
 from filmweld.learning.linear import Linear, feature_array, fit_classifier
 from filmweld.plans.inputs import load_reviewed
@@ -64,8 +71,8 @@ def reviewed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     catalog, ratings = load_reviewed(spark, data_dir, labels)
     # The profiles are written tables, so adaptive execution can split a film or entry with many pairs.
-    films = materialize(film_profiles(catalog, ["film_id"]))
-    entries = materialize(entry_profiles(ratings, ["entry_id"]))
+    films = materialize(film_profiles(comparable_films(catalog), ["film_id"]))
+    entries = materialize(entry_profiles(comparable_entries(ratings), ["entry_id"]))
     return materialize(with_evidence(pairs.join(films, "film_id", "left").join(entries, "entry_id", "left")))
 
 

@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmweld.functions.text import trigram_set
-from filmweld.functions.titles import letters_and_digits
-from filmweld.learning.evidence import LEVELS, TYPING_ERRORS, entry_profiles, film_profiles, with_evidence
+from filmweld.learning.evidence import (
+    LEVELS,
+    TYPING_ERRORS,
+    comparable_entries,
+    comparable_films,
+    entry_profiles,
+    film_profiles,
+    with_evidence,
+)
 from filmweld.learning.holdout import held_out
 from filmweld.learning.matcher import MATCH_THRESHOLD, Matcher, reviewed_pairs, train_matcher
 from filmweld.operators.cleaning import DEFAULT_FLOORS, MATCH_KEY, keyed
@@ -32,9 +39,9 @@ _UNDATED, _EVERY_YEAR = -1, -2
 _WORK = ["spelling", "work_year"]
 
 
-def _work(title: str) -> list[Column]:
-    """Rows whose titles have the same letters and digits, in one year, are searched as one work."""
-    return [letters_and_digits(F.col(title)).alias("spelling"), F.nvl("year", F.lit(_UNDATED)).alias("work_year")]
+def _work() -> list[Column]:
+    """Comparable rows with the same spelling and year are searched as one work."""
+    return [F.col("spelling"), F.nvl("likely_year", F.lit(_UNDATED)).alias("work_year")]
 
 
 def candidate_pairs(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -44,14 +51,14 @@ def candidate_pairs(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     ``letterboxd_rating``, one ``film_id`` and ``entry_id`` that stand for the two, and the evidence.
     """
     number = F.monotonically_increasing_id()
-    films = film_profiles(catalog, _work("title"), F.min("film_id").alias("film_id"))
-    films = materialize(films.dropna(subset="spelling").withColumn("work", number))
+    films = film_profiles(comparable_films(catalog), _work(), F.min("film_id").alias("film_id"))
+    films = materialize(films.withColumn("work", number)).dropna(subset="spelling")
 
-    ratings = ratings.select("entry_id", "name", "runtime", "description", "rating", *MATCH_KEY)
+    ratings = ratings.select("entry_id", "name", "date", "runtime", "description", "rating", *MATCH_KEY)
     missed = salted_join(ratings, keyed(catalog).distinct(), MATCH_KEY, "left_anti").dropna(subset="rating")
     totals = [F.min("entry_id").alias("entry_id"), F.max("rating").alias("letterboxd_rating")]
-    entries = entry_profiles(missed, _work("name"), *totals)
-    entries = materialize(entries.dropna(subset="spelling").withColumn("rated_work", number))
+    entries = entry_profiles(comparable_entries(missed), _work(), *totals)
+    entries = materialize(entries.withColumn("rated_work", number)).dropna(subset="spelling")
 
     found = stack(search(films, entries) for search in (_same_spelling, _mistyped, _reworded)).distinct()
     return with_evidence(found.join(entries.drop(*_WORK), "rated_work").join(films, "work"))
@@ -99,7 +106,7 @@ def learned_matches(catalog: DataFrame, ratings: DataFrame, matcher: Matcher, th
     best = first_per_group(scored, ["rated_work"], [-F.col("score"), *map(F.col, _WORK)])
     accepted = best.where((F.col("score") >= threshold) & F.lit(matcher.is_trained)).drop("rated_work")
     top = first_per_group(accepted, _WORK, [-F.col("letterboxd_rating"), -F.col("score")])
-    rows = catalog.select("title", "genres", "budget", "revenue", "year", *_work("title"))
+    rows = comparable_films(catalog).select("title", "genres", "budget", "revenue", "year", *_work())
     return salted_join(rows, top, _WORK).where(DEFAULT_FLOORS.passed())
 
 

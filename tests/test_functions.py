@@ -22,6 +22,15 @@ RULES = {
         "千と千尋": "千と千尋",
         **dict.fromkeys(["🎬", None]),
     },
+    titles.search_key: {
+        " The Café & Bar": "cafeandbar",
+        '"The Cafe and Bar"': "cafeandbar",
+        "CAFE and Bar, the": "cafeandbar",
+        "Theory, A Sequel": "theoryasequel",
+        "The ": "the",
+        "Ночь!": "ночь",
+        **dict.fromkeys(["?", None]),
+    },
     titles.export_title: {r"a\b": r"a\b", r"a\\b": "ab", r"a\\\b": r"a\b", 'Say "Hi"': "Say 'Hi'", None: None},
     values.parse_amount: {
         "1000": 1000,
@@ -52,6 +61,7 @@ RULES = {
         "31121999": 3112,
         **dict.fromkeys(["99", "１９９９", "", None]),
     },
+    values.likely_year: {"20121999": 1999, "19991228": 1999, "c. 1890": 1890, "0000-00-00": None, None: None},
     values.parse_minutes: {"97": 97, "97.0": 97, "97 min": 97, **dict.fromkeys(["0", " 97", "9" * 12, None])},
     values.value_shape: {"12/28/1999": "9/9/9", "c. 1990": "a. 9", "": "", "é1": "é9"},
     genres.export_genres: {"A|B|": "A, B, ", "A-B": "A-B", None: None},

@@ -83,8 +83,11 @@ def test_imputed_revenues_beat_the_mean(spark, sample_dir):
     assert error <= 0.88 * rmse((math.log(row.known_revenue), mean) for row in test)
 
 
-def test_suggested_genres_beat_the_commonest_genre(spark, sample_dir):
-    train, test = train_and_test(genres.predict_missing_genres(spark, sample_dir))
+@pytest.mark.parametrize("vocabulary", [genres.VOCABULARY_WORDS, 3000])
+def test_suggested_genres_beat_the_commonest_genre(spark, sample_dir, output_dir, monkeypatch, vocabulary):
+    monkeypatch.setattr(genres, "VOCABULARY_WORDS", vocabulary)
+    train, test = train_and_test(genres.predict_missing_genres(spark, sample_dir, output_dir))
+    assert genres.GenreModel.load(spark, output_dir).weights.count() <= vocabulary
     [(commonest, _)] = Counter(genre for row in train for genre in row.known_genres.split(", ")).most_common(1)
     hit_rate = fmean(row.predicted_genre in row.known_genres.split(", ") for row in test)
     assert hit_rate >= fmean(commonest in row.known_genres.split(", ") for row in test) + 0.15
