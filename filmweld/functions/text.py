@@ -38,9 +38,9 @@ def parity(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
 
 
-def fewest_differing_tokens(left_parity: str, right_parity: str) -> Column:
+def fewest_differing_tokens(left_parity: Column, right_parity: Column) -> Column:
     """At least this many tokens must be added or removed to get from one ``parity`` to the other."""
-    return F.bit_count(F.col(left_parity).bitwiseXOR(F.col(right_parity)))
+    return F.bit_count(left_parity.bitwiseXOR(right_parity))
 
 
 def runs_between_boundaries(text: Column) -> Column:
