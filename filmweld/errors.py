@@ -18,4 +18,4 @@ class ExportError(FilmweldError):
 
 
 class ConfigurationError(FilmweldError):
-    """The Spark session lacks a setting that the job needs."""
+    """The Spark session lacks a setting that the job needs, or the job was given locations that clash."""

@@ -12,10 +12,12 @@ from filmweld.plans import (
     catalog_audit,
     cleaned_tables,
     clusters,
+    column_types,
     dashboard,
     deliveries,
     estimates,
     export_audit,
+    export_repair,
     fuzzy_matches,
     genre_statistics,
     key_matches,
@@ -47,8 +49,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         deliveries.discover_sources,
         deliveries.parse_csv_files,
         deliveries.bind_column_roles,
-        deliveries.infer_column_types,
-        deliveries.column_type_drift,
+        column_types.infer_column_types,
+        column_types.column_type_drift,
         deliveries.land_source_files,
         deliveries.build_from_input_folders,
     ),
@@ -101,7 +103,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         catalog_audit.financial_outliers,
         export_audit.validate_published,
         export_audit.published_diff,
-        export_audit.repair_shifted_export_rows,
+        export_repair.repair_shifted_export_rows,
     ),
     "Estimates": (
         estimates.approx_distinct_titles,

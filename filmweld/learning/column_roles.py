@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from filmweld.functions.values import wholly_matches
 from filmweld.learning.holdout import data_split, held_out, in_split, load_model, save_model
 from filmweld.learning.linear import Linear, fit_classifier
-from filmweld.operators.delivered_files import column_values, parse_files
+from filmweld.operators.delivered_files import column_values
 from filmweld.operators.rows import evaluate_once, record
-from filmweld.plans.inputs import load_files
+from filmweld.plans.inputs import load_csv_files
 from filmweld.sources import roles
 from filmweld.sources.workspace import fresh_folder, materialize
 
@@ -84,7 +84,7 @@ def predict_column_roles(
     output_dir = output_dir or fresh_folder(spark, "role-model")
     name = F.lower("column_name")
     known_role = F.coalesce(*(F.when(name.isin(*names), role) for role, names in NAMES_BY_ROLE.items()))
-    columns = column_features(parse_files(load_files(spark, data_dir))).withColumn("known_role", known_role)
+    columns = column_features(load_csv_files(spark, data_dir)).withColumn("known_role", known_role)
     columns = materialize(columns.select("*", data_split("known_role", held_out("file_id"))))
     if retrain:
         _train(columns, output_dir)

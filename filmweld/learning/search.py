@@ -76,7 +76,7 @@ def _same_spelling(films: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _mistyped(films: DataFrame, entries: DataFrame) -> DataFrame:
-    """The years agree and the titles differ in a few characters, such as accents."""
+    """The years agree and the titles differ in a few characters."""
     known, sought = (
         works.select(F.col("spelling").alias("title_clean"), F.col("work_year").alias("year"), number)
         for works, number in ((films, "work"), (entries, "rated_work"))

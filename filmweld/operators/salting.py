@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmweld.operators.rows import evaluate_once
+from filmweld.session import parallel_tasks
 
 HOT_KEY_ROWS = 20_000
 MOST_SALTED_KEYS = 100
@@ -41,7 +42,7 @@ def salted_join(
         return rows.join(partners, list(on), how)
 
     is_hot = F.xxhash64(*on).isin(hot)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * parallel_tasks(rows.sparkSession)
     # The partition separates exact copies and, unlike a random number, is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmweld.operators.cleaning import type_catalog, type_dataset, type_ratings
+from filmweld.operators.delivered_files import parse_files
 from filmweld.operators.salting import salted_join
 from filmweld.sources import filesystem
+from filmweld.sources.discovery import is_csv
 from filmweld.sources.tables import FILM_CATALOG, FILM_RATINGS, INPUT_FILES, PUBLISHED_FILMS
 
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -53,3 +55,8 @@ def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files, cores = INPUT_FILES.read(spark, data_dir), spark.sparkContext.defaultParallelism
     is_small = filesystem.total_size(spark, INPUT_FILES.locate(spark, data_dir)) < cores * _ROW_GROUP_BYTES
     return files.repartition(cores, "file_id") if is_small else files
+
+
+def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV files with their headers and records."""
+    return parse_files(load_files(spark, data_dir).where(is_csv()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmweld.operators.cleaning import MATCH_KEY, funded, rated
@@ -59,22 +59,22 @@ def survivor_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     A row gives a raw title's number of rated ``matches`` and the lowest and highest rating, budget
     and revenue among them. Two exports of the same sources can differ only within these ranges.
     """
-    figures = ("rating", "budget", "revenue")
-    ends = {"min": F.min, "max": F.max}
     films = (
         funded(load_catalog(spark, data_dir), "title")
         .groupBy("title", *MATCH_KEY)
-        .agg(F.count("*").alias("films"), *(ends[end](n).alias(f"{end}_{n}") for n in figures[1:] for end in ends))
+        .agg(F.count("*").alias("films"), *_ends("budget"), *_ends("revenue"))
     )
     entries = (
-        rated(load_ratings(spark, data_dir))
-        .groupBy(*MATCH_KEY)
-        .agg(F.count("*").alias("entries"), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
-    )
-    ranges = [ends[end](f"{end}_{name}").alias(f"{end}_{name}") for name in figures for end in ends]
-    return (
-        films.join(entries, list(MATCH_KEY))
-        .groupBy("title")
-        .agg(F.sum(F.col("films") * F.col("entries")).alias("matches"), *ranges)
-        .where(F.greatest(*(F.col(f"min_{name}") < F.col(f"max_{name}") for name in figures)))
+        rated(load_ratings(spark, data_dir)).groupBy(*MATCH_KEY).agg(F.count("*").alias("entries"), *_ends("rating"))
     )
+    ranges, varies = [], F.lit(False)
+    for figure in ("rating", "budget", "revenue"):
+        lowest, highest = f"min_{figure}", f"max_{figure}"
+        ranges += [F.min(lowest).alias(lowest), F.max(highest).alias(highest)]
+        varies |= F.col(lowest) < F.col(highest)
+    matches = F.sum(F.col("films") * F.col("entries")).alias("matches")
+    return films.join(entries, list(MATCH_KEY)).groupBy("title").agg(matches, *ranges).where(varies)
+
+
+def _ends(figure: str) -> list[Column]:
+    return [F.min(figure).alias(f"min_{figure}"), F.max(figure).alias(f"max_{figure}")]

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and what the jobs ask of any session."""
 
 from __future__ import annotations
 
@@ -23,3 +23,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("filmweld").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def parallel_tasks(spark: SparkSession) -> int:
+    """About how many tasks can run at once.
+
+    A cluster that grows on demand may have few cores yet, so its shuffle partitions count as a hint.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -57,10 +57,11 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    data = json.dumps(content, indent=2, ensure_ascii=False).encode()
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2, ensure_ascii=False).encode())
+        stream.write(data)
     finally:
         stream.close()
 

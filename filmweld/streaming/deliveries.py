@@ -33,7 +33,6 @@ def stream_land_files(
     """
     output_dir = output_dir or fresh_folder(spark, "files-feed")
     tables = BatchLog(spark, output_dir, LANDING_TABLES)
-    files = read_feed(spark, INPUT_FILES, data_dir, pace)
     status = (
         F.when(~is_csv(), "ignored")
         .when(F.col("problem").isNotNull(), "unreadable")
@@ -42,16 +41,17 @@ def stream_land_files(
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            records = data_records(batch).withColumn("ragged", F.col("field_count") != F.array_size("field_values"))
+        # A batch is often one row group, and parsing costs far more than dealing its files out to all cores.
+        with cached(parse_files(batch.repartition(spark.sparkContext.defaultParallelism, "file_id"))) as files:
+            records = data_records(files).withColumn("ragged", F.col("field_count") != F.array_size("field_values"))
             landed = (
                 tables.write("records", number, records)
                 .groupBy("file_id")
                 .agg(F.count("*").alias("records"), F.count_if("ragged").alias("ragged_records"))
             )
-            manifest = batch.withColumn("status", status).drop("records").join(landed, "file_id", "left")
+            manifest = files.withColumn("status", status).drop("records").join(landed, "file_id", "left")
             tables.write("manifest", number, manifest.fillna(0, ["records", "ragged_records"]))
         tables.commit(number)
 
-    run_feed(parse_files(files), store, tables.is_committed, output_dir, pace)
+    run_feed(read_feed(spark, INPUT_FILES, data_dir, pace), store, tables.is_committed, output_dir, pace)
     return tables.read("manifest").drop("file_path", "header", "problem")

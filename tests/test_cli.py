@@ -6,10 +6,11 @@ from tests.support import assert_same_rows, sql_rows
 
 
 def test_build_and_then_report(spark, tmp_path, capsys):
-    (tmp_path / "TMDB.csv").write_text("title,genres,budget,revenue\nUp,Drama|War,500,1234567\n")
-    (tmp_path / "letterboxd.csv").write_text("name,rating\nup,4\n")
-    output = tmp_path / "output"
-    assert main(["build", str(tmp_path), str(output), "--budget-floor", "100"]) == 0
+    sources, output = tmp_path / "input", tmp_path / "output"
+    sources.mkdir()
+    (sources / "TMDB.csv").write_text("title,genres,budget,revenue\nUp,Drama|War,500,1234567\n")
+    (sources / "letterboxd.csv").write_text("name,rating\nup,4\n")
+    assert main(["build", str(sources), str(output), "--budget-floor", "100"]) == 0
     export = output / "export" / "movies_final.csv"
     assert export.read_text().splitlines()[1] == 'Up,"Drama, War",4.0,500,1234567'
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from filmweld.plans import cleaned_tables, deliveries, export_audit, maintenance
+from filmweld.plans import cleaned_tables, deliveries, export_audit, export_repair, maintenance
 from filmweld.sources.batch_log import BatchLog
 from filmweld.sources.csv_files import read_export
 from filmweld.sources.tables import CATALOG_CHANGES, PUBLISHED_FILMS
@@ -116,6 +116,6 @@ def test_shifted_rows_are_restored_and_other_rows_left_alone(spark, tmp_path, ou
         *((*row[:4], None, 1, []) for row in (unlisted, disputed)),
         *((*row, 0, []) for row in untouched),
     ]
-    assert_same_rows(export_audit.repair_shifted_export_rows(spark, data_dir, output_dir), expected)
+    assert_same_rows(export_repair.repair_shifted_export_rows(spark, data_dir, output_dir), expected)
     exported = read_export(spark, f"{output_dir}/repaired_export", PUBLISHED_FILMS.schema)
     assert_same_rows(exported, [row[:5] for row in expected])
