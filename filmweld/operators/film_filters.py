@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from filmweld.functions.genres import split_genres
 from filmweld.functions.text import mark_boundaries, mark_term, runs_between_boundaries
-from filmweld.operators.rows import evaluate_once
+from filmweld.operators.rows import evaluate_once, total
+from filmweld.operators.salting import salted_join
+
+BROADCAST_BYTES = 16 * 2**20
 
 # No genre and no run of characters is empty, so empty text can stand for "no genre filter".
 _ANY_GENRE = ""
@@ -98,12 +101,20 @@ def apply_filters(films: DataFrame, filters: DataFrame, search: GenreSearch = EX
     haystack = F.col("haystack")
     first_hit = search.holds(haystack, F.col("needle")) & ~search.holds_any(haystack, F.col("earlier_needles"))
     return (
-        offered.join(wanted, "token")
+        _join_on_token(offered, wanted)
         .where(rating_within(F.col("min_rating"), F.col("max_rating")))
         .where(F.col("needle").isNull() | first_hit)
         .select("filter_id", "sort_by", "sort_ascending", *films.columns)
     )
 
 
+def _join_on_token(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Broadcast the settings if they are measured to be small. Otherwise salt the tokens, which are few and hot."""
+    (size,) = wanted.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if size <= BROADCAST_BYTES:
+        return offered.join(F.broadcast(wanted), "token")
+    return salted_join(offered, wanted.hint("merge"), ["token"])
+
+
 def _genres_text() -> Column:
     return F.coalesce("genres", F.lit(""))

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from filmweld.operators import salting
+from filmweld.operators import film_filters, salting
 from filmweld.session import create_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -48,6 +48,7 @@ def output_dir(tmp_path):
 @pytest.fixture
 def like_a_cluster(spark, monkeypatch):
     """Plan as for large data: nothing is small enough to broadcast, partitions are not merged, and keys get hot."""
+    monkeypatch.setattr(film_filters, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(salting, "HOT_KEY_ROWS", 30)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
