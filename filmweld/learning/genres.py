@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from filmweld.functions.genres import join_genres, split_genres
 from filmweld.functions.text import word_set
-from filmweld.functions.titles import null_if_empty
 from filmweld.learning.film_figures import commonest_genres
 from filmweld.learning.holdout import data_split, held_out, in_split, load_model, save_model
+from filmweld.operators.salting import salted_join
 from filmweld.plans.inputs import load_catalog
 from filmweld.sources.tables import write_table
 from filmweld.sources.workspace import fresh_folder, materialize
@@ -25,8 +25,6 @@ SUGGESTED_GENRES = 24
 VOCABULARY_WORDS = 200_000
 
 _UNITS_PER_NAT = 10_000
-# Every synopsis is given this word, which no text has, to count the synopses of each genre.
-_EVERY_SYNOPSIS = ""
 
 
 @dataclass(frozen=True)
@@ -39,26 +37,26 @@ class GenreModel:
 
     @classmethod
     def fit(cls, train: DataFrame, output_dir: str) -> GenreModel:
-        """Learn from rows of ``genres`` and ``overview``. Copies of a row count once."""
-        genres = commonest_genres(train, SUGGESTED_GENRES)
+        """Learn from rows of ``genres`` and ``overview``, and store the weights."""
+        synopses = commonest_genres(train, SUGGESTED_GENRES)
+        genres = list(synopses)
         columns = _columns(genres)
-        examples = train.select("genres", "overview").distinct().withColumn("own", split_genres(F.col("genres")))
         flags = [F.array_contains("own", genre).alias(column) for genre, column in zip(genres, columns)]
-        words = F.explode(F.array_append(word_set(F.col("overview")), _EVERY_SYNOPSIS)).alias("word")
         counts = materialize(
-            examples.select("overview", *flags)
-            .select(words, *columns)
+            train.withColumn("own", split_genres(F.col("genres")))
+            .select("overview", *flags)
+            .select(F.explode(word_set(F.col("overview"))).alias("word"), *columns)
             .groupBy(F.xxhash64("word").alias("word"))
             .agg(F.count("*").alias("uses"), *(F.count_if(column).alias(column) for column in columns))
         )
-        counts = _commonest_words(counts)
-        vocabulary, *sizes = counts.agg(F.count("*"), *(F.array(F.sum(c), F.max(c)) for c in columns)).first()
+        vocabulary = _commonest_words(counts)
+        words, *totals = vocabulary.agg(F.count("*"), *map(F.sum, columns)).first()
         weights = [
-            (F.log((F.col(column) + 1) / (uses + vocabulary)) * _UNITS_PER_NAT).cast("int").alias(column)
-            for column, (uses, _) in zip(columns, sizes)
+            (F.log((F.col(column) + 1) / (F.lit(uses) + words)) * _UNITS_PER_NAT).cast("int").alias(column)
+            for column, uses in zip(columns, totals)
         ]
-        priors = [int(math.log(synopses) * _UNITS_PER_NAT) for _, synopses in sizes]
-        return cls(genres, priors, write_table(counts.select("word", *weights), f"{output_dir}/model/words"))
+        priors = [int(math.log(synopses[genre]) * _UNITS_PER_NAT) for genre in genres]
+        return cls(genres, priors, write_table(vocabulary.select("word", *weights), f"{output_dir}/model/words"))
 
     @classmethod
     def load(cls, spark: SparkSession, output_dir: str) -> GenreModel:
@@ -66,17 +64,17 @@ class GenreModel:
         return cls(**stored, weights=spark.read.parquet(f"{output_dir}/model/words"))
 
     def predict(self, synopses: DataFrame) -> DataFrame:
-        """The ``predicted_genre`` of each film in rows of ``film_id`` and ``overview``."""
+        """One ``predicted_genre`` for all the rows that differ only in their ``overview``."""
+        film = synopses.drop("overview").columns
         if not self.genres:
-            return synopses.select("film_id", F.lit(None).cast("string").alias("predicted_genre")).distinct()
-        words = F.explode_outer(word_set(F.col("overview"))).alias("word")
-        words = synopses.select("film_id", "overview").distinct().select("film_id", words)
+            return synopses.select(*film, F.lit(None).cast("string").alias("predicted_genre")).distinct()
+        words = synopses.select(*film, F.explode_outer(word_set(F.col("overview"))).alias("word"))
         # The weights have at most VOCABULARY_WORDS rows of fixed width.
         weighted = words.withColumn("word", F.xxhash64("word")).join(F.broadcast(self.weights), "word", "left")
         scores = [F.nvl(F.sum(column), F.lit(0)) + prior for column, prior in zip(_columns(self.genres), self.priors)]
         best = F.array_position("scores", F.array_max("scores")).cast("int")
-        films = weighted.groupBy("film_id").agg(F.array(*scores).alias("scores"))
-        return films.select("film_id", F.element_at(F.lit(self.genres), best).alias("predicted_genre"))
+        films = weighted.groupBy(*film).agg(F.array(*scores).alias("scores"))
+        return films.select(*film, F.element_at(F.lit(self.genres), best).alias("predicted_genre"))
 
 
 def _commonest_words(counts: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def _commonest_words(counts: DataFrame) -> DataFrame:
     for level, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
         words += size
         if words > VOCABULARY_WORDS:
-            return counts.where((band > level) | (F.col("word") == F.xxhash64(F.lit(_EVERY_SYNOPSIS))))
+            return counts.where(band > level)
     return counts
 
 
@@ -101,19 +99,25 @@ def predict_missing_genres(
     The test measure is the share of held-out films that have the suggestion among their ``known_genres``.
     """
     output_dir = output_dir or fresh_folder(spark, "genre-model")
-    catalog, described = load_catalog(spark, data_dir), F.col("overview").rlike("[A-Za-z]")
-    train = catalog.where(described & ~held_out("film_id"))
+    synopses = materialize(_synopses_with_genres(load_catalog(spark, data_dir)))
+    train = synopses.where(F.col("genres").isNotNull() & ~held_out("film_id"))
     model = GenreModel.fit(train, output_dir) if retrain else GenreModel.load(spark, output_dir)
-    known = (
-        catalog.select("film_id", F.explode_outer(split_genres(F.col("genres"))).alias("genre"))
-        .groupBy("film_id")
-        .agg(F.collect_set("genre").alias("genres"))
-        .select("film_id", null_if_empty(join_genres(F.col("genres"))).alias("known_genres"))
+    films = materialize(model.predict(synopses)).select(
+        "film_id", F.col("genres").alias("known_genres"), data_split("genres", held_out("film_id")), "predicted_genre"
     )
-    films = known.select("*", data_split("known_genres", held_out("film_id")))
-    films = materialize(films.join(model.predict(catalog.where(described)), "film_id"))
     if retrain:
         hit = F.array_contains(split_genres(F.col("known_genres")), F.col("predicted_genre")).cast("int")
         test = films.where(in_split("test")).agg(F.count("*").alias("films"), F.avg(hit).alias("hit_rate"))
         save_model(spark, output_dir, {"genres": model.genres, "priors": model.priors}, test.first().asDict())
     return films
+
+
+def _synopses_with_genres(catalog: DataFrame) -> DataFrame:
+    """Each film's distinct synopses, with the ``genres`` of all its rows, or null if it has none."""
+    known = (
+        catalog.select("film_id", F.explode(split_genres(F.col("genres"))).alias("genre"))
+        .groupBy("film_id")
+        .agg(join_genres(F.collect_set("genre")).alias("genres"))
+    )
+    described = catalog.where(F.col("overview").rlike("[A-Za-z]")).select("film_id", "overview")
+    return salted_join(described, known, ["film_id"], "left").distinct()
