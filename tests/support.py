@@ -43,10 +43,12 @@ def frame(spark, rows, schema):
 
 
 def add_file(folder, name, rows):
-    """Deliver one more file of a raw table."""
+    """Deliver one more file of a raw table. It appears whole, as a running stream needs."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, RAW_TABLES[name].schema), table / f"part-{len(list(table.iterdir())):03}.parquet")
+    part, hidden = table / f"part-{len(list(table.iterdir())):03}.parquet", table / ".arriving"
+    pq.write_table(arrow_table(rows, RAW_TABLES[name].schema), hidden)
+    hidden.rename(part)
 
 
 def write_tables(folder, files=1, **rows):
