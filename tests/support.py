@@ -146,3 +146,25 @@ def levenshtein(a, b):
         for j, y in enumerate(b, 1):
             diagonal, distances[j] = distances[j], min(distances[j] + 1, distances[j - 1] + 1, diagonal + (x != y))
     return distances[-1]
+
+
+def weighed_patterns(counts):
+    """Expectation-maximisation in plain Python: each pattern of flags with its count and chance of a match."""
+    share, in_matches, in_others = 0.5, [0.9] * 3, [0.1] * 3
+
+    def posterior(flags):
+        match, other = (
+            prior * math.prod(chance if flag else 1 - chance for flag, chance in zip(flags, chances))
+            for prior, chances in ((share, in_matches), (1 - share, in_others))
+        )
+        return match / (match + other)
+
+    for _ in range(20):
+        matches = {flags: count * posterior(flags) for flags, count in counts.items()}
+        others = {flags: count - matches[flags] for flags, count in counts.items()}
+        share = (sum(matches.values()) + 1) / (sum(counts.values()) + 2)
+        in_matches, in_others = (
+            [(sum(weights[flags] for flags in weights if flags[n]) + 1) / (sum(weights.values()) + 2) for n in range(3)]
+            for weights in (matches, others)
+        )
+    return [(*flags, count, posterior(flags)) for flags, count in counts.items()]

@@ -1,6 +1,5 @@
 """The exact and the estimating jobs that SQL cannot state, against plain Python over every pair."""
 
-import math
 import random
 import re
 import unicodedata
@@ -12,7 +11,7 @@ import pytest
 
 from filmweld.learning.agreement import unsupervised_match_weights
 from filmweld.plans import estimates, key_matches
-from tests.support import assert_same_rows, sql_rows, write_tables
+from tests.support import assert_same_rows, sql_rows, weighed_patterns, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -75,25 +74,7 @@ def test_unsupervised_weights(spark, data_dir):
         FROM film_rows c JOIN entries r USING (title_clean) WHERE taken_from = 'distinct_catalog'""",
     )
     counts = Counter((year, minutes(ours) == minutes(theirs) != "", title) for year, ours, theirs, title in pairs)
-    share, in_matches, in_others = 0.5, [0.9] * 3, [0.1] * 3
-
-    def posterior(flags):
-        match, other = (
-            prior * math.prod(chance if flag else 1 - chance for flag, chance in zip(flags, chances))
-            for prior, chances in ((share, in_matches), (1 - share, in_others))
-        )
-        return match / (match + other)
-
-    for _ in range(20):
-        matches = {flags: count * posterior(flags) for flags, count in counts.items()}
-        others = {flags: count - matches[flags] for flags, count in counts.items()}
-        share = (sum(matches.values()) + 1) / (len(pairs) + 2)
-        in_matches, in_others = (
-            [(sum(weights[flags] for flags in weights if flags[n]) + 1) / (sum(weights.values()) + 2) for n in range(3)]
-            for weights in (matches, others)
-        )
-    expected = [(*flags, count, posterior(flags)) for flags, count in counts.items()]
-    assert_same_rows(unsupervised_match_weights(spark, data_dir), expected)
+    assert_same_rows(unsupervised_match_weights(spark, data_dir), weighed_patterns(counts))
 
 
 @pytest.fixture(scope="module")

@@ -3,7 +3,7 @@
 import pytest
 
 from filmweld.jobs import JOBS
-from tests.support import assert_same_rows, largest_share, write_tables
+from tests.support import assert_same_rows, largest_share, weighed_patterns, write_tables
 
 ROWS = 100_000
 PAIRS = ROWS * ROWS
@@ -17,7 +17,7 @@ EXPECTED = {
     "title_only_match_risk": (None, [(KEY, ROWS, ROWS, PAIRS, PAIRS, 0, 0)]),
     "approx_match_size": (None, [(match_on, ROWS, ROWS, PAIRS) for match_on in ("title", "title_year")]),
     "survivor_spread": (None, [("Crowded Harbor", PAIRS, 0.0, 4.0, 2000, 2000, 3000, 3000)]),
-    "unsupervised_match_weights": (None, [(True, True, True, PAIRS, 1.0)]),
+    "unsupervised_match_weights": (None, weighed_patterns({(True, True, True): PAIRS})),
     "match_one_to_one": (None, [(KEY, 2001, 2001, ROWS)]),
     "match_mean_rating": ("film_id", [(KEY, 2001, ROWS, 2.0, 2.0, 0.0, 4.0)]),
     "catalog_row_outcomes": ("film_id", [("Crowded Harbor", "matched", ROWS)]),
