@@ -31,7 +31,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     passes = []
     while remaining := links.count():
         tasks = math.ceil(remaining / links_per_task)
-        passes.append(materialize(_leaders(links.repartition(tasks, "a", "b"), seed=len(passes))))
+        shares = links.coalesce(1) if tasks == 1 else links.repartition(tasks, "a", "b")
+        passes.append(materialize(_leaders(shares, seed=len(passes))))
         if tasks == 1:
             break
         links = _simplified(_follow(_follow(links, "a", passes[-1]), "b", passes[-1]))
