@@ -45,6 +45,11 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
 
+def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Replace or append columns. All columns of the result are nullable, so that such batches share a schema."""
+    return pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **columns})
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of the given lengths start when laid end to end, followed by their total length."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -96,7 +101,7 @@ def expand(table: pa.ListArray, entries: np.ndarray | pa.Array, offsets: np.ndar
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of the values between each two ``offsets``, whatever lies outside them."""
+    """The sum of the values between each two ``offsets``, the last of which is their number."""
     totals = np.zeros(len(offsets) - 1, values.dtype)
     filled = np.flatnonzero(np.diff(offsets))
     totals[filled] = np.add.reduceat(values, offsets[filled])
