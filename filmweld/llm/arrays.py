@@ -84,6 +84,12 @@ def items_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+def structs_of(values: pa.ListArray) -> tuple[pa.StructArray, Iterator[slice]]:
+    """The structs of non-null lists laid end to end, and the slice that each list takes."""
+    offsets = offsets_of(values.value_lengths().to_numpy()).tolist()
+    return values.flatten(), map(slice, offsets, offsets[1:])
+
+
 def lists(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Cut ``items`` at ``offsets`` into lists."""
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), items)
@@ -108,6 +114,17 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return totals
 
 
+def component_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` places, the first one that the links from ``a`` to ``b`` connect it with."""
+    roots = np.arange(count)
+    while (a != b).any():
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        a, b = roots[a], roots[b]
+    return roots
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A permutation of the unsigned 64-bit integers in which every bit depends on all the others."""
     values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]

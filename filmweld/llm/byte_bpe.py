@@ -177,7 +177,8 @@ def _encode(
         stretch_ids = expand(replay_merges(words.dictionary, vocabulary), words.indices, split.offsets.to_numpy())
         documents = pa.record_batch({"doc_id": shard["doc_id"], "stretches": lists(stretches.indices, offsets)})
         for batch in chunks([documents], "stretches"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": expand(stretch_ids, *items_of(batch["stretches"]))})
+            ids = expand(stretch_ids, *items_of(batch["stretches"]))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokens: pa.Array) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = read_table(spark, data_dir, name)
     if len(rows.inputFiles()) != 1:
         return rows
-    tasks = min(parallel_tasks(spark), filesystem.total_size(spark, f"{data_dir}/{name}.parquet") // _BYTES_WORTH_A_TASK)
+    size = filesystem.total_size(spark, f"{data_dir}/{name}.parquet")
+    tasks = min(parallel_tasks(spark), size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 else rows
 
 

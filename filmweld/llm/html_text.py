@@ -28,10 +28,19 @@ PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre sum
 PROSE = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol table ul".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 BLOCKS = PROSE | FURNITURE | frozenset("article center details div fieldset hr main section td th tr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words of a class, id or role that mark page furniture, and those that mark the article.
 FURNITURE_WORDS = frozenset(

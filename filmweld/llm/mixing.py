@@ -145,7 +145,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
     count, points = sources.agg(F.count("*"), total("blocks")).first()
     bits = max(points - 1, 1).bit_length()
     point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("bigint")
-    slots = spark.range(1 << bits, numPartitions=parallel_tasks(spark)).select(F.col("id").alias("slot"), point.alias("point"))
+    slots = spark.range(1 << bits, numPartitions=parallel_tasks(spark)).select("id", point).toDF("slot", "point")
 
     # Cells of equal width turn the search for a point's source into an equi-join, with about two sources per cell.
     width = max(1, points // max(count, parallel_tasks(spark)))

@@ -10,8 +10,10 @@ No bucket is capped, and none is expanded into all its pairs:
 1. Documents with equal sets become one node.
 2. Each node is compared with the first node of each of its buckets. That joins a group of near
    copies of any size in linear work.
-3. Where a bucket still holds several components, the nodes outside the largest are compared with
-   those of the other components, in tiles of bounded size. So no link that could matter is skipped.
+3. Where a bucket still holds several components, their sketches are compared in tiles of bounded
+   size. Nodes that come close across components form neighbourhoods, whose texts are then compared
+   in tiles too. So no link that could matter is skipped, and even two crowds just short of the
+   threshold make no rows for their pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmweld.llm.arrays import chain, chunks, matrix_rows, word_hashes
+from filmweld.llm.arrays import chain, chunks, component_roots, items_of, matrix_rows, structs_of, word_hashes
 from filmweld.llm.documents import KEY, KEY_SCHEMA, kept_documents, keyed_texts, map_batches, with_key
 from filmweld.llm.groups import first_of_equals, with_component_leader, with_leader
 from filmweld.operators.components import connected_components
@@ -35,7 +37,11 @@ from filmweld.operators.salting import salted_join
 from filmweld.sources.workspace import materialize
 
 _SIGNATURE_SCHEMA = f"{KEY_SCHEMA}, n_shingles bigint, set_digest binary, buckets array<bigint>, sketch array<bigint>"
+_LINK_SCHEMA = "a bigint, b bigint"
 _SHINGLES_AT_ONCE = 256
+# In a tile of texts, a node counts once more for this many shingles.
+_SHINGLES_PER_NODE = 2048
+_LAST_RANK = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,7 @@ class NearDedupOptions:
     sketch_words: int = 16
     # A pair is confirmed unless its estimate lies this many standard deviations below the threshold.
     margin: float = 5.0
-    tile_nodes: int = 512
+    tile_nodes: int = 256
     seed: int = 0
 
     @property
@@ -65,6 +71,11 @@ class NearDedupOptions:
         threshold = self.threshold_percent / 100
         return threshold - self.margin * math.sqrt(threshold * (1 - threshold) / self.samples)
 
+    @property
+    def most_odd_bits(self) -> float:
+        """The bits in which two sketches differ at ``least_estimate``."""
+        return -self.sketch_bits / 2 * math.expm1(-4 * self.samples * (1 - self.least_estimate) / self.sketch_bits)
+
 
 def near_duplicates(docs: DataFrame, options: NearDedupOptions = NearDedupOptions()) -> DataFrame:
     """For each row of ``docs``: its key, ``n_shingles``, ``component_id`` and ``kept``.
@@ -116,63 +127,58 @@ def _links(nodes: DataFrame, docs: DataFrame, options: NearDedupOptions) -> Data
 
     # Only the nodes that share a bucket need their sketch and text from here on.
     involved = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sketched = materialize(nodes.select("node", *KEY, "n_shingles", "sketch").join(involved, "node", "left_semi"))
-    sketches = sketched.select("node", F.struct("n_shingles", "sketch").alias("summary"))
-    texts = with_key(keyed_texts(docs)).join(with_key(sketched.select("node", *KEY)), "key")
-    texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
-
-    close = _attach(stars, sketches).where(_may_be_alike(options)).select("a", "b")
-    star_links = _confirmed(close, texts, options)
-    placed = followers.join(connected_components(star_links), "node", "left")
-    placed = materialize(placed.select("bucket", "node", F.coalesce("component", "node").alias("component")))
-    return star_links.union(_confirmed(_close_across_components(placed, sketches, options), texts, options))
-
-
-def _close_across_components(placed: DataFrame, sketches: DataFrame, options: NearDedupOptions) -> DataFrame:
-    """The pairs that share a bucket but no component, and whose sketches are close."""
-    parts = placed.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / options.tile_nodes).alias("tiles_a"),
-        F.ceil(F.sum("count") / options.tile_nodes).alias("tiles_b"),
-    )
-    mixed = salted_join(placed, materialize(buckets.where(F.col("tiles_a") > 0)), ["bucket"]).join(sketches, "node")
-    mixed = mixed.withColumn("in_largest", F.col("component") == F.col("largest"))
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "bucket",
-            F.pmod(F.xxhash64("node"), f"tiles_{own}").alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)).alias(f"tile_{other}"),
-            F.struct("in_largest", "component").alias(f"rank_{own}"),
-            F.col("node").alias(own),
-            F.col("summary").alias(f"summary_{own}"),
-        )
-
-    strays, everyone = side(mixed.where(~F.col("in_largest")), "a", "b"), side(mixed, "b", "a")
-    met = strays.join(everyone, ["bucket", "tile_a", "tile_b"]).where(F.col("rank_a") < F.col("rank_b"))
-    return met.where(_may_be_alike(options)).select("a", "b").distinct()
+    sketched = nodes.select("node", *KEY, "n_shingles", "sketch").join(involved, "node", "left_semi")
+    details = with_key(keyed_texts(docs)).join(with_key(materialize(sketched)), "key")
+    details = materialize(details.drop("key").dropDuplicates(["node"]))
+    sketches, texts = details.select("node", "sketch"), details.select("node", "text")
 
+    estimate = estimated_similarity(F.col("sketch_a"), F.col("sketch_b"), options)
+    close = materialize(_attach(stars, sketches).where(estimate >= options.least_estimate).select("a", "b"))
+    star_links = materialize(map_batches(_attach(close, texts), _confirm_pairs, _LINK_SCHEMA, options=options))
+    components = connected_components(star_links)
 
-def _may_be_alike(options: NearDedupOptions) -> Column:
-    a, b = F.col("summary_a"), F.col("summary_b")
-    sizes = a["n_shingles"], b["n_shingles"]
-    return (100 * F.least(*sizes) >= options.threshold_percent * F.greatest(*sizes)) & (
-        estimated_similarity(a["sketch"], b["sketch"], options) >= options.least_estimate
-    )
+    by_bucket = followers.select(F.col("bucket").alias("group"), "node", F.lit(1).alias("weight"))
+    near = map_batches(_tiles(by_bucket, components, sketches, options), _span_tiles, _LINK_SCHEMA, options=options)
+    weights = details.select("node", (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_NODE)).alias("weight"))
+    neighbourhoods = connected_components(near).toDF("node", "group").join(weights, "node")
+    tiles = _tiles(neighbourhoods, components, details, options)
+    return star_links.union(map_batches(tiles, _confirm_tiles, _LINK_SCHEMA, options=options))
 
 
 def _attach(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add a column of ``values`` to a written table of pairs, once for each end. A node may be in many pairs."""
-    joined = pairs
-    for end in ("a", "b"):
-        joined = salted_join(joined, values.toDF(end, f"{values.columns[1]}_{end}"), [end], sample_from=pairs)
-    return joined
+    """Add a column of ``values`` to a written table of stars, once for each end. Only ``b`` can be in many."""
+    a, b = (values.toDF(end, f"{values.columns[1]}_{end}") for end in ("a", "b"))
+    return salted_join(pairs.join(a, "a"), b, ["b"], sample_from=pairs)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, options: NearDedupOptions) -> DataFrame:
-    with_texts = _attach(materialize(pairs), texts)
-    return materialize(map_batches(with_texts, _confirm, "a bigint, b bigint", options=options))
+def _tiles(members: DataFrame, components: DataFrame, details: DataFrame, options: NearDedupOptions) -> DataFrame:
+    """Lists of ``nodes`` in which any two of one ``group`` and of different components meet.
+
+    A group is a grid. Its rows hold the nodes outside its largest component, which *seek*, and its
+    columns hold all its nodes, which are *offered*. A group that is one component has no rows.
+    """
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = materialize(placed)
+    parts = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    grids = parts.groupBy("group").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / options.tile_nodes).alias("rows"),
+        F.ceil(F.sum("weight") / options.tile_nodes).alias("columns"),
+    )
+    mixed = salted_join(placed, materialize(grids.where(F.col("rows") > 0)), ["group"]).join(details, "node")
+
+    is_stray, rows, columns = F.col("component") != F.col("largest"), F.col("rows"), F.col("columns")
+    row_start, column = F.pmod(F.xxhash64("node"), rows) * columns, F.pmod(F.xxhash64("node"), columns)
+    own_column = F.sequence(column, rows * columns - 1, columns)
+    own_row = F.when(is_stray, F.sequence(row_start, row_start + columns - 1)).otherwise(own_column)
+    entry = F.struct(
+        *details.columns,
+        F.when(is_stray, F.col("component")).otherwise(_LAST_RANK).alias("rank"),
+        (is_stray & F.col("tile").between(row_start, row_start + columns - 1)).alias("seeks"),
+        (F.col("tile") % columns == column).alias("offered"),
+    )
+    entries = mixed.withColumn("tile", F.explode(F.array_union(own_row, own_column)))
+    return entries.groupBy("group", "tile").agg(F.collect_list(entry).alias("nodes")).select("nodes")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -219,14 +225,58 @@ def _sign(batches: Iterator[pa.RecordBatch], options: NearDedupOptions) -> Itera
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], options: NearDedupOptions) -> Iterator[pa.RecordBatch]:
+def _are_alike(a: np.ndarray, b: np.ndarray, options: NearDedupOptions) -> bool:
+    # A stable sort merges two ascending runs in linear time.
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= options.threshold_percent * (len(both) - shared)
+
+
+def _confirm_pairs(batches: Iterator[pa.RecordBatch], options: NearDedupOptions) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text_a"):
         texts = pa.concat_arrays([batch["text_a"], batch["text_b"]]).dictionary_encode()
-        sets = _shingle_sets(texts.dictionary, options.shingle_words)
-        alike = []
-        for left, right in texts.indices.to_numpy().reshape(2, -1).T.tolist():
-            # A stable sort merges two ascending runs in linear time.
-            both = np.sort(np.concatenate([sets[left], sets[right]]), kind="stable")
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            alike.append(100 * shared >= options.threshold_percent * (len(both) - shared))
-        yield batch.select(["a", "b"]).filter(alike)
+        sets, pairs = _shingle_sets(texts.dictionary, options.shingle_words), texts.indices.to_numpy().reshape(2, -1)
+        yield batch.select(["a", "b"]).filter([_are_alike(sets[a], sets[b], options) for a, b in pairs.T.tolist()])
+
+
+def _close_in_tiles(tiles: pa.ListArray, options: NearDedupOptions) -> Iterator[tuple[pa.StructArray, np.ndarray]]:
+    """For each tile with close sketches across components: its nodes, and those pairs by place, closest first."""
+    entries, slices = structs_of(tiles)
+    ranks, seeks, offered = (entries.field(name).to_numpy(False) for name in ("rank", "seeks", "offered"))
+    words = items_of(entries.field("sketch"))[0].view(np.uint64).reshape(-1, options.sketch_words).T.copy()
+    for tile in slices:
+        a, b = np.flatnonzero(seeks[tile]), np.flatnonzero(offered[tile])
+        differences = words[:, tile].take(a, axis=1)[:, :, None] ^ words[:, tile].take(b, axis=1)[:, None, :]
+        odd_bits = np.bitwise_count(differences).sum(axis=0, dtype=np.int32)
+        close = np.nonzero((odd_bits <= options.most_odd_bits) & (ranks[tile][a, None] < ranks[tile][b]))
+        if len(close[0]):
+            yield entries[tile], np.stack([a[close[0]], b[close[1]]], axis=1)[np.argsort(odd_bits[close])]
+
+
+def _span_tiles(batches: Iterator[pa.RecordBatch], options: NearDedupOptions) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of each tile's close pairs."""
+    for batch in batches:
+        links = set()
+        for entries, pairs in _close_in_tiles(batch["nodes"], options):
+            nodes = entries.field("node").to_numpy()
+            roots = nodes[component_roots(len(nodes), *pairs.T)]
+            links.update(zip(nodes[nodes != roots].tolist(), roots[nodes != roots].tolist()))
+        yield _link_batch(list(links))
+
+
+def _confirm_tiles(batches: Iterator[pa.RecordBatch], options: NearDedupOptions) -> Iterator[pa.RecordBatch]:
+    """Confirm each tile's close pairs on their sets, skipping those that its links have already connected."""
+    for batch in batches:
+        links = []
+        for entries, pairs in _close_in_tiles(batch["nodes"], options):
+            nodes, components = entries.field("node").to_pylist(), np.array(entries.field("rank"))
+            sets = _shingle_sets(entries.field("text"), options.shingle_words)
+            for a, b in pairs.tolist():
+                if components[a] != components[b] and _are_alike(sets[a], sets[b], options):
+                    components = np.where(components == components[a], components[b], components)
+                    links.append((nodes[a], nodes[b]))
+        yield _link_batch(links)
+
+
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmweld.llm.documents import whole_text
-from filmweld.operators.rows import evaluate_once, record
+from filmweld.operators.rows import record
 from filmweld.operators.salting import salted_join
 from filmweld.sources.workspace import materialize
 
@@ -49,7 +49,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     another verdict, are ignored. Null and repeated ids pass through, other columns are ignored, and
     no rows give no rows.
     """
-    parsed = evaluate_once(pages.select("page_id", *_parts("url"), _link_targets("html").alias("hrefs")), "host", "path")
+    parsed = pages.select("page_id", *_parts("url"), _link_targets("html").alias("hrefs"))
     parsed = materialize(parsed.select("page_id", "host", "path", *_link_ends()))
     links = parsed.select("address", "targets")
     if redirects is not None:

@@ -17,14 +17,14 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmweld.llm.arrays import binaries, bytes_of, chunks, items_of, offsets_of, with_columns
+from filmweld.llm.arrays import binaries, bytes_of, chunks, component_roots, items_of, structs_of, with_columns
 from filmweld.llm.documents import map_batches
 from filmweld.llm.groups import with_component_leader, with_leader
 from filmweld.operators.ranking import with_row_number
@@ -183,14 +183,8 @@ def _keys(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[pa.Reco
             yield numbered.append_column("key", pa.array(keys.astype(np.int64)))
 
 
-def _entries(column: pa.ListArray) -> tuple[pa.StructArray, Iterator[slice]]:
-    """The structs of all lists laid end to end, and the slice that each list takes."""
-    offsets = offsets_of(column.value_lengths().to_numpy())
-    return column.flatten(), (slice(start, end) for start, end in pairwise(offsets))
-
-
 def _blocks(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    entries, slices = _entries(column)
+    entries, slices = structs_of(column)
     nodes = entries.field("node").to_numpy()
     signatures = bytes_of(entries.field("signature"))[0].view(np.uint64).reshape(-1, _SIGNATURE_WORDS)
     return ((nodes[block], signatures[block]) for block in slices)
@@ -213,7 +207,8 @@ def _compare(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[pa.R
                 found.append(_as_matrix(pairs[owner == number]))
             found.extend(_as_matrix(pair[None]) for pair in pairs[owner < 0])
         nodes, matrices = zip(*found) if found else ((), ())
-        yield pa.record_batch({"nodes": pa.array(nodes, pa.list_(pa.int64())), "pairs": pa.array(matrices, pa.binary())})
+        columns = [pa.array(nodes, pa.list_(pa.int64())), pa.array(matrices, pa.binary())]
+        yield pa.record_batch(columns, names=["nodes", "pairs"])
 
 
 def _first_shared_pass(differences: np.ndarray, masks: np.ndarray) -> np.ndarray:
@@ -236,7 +231,7 @@ def _as_matrix(pairs: np.ndarray) -> tuple[np.ndarray, bytes]:
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        entries, slices = _entries(batch["entries"])
+        entries, slices = structs_of(batch["entries"])
         all_nodes, all_copies = entries.field("node").to_numpy(), entries.field("copies").to_numpy()
         values, offsets = items_of(entries.field("embedding"))
         found = [np.empty((3, 0), np.int64)]
@@ -248,16 +243,6 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
             cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
             asked = np.unpackbits(np.frombuffer(pairs, np.uint8), count=size * size).reshape(size, size).view(bool)
             linked = asked & (cosines >= threshold)
-            linked = linked | linked.T
-            found.append(np.stack([nodes, linked @ copies, nodes[_roots(linked)]])[:, linked.any(axis=1)])
+            links, roots = (linked | linked.T) @ copies, component_roots(size, *np.nonzero(linked))
+            found.append(np.stack([nodes, links, nodes[roots]])[:, links > 0])
         yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["node", "links", "root"])
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's component in a small adjacency matrix."""
-    roots = np.arange(len(linked))
-    while True:
-        lowered = np.where(linked, roots, roots[:, None]).min(axis=1)
-        if (lowered == roots).all():
-            return roots
-        roots = lowered[lowered]

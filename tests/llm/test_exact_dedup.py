@@ -20,7 +20,8 @@ def test_groups_equal_a_comparison_of_whole_texts(spark, tiny_batches):
     for doc_id, text in rows:
         ids = [other for other, theirs in rows if ascii_lower(theirs) == ascii_lower(text)]
         keep_id = max((other for other in ids if other is not None), default=None)
-        expected.append((doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(ascii_lower(text).encode()).digest()))
+        digest = hashlib.sha256(ascii_lower(text).encode()).digest()
+        expected.append((doc_id, keep_id, len(ids), doc_id == keep_id, digest))
     assert_same_rows(found, expected)
 
 

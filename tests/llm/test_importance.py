@@ -53,4 +53,5 @@ def test_the_sample_follows_the_weights_and_is_the_same_every_time(spark):
 
 @pytest.mark.parametrize("rows", [[], list(enumerate(ODD_TEXTS))])
 def test_without_labels_everything_is_kept(spark, rows):
-    assert [row.kept for row in select_by_quality(documents(spark, rows), labels(spark, [])).collect()] == [True] * len(rows)
+    selection = select_by_quality(documents(spark, rows), labels(spark, []))
+    assert [row.kept for row in selection.collect()] == [True] * len(rows)

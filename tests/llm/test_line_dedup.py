@@ -23,7 +23,8 @@ def deduplicated(rows):
 def test_lines_equal_brute_force(spark, tiny_batches):
     notice, many_lines = "All rights reserved", "\n".join(f"line number {n}" for n in range(3_000))
     rows = [(n, f"{prose(n, 6)}\n\t{notice.upper()} \r\n\nshort") for n in range(100, 250)]
-    rows += [(7, f"{notice}\n{notice}\nshort"), (8, notice), (9, "ééééééééé\néééééééééé"), (10, "ééééééééé\néééééééééé\n")]
+    rows += [(7, f"{notice}\n{notice}\nshort"), (8, notice)]
+    rows += [(9, "ééééééééé\néééééééééé"), (10, "ééééééééé\néééééééééé\n")]
     rows += [(11, many_lines), (12, f"{many_lines}\nthe very last line"), (None, notice), (None, "only without an id")]
     rows += [rows[0], (8, "another text under one id"), *enumerate(ODD_TEXTS * 2, 20)]
     docs = documents(spark, rows)

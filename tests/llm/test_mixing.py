@@ -16,7 +16,8 @@ def targets(sizes, weights, wanted, epochs):
     stopped = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in stopped}
-        shares = {source: (wanted - sum(stopped.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        left = wanted - sum(stopped.values())
+        shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
         above = {source: epochs * sizes[source] for source in rest if shares[source] > epochs * sizes[source]}
         if not above:
             return {**shares, **stopped}
@@ -65,8 +66,9 @@ def test_the_mix_meets_its_targets_in_every_stretch(spark, like_a_cluster, writt
 
 
 def test_named_weights_give_the_same_mix_however_the_rows_are_partitioned(spark):
+    weights = {"hot": 1, None: 3}
     first, second = (
-        mix_sources(documents(spark, ROWS, partitions), {"hot": 1, None: 3}, share=0.1, block_words=50).spans.drop("row_id")
+        mix_sources(documents(spark, ROWS, partitions), weights, share=0.1, block_words=50).spans.drop("row_id")
         for partitions in (1, 5)
     )
     assert_same_rows(first, second)

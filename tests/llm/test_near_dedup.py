@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+from pyarrow.dataset import dataset
 from pyspark.sql import functions as F
 
 from filmweld.llm import queries
@@ -54,7 +55,21 @@ def test_components_equal_brute_force(spark, like_a_cluster):
     pairs = (pair for pair in combinations(range(len(rows)), 2) if not sets[pair[0]].isdisjoint(sets[pair[1]]))
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     leaders = [smallest_id(rows[row][0] for row in group) for group in components(len(rows), links)]
-    assert_same_rows(found, [(row[0], len(own), leader, row[0] == leader) for row, own, leader in zip(rows, sets, leaders)])
+    expected = [(row[0], len(own), leader, row[0] == leader) for row, own, leader in zip(rows, sets, leaders)]
+    assert_same_rows(found, expected)
+
+
+def test_two_crowds_just_short_of_the_threshold_stay_apart_without_rows_for_their_pairs(spark, shared_dir):
+    one = numbered_words("word", 0, 200)
+    other = numbered_words("word", 0, 168) + " " + numbered_words("else", 0, 32)
+    rows = [(n, f"{other if n % 2 else one} copy{n}") for n in range(1_200)]
+    earlier = set(shared_dir.glob("filmweld/*/step-*"))
+
+    found = near_duplicates(documents(spark, rows))
+
+    assert_same_rows(found.select("doc_id", "component_id"), [(n, n % 2) for n, _ in rows])
+    steps = set(shared_dir.glob("filmweld/*/step-*")) - earlier
+    assert max(dataset(step).count_rows() for step in steps) <= 60 * len(rows)
 
 
 def test_odd_sketches_grow_more_precise_with_similarity(spark):

@@ -48,8 +48,8 @@ def test_sequences_and_single_blocks_decode_to_what_was_encoded(sequences, longe
     coded = code.encode(ids, offsets_of([len(sequence) for sequence in sequences]))
     assert code.decode(coded).tolist() == ids.tolist()
     if sequences and len(sequences[0]) >= 14:
-        second_block = Coded(np.array([7]), coded.data, coded.byte_offsets[:2], coded.checkpoints[1:2], np.array([0, 1]))
-        assert code.decode(second_block).tolist() == sequences[0][7:14]
+        second = Coded(np.array([7]), coded.data, coded.byte_offsets[:2], coded.checkpoints[1:2], np.array([0, 1]))
+        assert code.decode(second).tolist() == sequences[0][7:14]
 
 
 def test_too_short_a_limit_is_refused():

@@ -22,15 +22,17 @@ def by_rules(url, rules):
     fitting = [
         (len(rule), verdict == "allow", rule, verdict)
         for verdict, rule in rules
-        if verdict and rule and f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
+        if verdict and rule
+        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
     ]
     return host, path, *max(fitting, default=(None, "allow"))[-2:]
 
 
 def test_the_longest_fitting_rule_decides(spark):
     urls = [None, "", "example.net/en/", "://", "http://net", "http://NET/", "http://a.net?x=/", "http://internet/"]
-    urls += ["https://WWW.Example.NET/en/1?a#b", "https://example.net/EN/", "https://badexample.net/en/", "x://É.org/fr/"]
-    urls += ["http://example.com/de", "http://m.example.com/de/#x", "http://a.com/?to=http://b.net/", "http://tie.test/"]
+    urls += ["https://WWW.Example.NET/en/1?a#b", "https://example.net/EN/", "https://badexample.net/en/"]
+    urls += ["http://example.com/de", "http://m.example.com/de/#x", "http://a.com/?to=http://b.net/"]
+    urls += ["x://É.org/fr/", "http://tie.test/"]
     urls += ["http://example.net:80/", "http://" + "a." * 5_000 + "net/" + "b" * 50_000, "http://a.net/line\nbreak"]
     rows = [(n, url, None) for n, url in enumerate(urls)] + [(None, urls[5], ""), (5, urls[5], None)]
     found = judge_urls(pages(spark, rows), rule_table(spark, RULES))
@@ -59,17 +61,19 @@ def test_blocks_reach_all_aliases_but_those_that_a_rule_allows(spark, like_a_clu
         "http://a.test/pair": canonical("http://b.test/pair"),
         "http://b.test/pair": canonical("http://a.test/pair"),
         "http://a.test/hidden": f"<!-- {canonical('//bad.net/1')} --><script>'{canonical('//bad.net/1')}'</script>",
-        "http://a.test/other": '<link rel="stylesheet" href="//bad.net/1"><a href="//bad.net/1">' + canonical("mailto:x"),
+        "http://a.test/other": '<link rel="stylesheet" href="//bad.net/1"><a href="//bad.net/1">' + canonical("tel:1"),
         None: canonical("http://bad.net/1"),
     }
     rows = [(n, url, html) for n, (url, html) in enumerate((blocked | allowed).items())]
     hops = [(f"http://chain.test/{n}", f"/{n + 1}") for n in range(12)]
-    hops += [("http://chain.test/12", "http://example.com/de/"), (None, "http://bad.net/1"), ("http://a.test/pair", None)]
+    hops += [("http://chain.test/12", "http://example.com/de/")]
+    hops += [(None, "http://bad.net/1"), ("http://a.test/pair", None)]
 
     found = judge_urls(pages(spark, rows), rule_table(spark, RULES), frame(spark, hops, "url string, location string"))
 
     verdicts = {rows[row.page_id][1]: row for row in found.collect()}
-    assert {url: row.verdict for url, row in verdicts.items()} == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+    expected = dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+    assert {url: row.verdict for url, row in verdicts.items()} == expected
     assert verdicts["http://chain.test/0"].blocked_alias == "example.com/de/"
     assert not any("Python" in plan or "Arrow" in plan for plan in [*written_plans, executed_plan(found)])
 

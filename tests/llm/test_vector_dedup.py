@@ -34,9 +34,11 @@ def test_links_and_components_equal_brute_force(spark, like_a_cluster):
     for _ in range(20):
         vectors.append(turned(vectors[-1], 0.985, random))
     rows = [(int(n), list(vector), 1) for n, vector in zip(random.permutation(len(vectors)), vectors)]
-    odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 2.0], [1e300, 2e300], [1.0, 2.0, 0.0]]
+    odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
+    odd += [[1.0, 2.0], [1e300, 2e300], [1.0, 2.0, 0.0]]
     rows += [(1_000 + n, vector, 1) for n, vector in enumerate(odd * 2)]
-    rows += [(2_000, rows[1][1], 2), (2_001, rows[1][1], None), (2_002, rows[1][1], None), (None, rows[1][1], 1), rows[3]]
+    rows += [(2_000, rows[1][1], 2), (2_001, rows[1][1], None), (2_002, rows[1][1], None)]
+    rows += [(None, rows[1][1], 1), rows[3]]
 
     found = near_duplicate_vectors(table(spark, rows, SCHEMA), VectorDedupOptions(block_vectors=16))
 
