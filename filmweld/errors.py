@@ -10,7 +10,11 @@ class MissingSourceError(FilmweldError):
 
 
 class UnreadableSourceError(FilmweldError):
-    """The files of one source do not agree on their columns."""
+    """A source's header cannot be read, or its files do not agree on their columns."""
+
+
+class OutdatedOutputError(FilmweldError):
+    """A stored table rests on input files that have since been changed or removed."""
 
 
 class ExportError(FilmweldError):

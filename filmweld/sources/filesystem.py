@@ -32,10 +32,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def file_sizes(spark: SparkSession, path: str) -> list[int]:
-    """The size in bytes of a file, or of each file in a folder."""
+def file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and modification time of a file, or of each file under a folder that Spark's readers would take."""
     system, location = _locate(spark, path)
-    return [status.getLen() for status in system.listStatus(location)]
+    versions = {}
+    for status in system.listStatus(location):
+        found = status.getPath().toString()
+        if found.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            versions |= file_versions(spark, found)
+        else:
+            versions[found] = [status.getLen(), status.getModificationTime()]
+    return versions
 
 
 def total_size(spark: SparkSession, path: str) -> int:
@@ -45,9 +54,13 @@ def total_size(spark: SparkSession, path: str) -> int:
 
 
 def rename(spark: SparkSession, path: str, target: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not rename {path} to {target}")
+    """Give a file the name ``target``, in one step where the file system can. A file of that name is overwritten."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, destination = (hadoop.Path(qualified(spark, name)) for name in (path, target))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(source.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, destination, options)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
