@@ -22,6 +22,8 @@ def salted_join(
     how: str = "inner",
     *,
     sample_from: DataFrame | None = None,
+    hot: Sequence[int] | None = None,
+    hot_partners: Sequence[int] = (),
 ) -> DataFrame:
     """Give the result of ``rows.join(partners, on, how)`` when a key may hold much of ``rows``.
 
@@ -32,28 +34,48 @@ def salted_join(
     only where rows are joined, never which.
 
     Sampling reads ``rows`` a second time. If they are not a scan or a written table, pass one with
-    the same keys as ``sample_from``. ``how`` is an inner or left join.
+    the same keys as ``sample_from``. Joins on the same keys can share one sample by passing its
+    ``hot_keys`` as ``hot``. ``how`` is an inner or left join; an inner one can also spread the keys
+    that are ``hot_partners``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted join cannot be of type {how}")
-    hot = _hot_fingerprints(rows if sample_from is None else sample_from, on)
+    if how not in (("inner",) if hot_partners else ("inner", "left", "left_semi", "left_anti")):
+        raise ValueError(f"This salted join cannot be of type {how}")
+    if hot is None:
+        hot = hot_keys(rows if sample_from is None else sample_from, on)
+    hot_partners = [key for key in hot_partners if key not in hot]
     rows = evaluate_once(rows, *on)
-    if not hot:
+    if not hot and not hot_partners:
         return rows.join(partners, list(on), how)
 
-    is_hot = F.xxhash64(*on).isin(hot)
-    salts = 4 * parallel_tasks(rows.sparkSession)
-    # The partition separates exact copies and, unlike a random number, is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     partners = partners.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-    copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    left, right = _with_salt(rows, on, hot, hot_partners), _with_salt(partners, on, hot_partners, hot)
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_fingerprints(rows: DataFrame, on: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """Hashes of the keys that hold most of ``rows``, found in a sample."""
     share = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / HOT_KEY_ROWS)
     # Unlike sample(), a filter sinks below the projection, so keys are computed for the sample alone.
     counts = rows.where(F.rand(0) < share).groupBy(F.xxhash64(*on).alias("fingerprint")).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * share).orderBy(F.desc("count"))
+    return _hottest(counts, HOT_KEY_ROWS * share)
+
+
+def hot_counted_keys(counts: DataFrame, on: Sequence[str]) -> list[int]:
+    """``hot_keys`` from a table that already has the ``count`` of each key."""
+    return _hottest(counts.select(F.xxhash64(*on).alias("fingerprint"), "count"), HOT_KEY_ROWS)
+
+
+def _hottest(counts: DataFrame, least: float) -> list[int]:
+    hottest = counts.where(F.col("count") >= least).orderBy(F.desc("count"))
     return [key.fingerprint for key in hottest.take(MOST_SALTED_KEYS)]
+
+
+def _with_salt(rows: DataFrame, on: Sequence[str], spread: Sequence[int], copied: Sequence[int]) -> DataFrame:
+    salts, key = 4 * parallel_tasks(rows.sparkSession), F.xxhash64(*on)
+    # The partition separates exact copies and, unlike a random number, is the same when a task is retried.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    rows = rows.withColumn("_salt", F.when(key.isin(*spread), salt).otherwise(0) if spread else F.lit(0))
+    if not copied:
+        return rows
+    last = F.when(key.isin(*copied), salts - 1).otherwise(F.col("_salt"))
+    return rows.withColumn("_salt", F.explode(F.sequence("_salt", last)))
