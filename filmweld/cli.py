@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("output_dir")
     build.add_argument("--budget-floor", type=int, default=MONEY_FLOOR)
     build.add_argument("--revenue-floor", type=int, default=MONEY_FLOOR)
-    build.add_argument("--parts", action="store_true", help="export part files even if one file would do")
+    build.add_argument("--parts", action="store_true", help="let all tasks write part files instead of one file")
     build.add_argument("--single-line", action="store_true", help="split large files; no field may hold a line break")
     build.add_argument("--match-empty-keys", action="store_true", help="let all-non-ASCII titles match each other")
     build.add_argument("--allow-self-match", action="store_true", help="let one file serve as both sources")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from filmweld.functions.titles import export_title
 from filmweld.operators.cleaning import DATASET_COLUMNS, DEFAULT_FLOORS, MATCH_KEY, Floors, funded, keyed
 from filmweld.operators.rows import first_per_group
+from filmweld.operators.salting import salted_join
+from filmweld.sources.workspace import materialize
 
 # The year given to every row on both sides when the match goes by title alone.
 ANY_YEAR = -1
@@ -41,11 +43,20 @@ def top_ratings(ratings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def join_on_key(films: DataFrame, entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Join a catalogue that is reduced to its raw titles with ratings that are reduced to their keys.
+
+    Any number of raw titles can share a key: every non-Latin title that ends in "2" has the key ``2``.
+    The reduced catalogue is therefore written, sampled, and its crowded keys are salted.
+    """
+    return salted_join(materialize(films), entries, [*scope, *MATCH_KEY])
+
+
 def best_matches(
     catalog: DataFrame, ratings: DataFrame, floors: Floors = DEFAULT_FLOORS, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The best match of each raw title in each year. It stands for ``catalog_rows * rating_rows`` pairs."""
-    return leading_films(catalog, floors, scope).join(top_ratings(ratings, scope), [*scope, *MATCH_KEY])
+    return join_on_key(leading_films(catalog, floors, scope), top_ratings(ratings, scope), scope)
 
 
 def one_per_title(matches: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from filmweld.jobs import JOBS
+from filmweld.operators.matching import best_matches
+from filmweld.plans.inputs import load_catalog, load_ratings
 from tests.support import assert_same_rows, largest_share, weighed_patterns, write_tables
 
 ROWS = 100_000
@@ -51,3 +53,16 @@ def test_the_result_is_whole(spark, crowded_dir, name):
 
 def test_the_rows_of_the_film_are_joined_by_many_tasks(spark, crowded_dir, like_a_cluster):
     assert largest_share(JOBS["catalog_row_outcomes"](spark, crowded_dir)) < 1 / 3
+
+
+def test_many_raw_titles_with_one_key_are_joined_by_many_tasks(spark, tmp_path, like_a_cluster):
+    # A third of the made-up titles are non-Latin sequels, all of which have the key "2".
+    titles = [f"Film {number}" if number % 3 else f"{chr(0x4E00 + number)} 2" for number in range(6_000)]
+    data_dir = write_tables(
+        tmp_path,
+        film_catalog=[(number, title, None, None, "2000", "3000", "2001") for number, title in enumerate(titles)],
+        film_ratings=[(number, title, "2001", "4") for number, title in enumerate(titles)],
+    )
+    matches = best_matches(load_catalog(spark, data_dir), load_ratings(spark, data_dir))
+    assert sorted(row.title for row in matches.collect()) == sorted(titles)
+    assert largest_share(matches) < 0.2
