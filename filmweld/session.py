@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -31,3 +35,11 @@ def parallel_tasks(spark: SparkSession) -> int:
     A cluster that grows on demand may have few cores yet, so its shuffle partitions count as a hint.
     """
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps whose Spark jobs run together, each using the cores the others leave idle."""
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheriting(copy_context().run), step) for step in steps]
+        return [step.result() for step in running]

@@ -37,17 +37,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/filmweld/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate table, which ``temporary_steps`` will remove."""
+    folder = fresh_folder(spark, "step")
+    if removals := _removals.get():
+        removals.callback(filesystem.remove_folder, spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and go on from a written table.
 
     The table survives the loss of any executor, cuts the lineage, lets later steps read only the
     columns they need, and gives the planner a true size on which to decide about broadcasts.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
-    if removals := _removals.get():
-        removals.callback(filesystem.remove_folder, spark, folder)
-    return write_table(rows, folder)
+    return write_table(rows, step_folder(rows.sparkSession))
 
 
 @contextmanager

@@ -1,12 +1,18 @@
 """What the batch jobs leave in their output folders, and what running them again does."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
+from filmweld.errors import OutdatedOutputError
 from filmweld.plans import cleaned_tables, deliveries, export_audit, export_repair, maintenance
 from filmweld.sources.batch_log import BatchLog
 from filmweld.sources.csv_files import read_export
 from filmweld.sources.tables import CATALOG_CHANGES, PUBLISHED_FILMS
 from filmweld.sources.versioned_table import VersionedTable
+from filmweld.streaming.edits import stream_genre_totals
 from tests.awkward_tables import awkward_tables
 from tests.support import STATEMENTS, add_file, assert_matches_sql, assert_same_rows, sql_rows, stopped_at, write_tables
 
@@ -69,7 +75,7 @@ def test_edits_merge_alike_in_any_instalments_and_after_a_stop(spark, tmp_path,
     data_dir = write_tables(tmp_path, film_catalog=tables["film_catalog"], catalog_changes=changes[::2])
     maintenance.upsert_catalog(spark, data_dir, output_dir)
     add_file(data_dir, "catalog_changes", changes[1::2])
-    with stopped_at(VersionedTable, "replace"):
+    with stopped_at(VersionedTable, "upsert", call=2):
         maintenance.upsert_catalog(spark, data_dir, output_dir)
     assert_matches_sql(maintenance.upsert_catalog(spark, data_dir, output_dir), data_dir, STATEMENTS["upsert_catalog"])
 
@@ -77,16 +83,49 @@ def test_edits_merge_alike_in_any_instalments_and_after_a_stop(spark, tmp_path,
     assert_same_rows(rejected, {change for change in changes if change[2] not in ("upsert", "delete")})
 
 
-def test_refreshing_in_instalments_equals_a_full_rebuild(spark, tmp_path, output_dir):
+def test_refreshing_with_instalments_of_edits_and_ratings_equals_a_full_rebuild(spark, tmp_path, output_dir):
     tables = awkward_tables(seed=2)
-    changes = tables.pop("catalog_changes")
-    data_dir = write_tables(tmp_path, **tables)
-    for instalment in (changes[::2], changes[1::2]):
-        add_file(data_dir, "catalog_changes", instalment)
+    feeds = {name: tables.pop(name) for name in ("catalog_changes", "film_ratings")}
+    data_dir = write_tables(tmp_path, **tables, **{name: rows[::9] for name, rows in feeds.items()})
+    maintenance.refresh_final_dataset(spark, data_dir, output_dir)
+    for name, rows in feeds.items():
+        add_file(data_dir, name, rows[1::2])
+    with stopped_at(VersionedTable, "upsert", call=4):
         maintenance.refresh_final_dataset(spark, data_dir, output_dir)
-    stored = VersionedTable(spark, f"{output_dir}/final_dataset", maintenance.STORED_DATASET).read()
+    maintenance.refresh_final_dataset(spark, data_dir, output_dir)
     rebuilt = sql_rows(data_dir, "SELECT * EXCLUDE (taken_from) FROM survivors WHERE taken_from = 'edited_catalog'")
-    assert_same_rows(stored, rebuilt)
+    assert_same_rows(maintenance.MaintainedDataset(spark, output_dir).read(), rebuilt)
+
+    add_file(data_dir, "film_catalog", tables["film_catalog"][:1])
+    with pytest.raises(OutdatedOutputError):
+        maintenance.refresh_final_dataset(spark, data_dir, output_dir)
+
+
+@pytest.mark.parametrize("job", [maintenance.upsert_catalog, maintenance.refresh_final_dataset, stream_genre_totals])
+def test_one_edit_reads_and_writes_a_small_part_of_what_is_stored(spark, tmp_path, output_dir, monkeypatch, job):
+    def edit(change_id, film_id, budget):
+        moment = datetime(2024, 1, 1)
+        return (change_id, film_id, "upsert", f"Film {film_id}", "Drama", budget, "6000", "2001", moment, moment)
+
+    data_dir = write_tables(
+        tmp_path,
+        film_catalog=[(n, f"Film {n}", None, "Drama", "5000", "6000", "2001") for n in range(800)],
+        film_ratings=[(n, f"Film {n}", "2001", "4") for n in range(800)],
+        catalog_changes=[edit(n, n, "7000") for n in range(400)],
+    )
+    job(spark, data_dir, output_dir)
+    stored, lookups, read_buckets = set(Path(output_dir).rglob("*.parquet")), [], VersionedTable.read_buckets
+
+    def recorded(table, keys):
+        lookups.append(read_buckets(table, keys))
+        return lookups[-1]
+
+    monkeypatch.setattr(VersionedTable, "read_buckets", recorded)
+    add_file(data_dir, "catalog_changes", [edit(999, 7, "9000")])
+    job(spark, data_dir, output_dir)
+
+    assert all(sum("bucket=" in path for path in rows.inputFiles()) <= 1 for rows in lookups)
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in set(Path(output_dir).rglob("*.parquet")) - stored) <= 3
 
 
 def test_rows_with_errors_are_set_aside_but_rows_with_warnings_are_not(spark, tmp_path, output_dir):
