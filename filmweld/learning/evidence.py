@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmweld.functions.text import jaccard, trigram_set, word_set
 from filmweld.functions.titles import search_key
 from filmweld.functions.values import likely_year, parse_minutes
+from filmweld.operators.rows import first_per_group, record
 
 TYPING_ERRORS = 2
 
@@ -22,44 +23,33 @@ LEVELS = {
 }
 
 
-def comparable_films(catalog: DataFrame) -> DataFrame:
-    """Add what is compared to catalogue rows. The original title stands in for a missing title."""
+def film_version() -> Column:
+    """What is compared of a catalogue row, as ``film``. The original title stands in for a missing title."""
     original = search_key(F.col("original_title"))
-    spellings = {"spelling": F.coalesce(search_key(F.col("title")), original), "original_spelling": original}
-    return catalog.withColumns(spellings | _details("release_date", "overview"))
+    spelling = F.coalesce(search_key(F.col("title")), original)
+    return record(spelling=spelling, **_details("release_date", "overview"), original_spelling=original).alias("film")
 
 
-def comparable_entries(ratings: DataFrame) -> DataFrame:
-    """Add what is compared to ratings rows."""
-    return ratings.withColumns({"spelling": search_key(F.col("name"))} | _details("date", "description"))
+def entry_version() -> Column:
+    """What is compared of a ratings row, as ``entry``."""
+    return record(spelling=search_key(F.col("name")), **_details("date", "description")).alias("entry")
 
 
 def _details(date: str, synopsis: str) -> dict[str, Column]:
-    return {
-        "likely_year": likely_year(F.col(date)),
-        "minutes": parse_minutes(F.col("runtime")),
-        "synopsis": F.col(synopsis),
-    }
-
-
-def film_profiles(films: DataFrame, group: Sequence[str | Column], *totals: Column) -> DataFrame:
-    """Reduce each group of ``comparable_films``, however large, to one ``film``."""
-    original = F.min("original_spelling").alias("original_spelling")
-    return films.groupBy(*group).agg(F.struct(*_profile(), original).alias("film"), *totals)
+    return {"year": likely_year(F.col(date)), "minutes": parse_minutes(F.col("runtime")), "synopsis": F.col(synopsis)}
 
 
-def entry_profiles(entries: DataFrame, group: Sequence[str | Column], *totals: Column) -> DataFrame:
-    """Reduce each group of ``comparable_entries``, however large, to one ``entry``."""
-    return entries.groupBy(*group).agg(F.struct(*_profile()).alias("entry"), *totals)
+def best_evidence(compared: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """``with_evidence`` for each ``pair``, from that version of its film which disagrees least with the entry.
 
-
-def _profile() -> list[Column]:
-    return [
-        F.min("spelling").alias("spelling"),
-        F.min("likely_year").alias("year"),
-        F.avg("minutes").alias("minutes"),
-        F.max("synopsis").alias("synopsis"),
-    ]
+    Each respect counts from 0 at its best level to 1 at its worst, and the title counts double.
+    """
+    disagreement = sum(
+        F.nvl(F.nullifzero(F.array_position(F.lit(list(levels)), F.col(respect))) - 1, F.lit((len(levels) - 1) / 2))
+        * ((2 if respect == "title_evidence" else 1) / (len(levels) - 1))
+        for respect, levels in LEVELS.items()
+    )
+    return first_per_group(with_evidence(compared), pair, [disagreement, *map(F.col, [*LEVELS, "film_id"])])
 
 
 def with_evidence(pairs: DataFrame) -> DataFrame:

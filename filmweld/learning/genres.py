@@ -1,94 +1,106 @@
 """Suggest a genre from the synopsis with multinomial naive Bayes.
 
-Training is one count by word and scoring one sum by film, so a film may have any number of
-synopses of any length. Weights are whole numbers, whose sums do not depend on the order of rows.
+Every word counts and every genre is learned. Words are hashed into a fixed number of buckets, so
+the words of one film and the counts of one genre are bounded whatever the size of the catalogue.
+Weights are whole numbers, whose sums do not depend on the order of rows.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmweld.functions.genres import join_genres, split_genres
 from filmweld.functions.text import word_set
-from filmweld.learning.film_figures import commonest_genres
+from filmweld.functions.titles import null_if_empty
 from filmweld.learning.holdout import data_split, held_out, in_split, load_model, save_model
-from filmweld.operators.salting import salted_join
+from filmweld.operators.ranking import with_running_total
+from filmweld.operators.rows import first_per_group, stack
 from filmweld.plans.inputs import load_catalog
 from filmweld.sources.tables import write_table
 from filmweld.sources.workspace import fresh_folder, materialize
 
-SUGGESTED_GENRES = 24
-VOCABULARY_WORDS = 200_000
+WORD_BUCKETS = 2**20
+# Genres are scored in shards, each of which has at most this many counts and those of one more genre.
+SHARD_COUNTS = 4_000_000
 
 _UNITS_PER_NAT = 10_000
+# A bucket that every film has, so that its count is a genre's number of films.
+_EVERY_FILM = WORD_BUCKETS
 
 
 @dataclass(frozen=True)
 class GenreModel:
-    """``weights`` has a word's hash and its log-likelihood in each of ``genres``, as ``g0``, ``g1`` and so on."""
+    """``counts`` has a row for each ``genre``, with its ``shard`` and its ``tallies`` of films by word bucket."""
 
-    genres: list[str]
-    priors: list[int]
-    weights: DataFrame
+    counts: DataFrame
+    shards: int
 
     @classmethod
     def fit(cls, train: DataFrame, output_dir: str) -> GenreModel:
-        """Learn from rows of ``genres`` and ``overview``, and store the weights."""
-        synopses = commonest_genres(train, SUGGESTED_GENRES)
-        genres = list(synopses)
-        columns = _columns(genres)
-        flags = [F.array_contains("own", genre).alias(column) for genre, column in zip(genres, columns)]
-        counts = materialize(
-            train.withColumn("own", split_genres(F.col("genres")))
-            .select("overview", *flags)
-            .select(F.explode(word_set(F.col("overview"))).alias("word"), *columns)
-            .groupBy(F.xxhash64("word").alias("word"))
-            .agg(F.count("*").alias("uses"), *(F.count_if(column).alias(column) for column in columns))
-        )
-        vocabulary = _commonest_words(counts)
-        words, *totals = vocabulary.agg(F.count("*"), *map(F.sum, columns)).first()
-        weights = [
-            (F.log((F.col(column) + 1) / (F.lit(uses) + words)) * _UNITS_PER_NAT).cast("int").alias(column)
-            for column, uses in zip(columns, totals)
-        ]
-        priors = [int(math.log(synopses[genre]) * _UNITS_PER_NAT) for genre in genres]
-        return cls(genres, priors, write_table(vocabulary.select("word", *weights), f"{output_dir}/model/words"))
+        """Learn from each film's arrays of ``genres`` and ``words``, and store the counts."""
+        by_genre = train.select(F.explode("genres").alias("genre"), F.array_append("words", _EVERY_FILM).alias("words"))
+        uses = by_genre.select("genre", F.explode("words").alias("word")).groupBy("genre", "word").count()
+        tallies = F.collect_list(F.struct("word", F.col("count").alias("uses"))).alias("tallies")
+        genres = materialize(uses.groupBy("genre").agg(tallies, F.count("*").alias("size")))
+        count, size = genres.agg(F.count("*"), F.sum("size")).first()
+        placed = with_running_total(genres.drop("tallies"), [], "genre", "size", distinct_values=count)
+        shards = placed.select("genre", F.floor(F.col("below") / SHARD_COUNTS).alias("shard"))
+        counts = write_table(genres.drop("size").join(shards, "genre"), f"{output_dir}/model/counts")
+        return cls(counts, -(-(size or 0) // SHARD_COUNTS))
 
     @classmethod
     def load(cls, spark: SparkSession, output_dir: str) -> GenreModel:
-        stored = load_model(spark, output_dir)["parameters"]
-        return cls(**stored, weights=spark.read.parquet(f"{output_dir}/model/words"))
-
-    def predict(self, synopses: DataFrame) -> DataFrame:
-        """One ``predicted_genre`` for all the rows that differ only in their ``overview``."""
-        film = synopses.drop("overview").columns
-        if not self.genres:
-            return synopses.select(*film, F.lit(None).cast("string").alias("predicted_genre")).distinct()
-        words = synopses.select(*film, F.explode_outer(word_set(F.col("overview"))).alias("word"))
-        # The weights have at most VOCABULARY_WORDS rows of fixed width.
-        weighted = words.withColumn("word", F.xxhash64("word")).join(F.broadcast(self.weights), "word", "left")
-        scores = [F.nvl(F.sum(column), F.lit(0)) + prior for column, prior in zip(_columns(self.genres), self.priors)]
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
-        films = weighted.groupBy(*film).agg(F.array(*scores).alias("scores"))
-        return films.select(*film, F.element_at(F.lit(self.genres), best).alias("predicted_genre"))
-
-
-def _commonest_words(counts: DataFrame) -> DataFrame:
-    """At most ``VOCABULARY_WORDS`` words, cut by a histogram of their uses so that no task has to sort them all."""
-    band, words = F.floor(8 * F.log2("uses")), 0
-    for level, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
-        words += size
-        if words > VOCABULARY_WORDS:
-            return counts.where(band > level)
-    return counts
-
-
-def _columns(genres: list[str]) -> list[str]:
-    return [f"g{place}" for place in range(len(genres))]
+        shards = load_model(spark, output_dir)["parameters"]["shards"]
+        return cls(spark.read.parquet(f"{output_dir}/model/counts"), shards)
+
+    def predict(self, films: DataFrame) -> DataFrame:
+        """Replace the ``words`` of each ``film_id`` by its ``predicted_genre``; ties go to the smallest name."""
+        if not self.shards:
+            return films.drop("words").withColumn("predicted_genre", F.lit(None).cast("string"))
+        # There are at most WORD_BUCKETS of these.
+        known = self.counts.select(F.explode("tallies.word")).distinct().toArrow()[0].to_numpy()
+        shards = (self.counts.where(F.col("shard") == shard).toArrow() for shard in range(self.shards))
+        best = stack(materialize(_best_of_shard(films, shard, known)) for shard in shards if len(shard))
+        if self.shards > 1:
+            best = first_per_group(best, ["film_id"], [-F.col("score"), F.col("predicted_genre")])
+        return best.drop("score")
+
+
+def _best_of_shard(films: DataFrame, shard: pa.Table, known: np.ndarray) -> DataFrame:
+    """Each film's best genre of one shard with its ``score``. Words that no training film has are ignored."""
+
+    def units(values: np.ndarray) -> np.ndarray:
+        return np.rint(np.log(values) * _UNITS_PER_NAT).astype(np.int32)
+
+    shard = shard.sort_by("genre")
+    names, tallies = shard["genre"].combine_chunks(), shard["tallies"].combine_chunks()
+    owners = tallies.value_parent_indices().to_numpy().astype(np.int32)
+    words, uses = (field.to_numpy() for field in tallies.flatten().flatten())
+    is_word, is_known = words != _EVERY_FILM, np.bincount(known, minlength=WORD_BUCKETS).astype(bool)
+    priors = units(uses[~is_word])
+    costs = units(np.bincount(owners, uses * is_word) + len(known))
+    by_word = np.argsort(words)
+    starts = np.searchsorted(words[by_word], np.arange(WORD_BUCKETS + 1)).astype(np.int32)
+    owners, gains = owners[by_word], units(uses[by_word] + 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, scores = np.zeros(len(batch), int), np.zeros(len(batch))
+            for row, own in enumerate(batch["words"].to_numpy(zero_copy_only=False)):
+                spans = [slice(0, 0), *map(slice, starts[own].tolist(), starts[own + 1].tolist())]
+                found = (np.concatenate([values[span] for span in spans]) for values in (owners, gains))
+                totals = priors + np.bincount(*found, minlength=len(names)) - is_known[own].sum() * costs
+                best[row], scores[row] = totals.argmax(), totals.max()
+            named = batch.drop_columns("words").append_column("predicted_genre", names.take(best))
+            yield named.append_column("score", pa.array(scores))
+
+    return films.mapInArrow(score, films.drop("words").schema.add("predicted_genre", "string").add("score", "double"))
 
 
 def predict_missing_genres(
@@ -99,25 +111,24 @@ def predict_missing_genres(
     The test measure is the share of held-out films that have the suggestion among their ``known_genres``.
     """
     output_dir = output_dir or fresh_folder(spark, "genre-model")
-    synopses = materialize(_synopses_with_genres(load_catalog(spark, data_dir)))
-    train = synopses.where(F.col("genres").isNotNull() & ~held_out("film_id"))
+    films = materialize(_described_films(load_catalog(spark, data_dir)))
+    train = films.where(~held_out("film_id"))
     model = GenreModel.fit(train, output_dir) if retrain else GenreModel.load(spark, output_dir)
-    films = materialize(model.predict(synopses)).select(
-        "film_id", F.col("genres").alias("known_genres"), data_split("genres", held_out("film_id")), "predicted_genre"
-    )
+    films = model.predict(films).withColumn("known_genres", null_if_empty(join_genres(F.col("genres"))))
+    films = films.select("*", data_split("known_genres", held_out("film_id")))
     if retrain:
-        hit = F.array_contains(split_genres(F.col("known_genres")), F.col("predicted_genre")).cast("int")
+        hit = F.array_contains("genres", F.col("predicted_genre")).cast("int")
         test = films.where(in_split("test")).agg(F.count("*").alias("films"), F.avg(hit).alias("hit_rate"))
-        save_model(spark, output_dir, {"genres": model.genres, "priors": model.priors}, test.first().asDict())
-    return films
-
-
-def _synopses_with_genres(catalog: DataFrame) -> DataFrame:
-    """Each film's distinct synopses, with the ``genres`` of all its rows, or null if it has none."""
-    known = (
-        catalog.select("film_id", F.explode(split_genres(F.col("genres"))).alias("genre"))
-        .groupBy("film_id")
-        .agg(join_genres(F.collect_set("genre")).alias("genres"))
-    )
-    described = catalog.where(F.col("overview").rlike("[A-Za-z]")).select("film_id", "overview")
-    return salted_join(described, known, ["film_id"], "left").distinct()
+        save_model(spark, output_dir, {"shards": model.shards}, test.first().asDict())
+    return films.select("film_id", "known_genres", "data_split", "predicted_genre")
+
+
+def _described_films(catalog: DataFrame) -> DataFrame:
+    """Each film that has a synopsis, with the ``genres`` and the word buckets of all its rows."""
+    words = word_set(F.nvl("overview", F.lit("")))
+    buckets = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)))
+    pieces = F.arrays_zip(split_genres(F.col("genres")).alias("genre"), buckets.alias("word"))
+    rows = catalog.select("film_id", F.col("overview").rlike("[A-Za-z]").alias("described"), pieces.alias("pieces"))
+    films = rows.select("film_id", "described", F.inline("pieces")).groupBy("film_id")
+    sets = F.collect_set("genre").alias("genres"), F.collect_set("word").alias("words")
+    return films.agg(*sets, F.bool_or("described").alias("described")).where("described").drop("described")

@@ -8,23 +8,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmweld.learning.evidence import (
-    LEVELS,
-    comparable_entries,
-    comparable_films,
-    entry_profiles,
-    film_profiles,
-    with_evidence,
-)
+from filmweld.learning.evidence import LEVELS, best_evidence, entry_version, film_version
 from filmweld.learning.holdout import data_split, held_out, load_model, save_model
-from filmweld.learning.linear import Linear, feature_array, fit_classifier
-from filmweld.plans.inputs import load_reviewed
+from filmweld.learning.linear import Linear, feature_array
+from filmweld.operators.rows import stack
+from filmweld.operators.salting import hot_keys, salted_join
+from filmweld.plans.inputs import load_reviewed_catalog, load_reviewed_ratings
+from filmweld.session import side_by_side
 from filmweld.sources.tables import MATCH_LABELS
 from filmweld.sources.workspace import fresh_folder, materialize
 
 MATCH_THRESHOLD = 0.5
-# A pair that was sent out more often than this would dominate the test measure, so it is never held out.
-MOST_REVIEWS_OF_A_TEST_PAIR = 10
+# One pair with more than this share of all verdicts would be most of the test measure, so it is never held out.
+DOMINANT_SHARE = 0.1
+PAIR = ["film_id", "entry_id"]
+
+_PENALTY = 0.0005
+_NEWTON_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -35,14 +35,24 @@ class Matcher:
 
     @classmethod
     def fit(cls, pairs: DataFrame) -> Matcher:
-        """Learn from rows of ``reviewed_pairs``, first added up by their few hundred patterns of evidence."""
+        """Learn from rows of ``reviewed_pairs``.
+
+        Spark adds them up by their patterns of evidence, of which there are at most 450, so what is
+        left to do is Newton's method on a small matrix.
+        """
         patterns = pairs.groupBy(*LEVELS).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-        train = patterns.unpivot(list(LEVELS), ["yes", "no"], "label", "weight").where(F.col("weight") > 0)
-        scores = fit_classifier(materialize(train.withColumn("features", _features())))
-        if len(scores) < 2:
-            return cls(Linear.of(("yes" in scores) - ("no" in scores)))
-        yes, no = scores["yes"], scores["no"]
-        return cls(Linear.of(yes.intercept - no.intercept, np.subtract(yes.coefficients, no.coefficients)))
+        tallies = sorted(patterns.select(_features(), "yes", "no").collect())
+        yes, no = (np.array([row[verdict] for row in tallies], float) for verdict in ("yes", "no"))
+        if not (yes.any() and no.any()):
+            return cls(Linear.of(int(yes.any()) - int(no.any())))
+        features = np.array([[1, *row[0]] for row in tallies])
+        weights, penalty = np.zeros(features.shape[1]), _PENALTY * (yes + no).sum() * np.eye(features.shape[1])
+        for _ in range(_NEWTON_STEPS):
+            chances = 1 / (1 + np.exp(-features @ weights))
+            slope = features.T @ (yes - (yes + no) * chances) - penalty @ weights
+            curvature = features.T * ((yes + no) * chances * (1 - chances)) @ features + penalty
+            weights += np.linalg.solve(curvature, slope)
+        return cls(Linear.of(weights[0], weights[1:]))
 
     @classmethod
     def load(cls, spark: SparkSession, output_dir: str) -> Matcher:
@@ -63,17 +73,27 @@ def _features() -> Column:
 
 
 def reviewed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair sent for review, with its evidence, its ``yes`` and ``no`` verdicts and whether it ``is_test``."""
+    """Each pair sent for review, with its best evidence, its ``yes`` and ``no`` verdicts and whether it ``is_test``."""
     labels = MATCH_LABELS.read(spark, data_dir)
-    is_test = held_out("film_id", "entry_id") & (F.count("*") <= MOST_REVIEWS_OF_A_TEST_PAIR)
-    pairs = labels.groupBy("film_id", "entry_id").agg(
-        F.count_if("is_match").alias("yes"), F.count_if(~F.col("is_match")).alias("no"), is_test.alias("is_test")
-    )
-    catalog, ratings = load_reviewed(spark, data_dir, labels)
-    # The profiles are written tables, so adaptive execution can split a film or entry with many pairs.
-    films = materialize(film_profiles(comparable_films(catalog), ["film_id"]))
-    entries = materialize(entry_profiles(comparable_entries(ratings), ["entry_id"]))
-    return materialize(with_evidence(pairs.join(films, "film_id", "left").join(entries, "entry_id", "left")))
+    verdicts = labels.agg(F.count("is_match")).first()[0]
+    pairs = labels.groupBy(*PAIR).agg(F.count_if("is_match").alias("yes"), F.count_if(~F.col("is_match")).alias("no"))
+    pairs = pairs.withColumn("is_test", held_out(*PAIR) & (F.col("yes") + F.col("no") <= DOMINANT_SHARE * verdicts))
+
+    def film_versions() -> DataFrame:
+        return materialize(load_reviewed_catalog(spark, data_dir, labels).select("film_id", film_version()).distinct())
+
+    def pairs_with_entries() -> DataFrame:
+        entries = load_reviewed_ratings(spark, data_dir, labels).select("entry_id", entry_version()).distinct()
+        return materialize(salted_join(pairs, entries, ["entry_id"], "left", sample_from=labels))
+
+    return materialize(best_evidence(compared_versions(*side_by_side(film_versions, pairs_with_entries)), PAIR))
+
+
+def compared_versions(films: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair beside each version of its film, or once if there is none. A film may have very many of either."""
+    popular = hot_keys(pairs, ["film_id"])
+    unknown = salted_join(pairs, films.select("film_id").distinct(), ["film_id"], "left_anti", hot=popular)
+    return stack([salted_join(films, pairs, ["film_id"], hot_partners=popular), unknown])
 
 
 def train_matcher(pairs: DataFrame, output_dir: str) -> Matcher:
@@ -101,11 +121,12 @@ def learned_match_scores(
     """Score every pair that was sent for review, including those that still await their verdict.
 
     ``score`` is the learned chance that the two are one film, from how well their titles, years,
-    runtimes and synopses agree. All verdicts on one pair fall on the same side of the split.
+    runtimes and synopses agree in the film's best-fitting row. All verdicts on one pair fall on the
+    same side of the split.
     """
     output_dir = output_dir or fresh_folder(spark, "matcher")
     labels, pairs = MATCH_LABELS.read(spark, data_dir), reviewed_pairs(spark, data_dir)
     matcher = train_matcher(pairs, output_dir) if retrain else Matcher.load(spark, output_dir)
-    scored = labels.join(pairs.select("film_id", "entry_id", "is_test", matcher.score()), ["film_id", "entry_id"])
+    scored = salted_join(labels, pairs.select(*PAIR, "is_test", matcher.score()), PAIR)
     predicted = (F.col("score") >= MATCH_THRESHOLD).alias("predicted_match")
     return scored.select("label_id", "is_match", data_split("is_match", F.col("is_test")), "score", predicted)

@@ -2,112 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmweld.functions.text import trigram_set
-from filmweld.learning.evidence import (
-    LEVELS,
-    TYPING_ERRORS,
-    comparable_entries,
-    comparable_films,
-    entry_profiles,
-    film_profiles,
-    with_evidence,
-)
+from filmweld.learning.candidates import WORK, CleanSources, candidate_pairs
+from filmweld.learning.evidence import LEVELS
 from filmweld.learning.holdout import held_out
-from filmweld.learning.matcher import MATCH_THRESHOLD, Matcher, reviewed_pairs, train_matcher
-from filmweld.operators.cleaning import DEFAULT_FLOORS, MATCH_KEY, keyed
-from filmweld.operators.edit_distance import keys_within_distance
+from filmweld.learning.matcher import MATCH_THRESHOLD, PAIR, Matcher, reviewed_pairs, train_matcher
+from filmweld.operators.cleaning import DEFAULT_FLOORS
 from filmweld.operators.matching import as_exported, best_matches, one_per_title
 from filmweld.operators.ranking import first_rows
 from filmweld.operators.rows import first_per_group, stack
 from filmweld.operators.salting import salted_join
-from filmweld.operators.set_similarity import similar_sets
 from filmweld.plans.build import DATASET_FOLDER, EXPORT_FOLDER
-from filmweld.plans.fuzzy_matches import SHORTEST_RESPELLED_KEY
-from filmweld.plans.inputs import load_catalog, load_ratings
-from filmweld.plans.key_matches import YEAR_TOLERANCE
+from filmweld.session import parallel_tasks, side_by_side
 from filmweld.sources.csv_files import write_csv
-from filmweld.sources.tables import write_table
-from filmweld.sources.workspace import fresh_folder, materialize, temporary_steps
+from filmweld.sources.seen_files import SeenFiles
+from filmweld.sources.tables import FILM_CATALOG, FILM_RATINGS, write_table
+from filmweld.sources.workspace import fresh_folder, temporary_steps
 
 REVIEW_BATCH = 200
-CANDIDATE_SIMILARITY = 2 / 3
 
-_UNDATED, _EVERY_YEAR = -1, -2
-_WORK = ["spelling", "work_year"]
 
-
-def _work() -> list[Column]:
-    """Comparable rows with the same spelling and year are searched as one work."""
-    return [F.col("spelling"), F.nvl("likely_year", F.lit(_UNDATED)).alias("work_year")]
-
-
-def candidate_pairs(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Pair each rated work that equal keys miss with the catalogue works it might be, and weigh the evidence.
-
-    A row has the catalogue work's ``spelling`` and ``work_year``, the ``rated_work`` with its top
-    ``letterboxd_rating``, one ``film_id`` and ``entry_id`` that stand for the two, and the evidence.
-    """
-    number = F.monotonically_increasing_id()
-    films = film_profiles(comparable_films(catalog), _work(), F.min("film_id").alias("film_id"))
-    films = materialize(films.withColumn("work", number)).dropna(subset="spelling")
-
-    ratings = ratings.select("entry_id", "name", "date", "runtime", "description", "rating", *MATCH_KEY)
-    missed = salted_join(ratings, keyed(catalog).distinct(), MATCH_KEY, "left_anti").dropna(subset="rating")
-    totals = [F.min("entry_id").alias("entry_id"), F.max("rating").alias("letterboxd_rating")]
-    entries = entry_profiles(comparable_entries(missed), _work(), *totals)
-    entries = materialize(entries.withColumn("rated_work", number)).dropna(subset="spelling")
-
-    found = stack(search(films, entries) for search in (_same_spelling, _mistyped, _reworded)).distinct()
-    return with_evidence(found.join(entries.drop(*_WORK), "rated_work").join(films, "work"))
-
-
-def _same_spelling(films: DataFrame, entries: DataFrame) -> DataFrame:
-    """The title or the original title agrees, and the years are close or one is unknown."""
-    year = F.col("work_year")
-    titles = F.array_distinct(F.array("spelling", "film.original_spelling"))
-    offered = films.withColumn("spelling", F.explode(titles))
-    offered = offered.withColumn("work_year", F.explode(F.array(year, F.lit(_EVERY_YEAR))))
-    close_years = F.array_union(F.sequence(year - YEAR_TOLERANCE, year + YEAR_TOLERANCE), F.lit([_UNDATED]))
-    sought_years = F.when(year == _UNDATED, F.lit([_EVERY_YEAR])).otherwise(close_years)
-    return offered.join(entries.withColumn("work_year", F.explode(sought_years)), _WORK).select("work", "rated_work")
-
-
-def _mistyped(films: DataFrame, entries: DataFrame) -> DataFrame:
-    """The years agree and the titles differ in a few characters."""
-    known, sought = (
-        works.select(F.col("spelling").alias("title_clean"), F.col("work_year").alias("year"), number)
-        for works, number in ((films, "work"), (entries, "rated_work"))
-    )
-    near = keys_within_distance(known, sought.where(F.length("title_clean") >= SHORTEST_RESPELLED_KEY), TYPING_ERRORS)
-    for key, works in (("known_key", known), ("sought_key", sought)):
-        near = near.join(works.withColumnRenamed("title_clean", key), [key, "year"])
-    return near.select("work", "rated_work")
-
-
-def _reworded(films: DataFrame, entries: DataFrame) -> DataFrame:
-    """The years agree and the titles share most trigrams, as when a word has moved or is missing."""
-    known, sought = (
-        works.where(F.length("spelling") >= 3).select(number, *_WORK).toDF("item", "text", "year")
-        for works, number in ((films, "work"), (entries, "rated_work"))
-    )
-    pairs = similar_sets(known, sought, trigram_set, CANDIDATE_SIMILARITY)
-    return pairs.select(F.col("left_item").alias("work"), F.col("right_item").alias("rated_work"))
-
-
-def learned_matches(catalog: DataFrame, ratings: DataFrame, matcher: Matcher, threshold: float) -> DataFrame:
+def stored_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str, sources: CleanSources | None = None
+) -> DataFrame:
+    """``candidate_pairs``, which do not depend on verdicts and are searched again only when a source has changed."""
+    folder, tables = f"{output_dir}/candidates", [FILM_CATALOG, FILM_RATINGS]
+    # The record lies inside the table, so a rewrite that is stopped halfway takes it along.
+    inputs = SeenFiles(spark, f"{folder}/_searched_files.json", data_dir, tables)
+    if inputs.are_unchanged():
+        return spark.read.parquet(folder)
+    candidates = write_table(candidate_pairs(sources or CleanSources.read(spark, data_dir)), folder)
+    inputs.commit(*tables)
+    return candidates
+
+
+def learned_matches(films: DataFrame, candidates: DataFrame, matcher: Matcher, threshold: float) -> DataFrame:
     """Funded catalogue rows with the top rating of the missed works for which they are the best candidate.
 
     Unfunded films compete too, so that their ratings do not go to a funded namesake.
     """
-    scored = candidate_pairs(catalog, ratings).select("rated_work", *_WORK, "letterboxd_rating", matcher.score())
-    best = first_per_group(scored, ["rated_work"], [-F.col("score"), *map(F.col, _WORK)])
+    scored = candidates.select("rated_work", *WORK, "letterboxd_rating", matcher.score())
+    best = first_per_group(scored, ["rated_work"], [-F.col("score"), *map(F.col, WORK)])
     accepted = best.where((F.col("score") >= threshold) & F.lit(matcher.is_trained)).drop("rated_work")
-    top = first_per_group(accepted, _WORK, [-F.col("letterboxd_rating"), -F.col("score")])
-    rows = comparable_films(catalog).select("title", "genres", "budget", "revenue", "year", *_work())
-    return salted_join(rows, top, _WORK).where(DEFAULT_FLOORS.passed())
+    top = first_per_group(accepted, WORK, [-F.col("letterboxd_rating"), -F.col("score")])
+    rows = films.where(DEFAULT_FLOORS.passed()).select("title", "genres", "budget", "revenue", "year", *WORK)
+    return salted_join(rows, top, WORK)
 
 
 @temporary_steps()
@@ -122,18 +63,17 @@ def build_with_learned_matches(
 
     Both kinds compete for a title under the usual order. The export has the usual columns; the
     returned table also says how each row was ``matched_by``, and the ``score`` of a learned match.
+    A film with a blank title is exported under its original title.
     """
     output_dir = output_dir or fresh_folder(spark, "learned")
-    catalog, ratings = load_catalog(spark, data_dir), load_ratings(spark, data_dir)
-    if retrain:
-        train_matcher(reviewed_pairs(spark, data_dir), output_dir)
-    matcher = Matcher.load(spark, output_dir)
-    matches = stack(
-        [
-            best_matches(catalog, ratings).withColumn("matched_by", F.lit("equal_key")),
-            learned_matches(catalog, ratings, matcher, threshold).withColumn("matched_by", F.lit("matcher")),
-        ]
+    sources = CleanSources.read(spark, data_dir)
+    equal, candidates, matcher = side_by_side(
+        lambda: best_matches(sources.films, sources.entries),
+        lambda: stored_candidates(spark, data_dir, output_dir, sources),
+        lambda: _trained(spark, data_dir, output_dir)[1] if retrain else Matcher.load(spark, output_dir),
     )
+    kinds = {"equal_key": equal, "matcher": learned_matches(sources.films, candidates, matcher, threshold)}
+    matches = stack(rows.withColumn("matched_by", F.lit(kind)) for kind, rows in kinds.items())
     dataset = as_exported(one_per_title(matches, carry=["matched_by", "score"]))
     dataset = write_table(dataset, f"{output_dir}/{DATASET_FOLDER}")
     write_csv(dataset.drop("matched_by", "score"), f"{output_dir}/{EXPORT_FOLDER}")
@@ -147,34 +87,39 @@ def match_review_queue(
     """Retrain the matcher on the verdicts so far, then choose and store the ``batch`` pairs to review next.
 
     The choice is among the open reviews and the search's candidates that were never sent out. Run
-    it again as verdicts come in: decided pairs leave the queue and shape the new model.
+    it again as verdicts come in: decided pairs leave the queue and shape the new model, and the stored
+    candidates are used again as long as both sources are unchanged.
     """
     output_dir = output_dir or fresh_folder(spark, "review")
-    catalog, ratings = load_catalog(spark, data_dir), load_ratings(spark, data_dir)
-    sent = reviewed_pairs(spark, data_dir)
-    matcher = train_matcher(sent, output_dir)
-
-    pair, verdicts = ["film_id", "entry_id"], F.col("yes") + F.col("no")
-    pools = {
-        "open_review": sent.where(verdicts == 0),
-        "search": candidate_pairs(catalog, ratings).join(sent, pair, "left_anti"),
-    }
-    undecided = stack(rows.select(*pair, F.lit(origin).alias("origin"), *LEVELS) for origin, rows in pools.items())
+    candidates, (sent, matcher) = side_by_side(
+        lambda: stored_candidates(spark, data_dir, output_dir), lambda: _trained(spark, data_dir, output_dir)
+    )
+    verdicts = F.col("yes") + F.col("no")
+    pools = {"open_review": sent.where(verdicts == 0), "search": candidates.join(sent, PAIR, "left_anti")}
+    undecided = stack(rows.select(*PAIR, F.lit(origin).alias("origin"), *LEVELS) for origin, rows in pools.items())
     # The verdict on a held-out pair would measure the matcher but never teach it.
-    undecided = first_per_group(undecided.where(~held_out(*pair)), pair, list(map(F.col, LEVELS)))
+    undecided = first_per_group(undecided.where(~held_out(*PAIR)), PAIR, list(map(F.col, LEVELS)))
     seen = sent.where(~F.col("is_test")).groupBy(*LEVELS).agg(F.sum(verdicts).alias("verdicts"))
     queue = most_instructive(undecided.select("*", matcher.score()), seen, batch)
     return write_table(queue, f"{output_dir}/review_queue")
 
 
+def _trained(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[DataFrame, Matcher]:
+    sent = reviewed_pairs(spark, data_dir)
+    return sent, train_matcher(sent, output_dir)
+
+
 def most_instructive(scored: DataFrame, seen: DataFrame, batch: int) -> DataFrame:
     """The ``batch`` pairs with the highest ``gain``, numbered.
 
     A verdict teaches most where the score is uncertain and few pairs with the same evidence have
     one. Pairs ahead in the queue count as decided, which keeps the batch varied.
     """
-    alike = Window.partitionBy(*LEVELS).orderBy(F.xxhash64("film_id", "entry_id"), "film_id", "entry_id")
-    leading = scored.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= batch)
+    leading, draw = scored, F.xxhash64(*PAIR)
+    # A pattern may hold most pairs, so each share of it is cut to the batch before the shares meet.
+    for share in ([F.pmod(draw, F.lit(parallel_tasks(scored.sparkSession)))], []):
+        alike = Window.partitionBy(*LEVELS, *share).orderBy(draw, *PAIR)
+        leading = leading.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= batch)
     gain = F.col("score") * (1 - F.col("score")) / (F.nvl("verdicts", F.lit(0)) + F.col("place"))
     # There are only a few hundred patterns of evidence.
     rated = leading.join(F.broadcast(seen), list(LEVELS), "left").select(*scored.columns, gain.alias("gain"))

@@ -33,13 +33,16 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_ratings(FILM_RATINGS.read(spark, data_dir))
 
 
-def load_reviewed(spark: SparkSession, data_dir: str, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The catalogue rows and the ratings rows that ``labels`` name. Only those are cleaned."""
-    catalog, ratings = (
-        salted_join(table.read(spark, data_dir), labels.select(identity).distinct(), [identity], "left_semi")
-        for table, identity in ((FILM_CATALOG, "film_id"), (FILM_RATINGS, "entry_id"))
-    )
-    return type_catalog(catalog), type_ratings(ratings)
+def load_reviewed_catalog(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
+    """The catalogue rows that ``labels`` name. Only those are cleaned."""
+    films = labels.select("film_id").distinct()
+    return type_catalog(salted_join(FILM_CATALOG.read(spark, data_dir), films, ["film_id"], "left_semi"))
+
+
+def load_reviewed_ratings(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
+    """The ratings rows that ``labels`` name. Only those are cleaned."""
+    entries = labels.select("entry_id").distinct()
+    return type_ratings(salted_join(FILM_RATINGS.read(spark, data_dir), entries, ["entry_id"], "left_semi"))
 
 
 def load_published(spark: SparkSession, data_dir: str) -> DataFrame:

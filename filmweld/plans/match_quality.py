@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmweld.operators.cleaning import MATCH_KEY, funded, rated
+from filmweld.operators.matching import join_on_key
 from filmweld.operators.rows import record, total
-from filmweld.plans.inputs import load_catalog, load_ratings, load_reviewed
+from filmweld.operators.salting import salted_join
+from filmweld.plans.inputs import load_catalog, load_ratings, load_reviewed_catalog, load_reviewed_ratings
 from filmweld.plans.key_matches import YEAR_TOLERANCE
 from filmweld.sources.tables import MATCH_LABELS
 from filmweld.sources.workspace import materialize
@@ -24,14 +26,13 @@ def key_rule_accuracy(spark: SparkSession, data_dir: str, tolerance: int = YEAR_
     pairs = labels.groupBy("film_id", "entry_id").agg(
         F.count_if("is_match").alias("yes"), F.count_if(~F.col("is_match")).alias("no")
     )
-    catalog, ratings = load_reviewed(spark, data_dir, labels)
-    # Both are written tables, so adaptive execution can split a film or entry with many pairs.
-    entries = materialize(ratings.select("entry_id", *MATCH_KEY).distinct())
-    films = materialize(catalog.select("film_id", *MATCH_KEY).distinct())
+    catalog, ratings = load_reviewed_catalog(spark, data_dir, labels), load_reviewed_ratings(spark, data_dir, labels)
+    entries = ratings.select("entry_id", *MATCH_KEY).distinct()
+    with_entries = materialize(salted_join(pairs, entries, ["entry_id"], "left", sample_from=labels))
+    films = catalog.select("film_id", *MATCH_KEY).distinct()
     films = films.select("film_id", "title_clean", F.col("year").alias("film_year"), F.lit(True).alias("same_key"))
     compared = (
-        pairs.join(entries, "entry_id", "left")
-        .join(films, ["film_id", "title_clean"], "left")
+        salted_join(with_entries, films, ["film_id", "title_clean"], "left")
         .groupBy(*pairs.columns)
         .agg(F.bool_or("same_key").alias("same_key"), F.min(F.abs(F.col("year") - F.col("film_year"))).alias("apart"))
     )
@@ -73,7 +74,7 @@ def survivor_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         ranges += [F.min(lowest).alias(lowest), F.max(highest).alias(highest)]
         varies |= F.col(lowest) < F.col(highest)
     matches = F.sum(F.col("films") * F.col("entries")).alias("matches")
-    return films.join(entries, list(MATCH_KEY)).groupBy("title").agg(matches, *ranges).where(varies)
+    return join_on_key(films, entries).groupBy("title").agg(matches, *ranges).where(varies)
 
 
 def _ends(figure: str) -> list[Column]:

@@ -3,7 +3,9 @@
 import math
 from collections import Counter
 from statistics import fmean
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from filmweld.jobs import JOBS
@@ -11,7 +13,9 @@ from filmweld.learning import column_roles, film_figures, genres, matcher, searc
 from filmweld.learning.holdout import load_model
 from filmweld.sources.csv_files import read_export
 from tests.awkward_tables import awkward_tables
-from tests.support import add_file, assert_same_rows, sql_rows, write_tables
+from tests.support import add_file, assert_same_rows, largest_share, sql_rows, write_tables
+
+REVIEWED_TABLES = ("match_labels", "film_catalog", "film_ratings")
 
 # Each predicting job with a statement of its leading columns, which do not depend on the model.
 KNOWN_COLUMNS = {
@@ -83,16 +87,56 @@ def test_imputed_revenues_beat_the_mean(spark, sample_dir):
     assert error <= 0.88 * rmse((math.log(row.known_revenue), mean) for row in test)
 
 
-@pytest.mark.parametrize("vocabulary", [genres.VOCABULARY_WORDS, 3000])
-def test_suggested_genres_beat_the_commonest_genre(spark, sample_dir, output_dir, monkeypatch, vocabulary):
-    monkeypatch.setattr(genres, "VOCABULARY_WORDS", vocabulary)
-    train, test = train_and_test(genres.predict_missing_genres(spark, sample_dir, output_dir))
-    assert genres.GenreModel.load(spark, output_dir).weights.count() <= vocabulary
+def test_suggested_genres_beat_the_commonest_genre_in_any_number_of_shards(spark, sample_dir, output_dir, monkeypatch):
+    suggestions = genres.predict_missing_genres(spark, sample_dir)
+    monkeypatch.setattr(genres, "SHARD_COUNTS", 15_000)
+    assert_same_rows(genres.predict_missing_genres(spark, sample_dir, output_dir), suggestions)
+    assert genres.GenreModel.load(spark, output_dir).shards > 1
+    train, test = train_and_test(suggestions)
     [(commonest, _)] = Counter(genre for row in train for genre in row.known_genres.split(", ")).most_common(1)
     hit_rate = fmean(row.predicted_genre in row.known_genres.split(", ") for row in test)
     assert hit_rate >= fmean(commonest in row.known_genres.split(", ") for row in test) + 0.15
 
 
+def test_every_word_and_every_genre_is_learned(spark, tmp_path):
+    # 210,000 made-up words, all equally frequent, in thirty genres.
+    catalog = [
+        {"film_id": n, "genres": f"Genre {n % 30}", "overview": " ".join(f"w{n % 2_100}x{k}" for k in range(100))}
+        for n in range(3 * 2_100)
+    ]
+    _, test = train_and_test(genres.predict_missing_genres(spark, write_tables(tmp_path, film_catalog=catalog)))
+    hits = [row.predicted_genre for row in test if row.predicted_genre == row.known_genres]
+    assert len(hits) >= 0.9 * len(test) and len(set(hits)) == 30
+
+
+def test_a_rare_genre_in_any_row_of_a_film_shapes_its_revenue(spark, tmp_path):
+    catalog = []
+    for n in range(1_500):
+        revenue = "1000000" if n % 40 == 0 else "10000"
+        catalog.append({"film_id": n, "genres": f"Usual {n % 31}", "budget": "5000", "revenue": revenue})
+        catalog += [{"film_id": n, "genres": "Rare"}] * (n % 40 == 0)
+    _, test = train_and_test(film_figures.impute_missing_revenue(spark, write_tables(tmp_path, film_catalog=catalog)))
+    assert all((row.predicted_revenue > 100_000) == (row.film_id % 40 == 0) for row in test)
+
+
+def test_repeated_reviews_are_still_held_out_and_a_conflicting_row_spoils_no_match(spark, sample_dir, tmp_path):
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in REVIEWED_TABLES}
+    labels = [{**label, "label_id": number} for number, label in enumerate(tables["match_labels"] * 11)]
+    tables["match_labels"] = [*labels, (-1, -1, -1, None)]
+    tables["film_ratings"].append((-1, "Winter Harbor", "2001", "4", "100"))
+    for title, year, runtime in (("Winter Harbor", "2001", "100"), ("Another Name", "1950", "20")):
+        tables["film_catalog"].append({"film_id": -1, "title": title, "release_date": year, "runtime": runtime})
+    scores = matcher.learned_match_scores(spark, write_tables(tmp_path, **tables))
+    train_and_test(scores)
+    assert scores.where("label_id = -1").first().score > 0.9
+
+
+def test_the_versions_of_one_film_are_compared_by_many_tasks(spark, like_a_cluster):
+    films = spark.range(3_000).selectExpr("if(id % 2 > 0, 0, id) AS film_id", "id AS film")
+    compared = matcher.compared_versions(films, spark.range(-1, 3_000).toDF("film_id").where("film_id % 2 <= 0"))
+    assert compared.count() == 3_001 and largest_share(compared) < 0.3
+
+
 def test_a_film_teaches_genres_that_it_has_in_another_row_than_its_synopsis(spark, tmp_path):
     catalog = [{"film_id": 99, "overview": "A lasso!"}]
     for film_id, (genre, overview) in enumerate([("Western", "lasso saddle"), ("Drama", "tears")] * 10):
@@ -113,6 +157,9 @@ NEAR_MISSES = [
     ("The Long Winter Voyage", "1991", "Long Winter Voyage, The", "1991", True),
     ("Salt Market", "1992", "Salt Market", "1993", True),
     ("Ночной паром", "1994", "ночной паром!", "1994", True),
+    ("Evening at the Observatory", "1996", "Evening at the Obsevratory", "1997", True),
+    ("Told Twice", "1998", "Zweimal erzählt", "1998", True),
+    ("", "1999", "Original Only", "1999", True),
     ("Paper Tower", "1995", "Paper Tiger", "1995", False),
 ]
 
@@ -124,8 +171,10 @@ def reviewed_dir(tmp_path):
     for number in range(205):
         title, year, name, date, same = NEAR_MISSES[number % len(NEAR_MISSES)]
         edition, budget = ("", "5000") if number < len(NEAR_MISSES) else (f"{number**5} ", "0")
-        catalog.append((number, edition + title, None, "Drama", budget, "6000", year, "en", "90", None))
-        ratings.append((number, edition + name, date, "4", "90" if same else "150"))
+        synopsis = " ".join(f"word{number}x{n}" for n in range(9)) if title == "Told Twice" else None
+        titles = (edition + title, None) if title else (" ", edition + name)
+        catalog.append((number, *titles, "Drama", budget, "6000", year, "en", "90", synopsis))
+        ratings.append((number, edition + name, date, "4", "90" if same else "150", synopsis))
         if edition:
             labels.append((number, number, number, same))
     catalog.append((999, "Exact", None, None, "5000", "6000", "2000", None, None, None))
@@ -135,7 +184,7 @@ def reviewed_dir(tmp_path):
 
 def test_the_learned_build_adds_the_near_misses_that_match(spark, reviewed_dir, output_dir):
     dataset = search.build_with_learned_matches(spark, reviewed_dir, output_dir)
-    learned = [(title, 4.0, "matcher") for title, *_, same in NEAR_MISSES if same]
+    learned = [(title or name, 4.0, "matcher") for title, _, name, _, same in NEAR_MISSES if same]
     expected = [("Exact", 3.0, "equal_key"), *learned]
     assert_same_rows(dataset.select("title", "letterboxd_rating", "matched_by"), expected)
     exported = dataset.drop("matched_by", "score")
@@ -144,10 +193,11 @@ def test_the_learned_build_adds_the_near_misses_that_match(spark, reviewed_dir,
 
 def test_the_learned_build_keeps_every_title_of_the_plain_build(spark, awkward_dir):
     titles = Counter(row.title for row in search.build_with_learned_matches(spark, awkward_dir).collect())
+    assert all(title and title.strip(" ") for title in titles)
     assert titles >= Counter(title for (title,) in sql_rows(awkward_dir, "SELECT title FROM exported"))
 
 
-def test_decided_pairs_leave_the_review_queue_and_change_the_matcher(spark, tmp_path, output_dir):
+def test_decided_pairs_leave_the_review_queue_and_change_the_matcher(spark, tmp_path, output_dir, monkeypatch):
     tables = awkward_tables()
     data_dir = write_tables(tmp_path, **tables)
     queue = sorted(search.match_review_queue(spark, data_dir, output_dir, batch=20).collect())
@@ -158,6 +208,11 @@ def test_decided_pairs_leave_the_review_queue_and_change_the_matcher(spark, tmp_
     assert not pairs & {label[1:3] for label in tables["match_labels"] if label[3] is not None}
 
     add_file(data_dir, "match_labels", [(1000 + number, *pair, True) for number, pair in enumerate(pairs)])
+    monkeypatch.setattr(search, "candidate_pairs", mock.Mock(side_effect=RuntimeError("searched again")))
     later = search.match_review_queue(spark, data_dir, output_dir, batch=20).collect()
     assert later and not pairs & {(row.film_id, row.entry_id) for row in later}
     assert load_model(spark, output_dir)["parameters"] != first_model
+
+    add_file(data_dir, "film_ratings", tables["film_ratings"][:1])
+    with pytest.raises(RuntimeError, match="searched again"):
+        search.match_review_queue(spark, data_dir, output_dir)
