@@ -26,7 +26,8 @@ class BatchLog:
         self.spark = spark
         self.folder = folder
         self.schemas = {table: StructType.fromDDL(schema) for table, schema in schemas.items()}
-        markers = (map(int, name.split("_")) for name in filesystem.list_names(spark, f"{folder}/_commits"))
+        names = filesystem.list_names(spark, f"{folder}/_commits")
+        markers = (map(int, name.split("_")) for name in names if not name.startswith("."))
         self._spans = {batch: span for batch, *span in markers}
 
     def next_batch(self) -> int:

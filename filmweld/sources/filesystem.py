@@ -70,13 +70,16 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Replace a small file. A stop leaves its old content or its new one."""
     data = json.dumps(content, indent=2, ensure_ascii=False).encode()
-    system, location = _locate(spark, path)
+    folder, _, name = path.rpartition("/")
+    system, location = _locate(spark, f"{folder}/.{name}.next")
     stream = system.create(location, True)
     try:
         stream.write(data)
     finally:
         stream.close()
+    rename(spark, location.toString(), path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -27,6 +27,8 @@ def spark(shared_dir):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
