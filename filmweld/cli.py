@@ -8,6 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from filmweld.operators.cleaning import FIGURES, MONEY_FLOOR
 from filmweld.plans.build import BuildOptions, publish_folder
 from filmweld.plans.dashboard import PREVIEW_FILMS, Dashboard, ViewSettings
 from filmweld.session import create_session
+from filmweld.sources.csv_files import read_csv, read_well_quoted_csv
 from filmweld.sources.workspace import temporary_steps
 from filmweld.streaming.feed import Pace
 
@@ -46,7 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--budget-floor", type=int, default=MONEY_FLOOR)
     build.add_argument("--revenue-floor", type=int, default=MONEY_FLOOR)
     build.add_argument("--parts", action="store_true", help="let all tasks write part files instead of one file")
-    build.add_argument("--single-line", action="store_true", help="split large files; no field may hold a line break")
+    split = build.add_mutually_exclusive_group()
+    split.add_argument("--single-line", action="store_true", help="split large files; no field may hold a line break")
+    split.add_argument("--well-quoted", action="store_true", help="split large files; no quote may stand unquoted")
     build.add_argument("--match-empty-keys", action="store_true", help="let all-non-ASCII titles match each other")
     build.add_argument("--allow-self-match", action="store_true", help="let one file serve as both sources")
     build.set_defaults(command=_build)
@@ -91,12 +95,13 @@ def _build(options: argparse.Namespace) -> None:
         single_file=not options.parts,
         match_empty_keys=options.match_empty_keys,
     )
+    read = read_well_quoted_csv if options.well_quoted else partial(read_csv, multi_line=not options.single_line)
     publish_folder(
         create_session(),
         options.input_dir,
         options.output_dir,
         build_options,
-        multi_line=not options.single_line,
+        read=read,
         allow_self_match=options.allow_self_match,
     )
 
