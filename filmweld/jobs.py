@@ -18,14 +18,18 @@ from filmweld.plans import (
     estimates,
     export_audit,
     export_repair,
+    film_master,
     fuzzy_matches,
+    genre_names,
     genre_statistics,
+    history,
     key_matches,
     maintenance,
     match_audit,
     match_quality,
     profiling,
     report_tables,
+    returns,
     saved_views,
 )
 from filmweld.streaming import deliveries as file_feed
@@ -44,6 +48,9 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         cleaned_tables.export_csv_roundtrip,
         maintenance.upsert_catalog,
         maintenance.refresh_final_dataset,
+        history.backfill_dataset_history,
+        film_master.build_film_master,
+        genre_names.normalize_genres,
     ),
     "Delivered folders": (
         deliveries.discover_sources,
@@ -69,6 +76,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         report_tables.report_summary_table,
         genre_statistics.genre_decade_rollup,
         genre_statistics.rating_revenue_correlation,
+        returns.return_on_budget,
     ),
     "Matching": (
         key_matches.match_title_year,

@@ -20,12 +20,16 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue without its synopses, each row once however often its raw text is repeated.
+    return catalog_versions(FILM_CATALOG.read(spark, data_dir))
+
+
+def catalog_versions(catalog: DataFrame) -> DataFrame:
+    """A raw catalogue, typed and without its synopses, each row once however often its raw text is repeated.
 
     Synopses are most of the table, so only their 64-bit hashes are shuffled. A hash has to tell
     apart no more than the rows of one film that agree in everything else.
     """
-    rows = FILM_CATALOG.read(spark, data_dir).withColumn("overview", F.xxhash64("overview"))
+    rows = catalog.withColumn("overview", F.xxhash64("overview"))
     return type_catalog(rows.distinct().drop("overview"))
 
 

@@ -1,13 +1,15 @@
 """What the batch jobs leave in their output folders, and what running them again does."""
 
-from datetime import datetime
+from datetime import date, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from filmweld.errors import OutdatedOutputError
-from filmweld.plans import cleaned_tables, deliveries, export_audit, export_repair, maintenance
+from filmweld.plans import cleaned_tables, deliveries, export_audit, export_repair, history, maintenance
+from filmweld.sources import filesystem
 from filmweld.sources.batch_log import BatchLog
 from filmweld.sources.csv_files import read_export
 from filmweld.sources.tables import CATALOG_CHANGES, PUBLISHED_FILMS
@@ -16,6 +18,8 @@ from filmweld.streaming.edits import stream_genre_totals
 from tests.awkward_tables import awkward_tables
 from tests.support import STATEMENTS, add_file, assert_matches_sql, assert_same_rows, sql_rows, stopped_at, write_tables
 
+REBUILT = "SELECT * EXCLUDE (taken_from) FROM survivors WHERE taken_from = 'edited_catalog'"
+
 # Made-up deliveries. The catalogue of folder 3 is deliberately cut off inside a quoted field.
 CATALOG, RATINGS = "title,budget,revenue\nUp,5000,6000\n", "name,rating\nup,4\n"
 DELIVERIES = [
@@ -93,8 +97,7 @@ def test_refreshing_with_instalments_of_edits_and_ratings_equals_a_full_rebuild(
     with stopped_at(VersionedTable, "upsert", call=4):
         maintenance.refresh_final_dataset(spark, data_dir, output_dir)
     maintenance.refresh_final_dataset(spark, data_dir, output_dir)
-    rebuilt = sql_rows(data_dir, "SELECT * EXCLUDE (taken_from) FROM survivors WHERE taken_from = 'edited_catalog'")
-    assert_same_rows(maintenance.MaintainedDataset(spark, output_dir).read(), rebuilt)
+    assert_same_rows(maintenance.MaintainedDataset(spark, output_dir).read(), sql_rows(data_dir, REBUILT))
 
     add_file(data_dir, "film_catalog", tables["film_catalog"][:1])
     with pytest.raises(OutdatedOutputError):
@@ -128,6 +131,26 @@ def test_one_edit_reads_and_writes_a_small_part_of_what_is_stored(spark, tmp_pat
     assert 0 < sum(pq.read_metadata(path).num_rows for path in set(Path(output_dir).rglob("*.parquet")) - stored) <= 3
 
 
+def test_a_history_is_extended_month_by_month_and_gives_any_months_dataset(spark, sample_dir, tmp_path, output_dir):
+    def delivered(name, start, end):
+        rows = pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
+        return [row for row in rows if start <= row["received_at"].date() < end]
+
+    data_dir = write_tables(tmp_path, film_catalog=pq.read_table(f"{sample_dir}/film_catalog.parquet").to_pylist())
+    datasets = []
+    for period in pairwise([date.min, date(2024, 4, 1), date(2024, 8, 15), date.max]):
+        for name in ("film_ratings", "catalog_changes"):
+            add_file(data_dir, name, delivered(name, *period))
+        if len(datasets) == 1:
+            with stopped_at(filesystem, "write_json"):
+                history.backfill_dataset_history(spark, data_dir, output_dir)
+        stored = history.backfill_dataset_history(spark, data_dir, output_dir)
+        datasets.append(sql_rows(data_dir, REBUILT))
+    assert_matches_sql(stored, data_dir, STATEMENTS["backfill_dataset_history"])
+    assert_same_rows(history.dataset_of_month(spark, output_dir, date(2024, 3, 9)), datasets[0])
+    assert_same_rows(history.dataset_of_month(spark, output_dir, date(2030, 1, 1)), datasets[-1])
+
+
 def test_rows_with_errors_are_set_aside_but_rows_with_warnings_are_not(spark, tmp_path, output_dir):
     warned, broken = ("Up", None, "4", "5000", "5000"), ('"Down"', "Drama", "7", "5000", "$9")
     export_audit.validate_published(spark, write_tables(tmp_path, published_films=[warned, warned, broken]), output_dir)
