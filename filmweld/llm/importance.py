@@ -5,8 +5,8 @@ one of the raw corpus. A document's importance weight is the ratio of its likeli
 Adding Gumbel noise to the log weights and taking the top k samples k documents without replacement,
 in proportion to their weights.
 
-Both models are counted over all their documents. Their size is the number of buckets, whatever the
-size of the corpus.
+The texts are read twice, to count and to weigh, and never shuffled. The size of the models is the
+number of buckets, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -26,69 +26,98 @@ from filmweld.sources.workspace import materialize
 
 BUCKETS = 2**16
 PASSAGE_WORDS = 256
+MOST_LABELS = 1_000_000
 
+# So many uses, in the target and as expected from the raw corpus, are added to each bucket.
+_PRIOR_USES = 8
+# The share of bad documents that is taken to score below every good one.
+_PLAINLY_BAD = 0.8
 _START_OF_TEXT, _REPEATED_WORD = 0, 1
 
 
-def select_by_quality(docs: DataFrame, labels: DataFrame, *, buckets: int = BUCKETS, seed: int = 0) -> DataFrame:
-    """Resample ``docs`` towards those whose ``quality`` is 1 in ``labels``; see ``resample`` for the result.
+def select_by_quality(
+    docs: DataFrame, labels: DataFrame, *, most_labels: int = MOST_LABELS, buckets: int = BUCKETS, seed: int = 0
+) -> DataFrame:
+    """Resample ``docs`` towards those whose ``quality`` is 1 in ``labels``: ``importance_scores`` with ``kept``.
+
+    The raw model is counted over all documents. The target model is fitted on at most ``most_labels``
+    labelled ones, chosen by a hash of their id, so that the labels can be broadcast.
+
+    As many documents are rejected as are estimated to be bad. One estimate is the labels' share of
+    bad ones. The other, which holds even if the labels are no random sample, counts the documents
+    that score as low as most bad ones. Losing good text costs more than keeping a little bad, so the
+    lower estimate counts, and the first is lowered by its standard error.
+
+    Labels with a null id or quality, or for no document, are ignored; of several for one document
+    the lowest counts. Unless there are both good and bad labels, every document is kept.
+    """
+    verdicts = F.broadcast(_sampled_verdicts(labels, most_labels))
+    marked = docs.select(doc_id(), whole_text()).join(verdicts, "doc_id", "left")
+    scored = importance_scores(docs, log_ratios(*ngram_counts(marked, F.col("is_good"), buckets)), seed=seed)
+
+    bad_score = F.when(~F.col("is_good"), F.round("score", 1))
+    figures = F.count_if("is_good"), F.count(bad_score), F.percentile(bad_score, _PLAINLY_BAD)
+    good, bad, plainly_bad = scored.join(verdicts, "doc_id").agg(*figures).first()
+    if not good or not bad:
+        return scored.withColumn("kept", F.lit(True))
+    rows, low = scored.agg(F.count("*"), F.count_if(F.round("score", 1) <= plainly_bad)).first()
+    labelled_share = (bad - math.sqrt(good * bad / (good + bad))) / (good + bad)
+    return keep_top(scored, rows - math.floor(min(labelled_share * rows, low / _PLAINLY_BAD)))
 
-    The labels are taken as a random sample of the corpus, so their share of good documents says how
-    many to keep. One standard error is added, since losing good text costs more than keeping a little
-    bad. Labels with a null id or quality, or for no document, are ignored; of several for one
-    document the lowest counts. Without any label, every document is kept.
+
+def ngram_counts(docs: DataFrame, is_target: Column, buckets: int = BUCKETS) -> np.ndarray:
+    """How many words and word pairs fall into each bucket: one row for the target texts and one for all.
+
+    Case and punctuation count.
     """
-    verdicts = labels.where(F.col("quality").isNotNull()).groupBy(doc_id()).agg(F.min("quality").alias("quality"))
-    labelled = docs.select(doc_id(), whole_text()).join(materialize(verdicts), "doc_id")
-    is_good = F.col("quality").cast("int") == 1
-    count, good = labelled.agg(F.count("*"), F.count_if(is_good)).first()
-    share = good / count + math.sqrt(good * (count - good) / count**3) if count else 1.0
-    ratios = log_ratios(ngram_counts(labelled.where(is_good), buckets), ngram_counts(docs, buckets))
-    return resample(docs, ratios, share, seed=seed)
-
-
-def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """How many words and word pairs of all texts fall into each bucket. Case and punctuation count."""
-    partial = map_batches(docs.select(whole_text()), _count, "bucket bigint, uses bigint", buckets=buckets)
-    totals = partial.groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()
-    counts = np.zeros(buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["uses"].to_numpy()
+    texts = docs.select(whole_text(), F.coalesce(is_target, F.lit(False)).alias("is_target"))
+    partial = map_batches(texts, _count, "bucket bigint, target bigint, raw bigint", buckets=buckets)
+    totals = partial.groupBy("bucket").sum("target", "raw").toArrow()
+    counts = np.zeros((2, buckets), np.int64)
+    counts[:, totals[0].to_numpy()] = totals[1].to_numpy(), totals[2].to_numpy()
     return counts
 
 
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """For each bucket, the log of its probability in the target over that in the raw corpus.
 
-    The target model is smoothed towards the raw one, so a small target says little and an empty one nothing.
+    The target model is smoothed towards the raw one, so a rare bucket says little and an empty target nothing.
     """
-    buckets = len(raw_counts)
-    raw = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    target = (target_counts + buckets * raw) / (target_counts.sum() + buckets)
-    return np.log(target / raw)
+    raw = (raw_counts + 1) / (raw_counts + 1).sum()
+    target = raw * (target_counts + _PRIOR_USES) / (raw * target_counts.sum() + _PRIOR_USES)
+    return np.log(target / target.sum() / raw)
 
 
-def resample(
-    docs: DataFrame, ratios: np.ndarray, share: float, *, passage_words: int = PASSAGE_WORDS, seed: int = 0
+def importance_scores(
+    docs: DataFrame, ratios: np.ndarray, *, passage_words: int = PASSAGE_WORDS, seed: int = 0
 ) -> DataFrame:
-    """For each row of ``docs``: its key, ``log_weight``, the noisy ``score`` and whether it is ``kept``.
+    """For each row of ``docs``: its key, its ``log_weight``, and that plus Gumbel noise as ``score``.
 
-    The ``share`` of rows with the highest scores is kept, rounded up. A text longer than
-    ``passage_words`` weighs as its average passage of that length, so that length alone decides
-    nothing; all of it is read. The noise is a hash of the key and ``seed``, so reruns agree.
+    A text longer than ``passage_words`` weighs as its average passage of that length, so that length
+    alone decides nothing; all of it is read. The noise is a hash of the key and ``seed``, so reruns agree.
 
     A null or wordless text has a log weight of 0. A null ``doc_id`` is like any other. Repeated rows
-    have the same score, and all rows that tie with the last one kept are kept. Other columns are
-    ignored, and no rows give no rows.
+    have the same score. Other columns are ignored, and no rows give no rows.
     """
     schema = f"{KEY_SCHEMA}, log_weight double"
     weighed = map_batches(keyed_texts(docs), _weigh, schema, ratios=ratios, passage_words=passage_words)
-    scored = materialize(weighed.withColumn("score", F.col("log_weight") + _gumbel_noise(seed)))
-    wanted = math.ceil(min(share, 1.0) * scored.count())
-    if wanted <= 0:
-        return scored.withColumn("kept", F.lit(False))
+    return materialize(weighed.withColumn("score", F.col("log_weight") + _gumbel_noise(seed)))
+
+
+def keep_top(scored: DataFrame, count: int) -> DataFrame:
+    """Mark the ``count`` rows with the highest ``score`` as ``kept``, and all that tie with the last of them."""
     ranked = with_row_number(scored.select("score"), [], [F.desc("score")], few_groups=True)
-    (last,) = ranked.where(F.col("row_no") == wanted).collect()
-    return scored.withColumn("kept", F.col("score") >= last.score)
+    (lowest,) = ranked.where(F.col("row_no") <= count).agg(F.min("score")).first()
+    return scored.withColumn("kept", F.lit(False) if lowest is None else F.col("score") >= lowest)
+
+
+def _sampled_verdicts(labels: DataFrame, most_labels: int) -> DataFrame:
+    given = labels.select(doc_id(), F.col("quality").cast("int")).dropna()
+    verdicts = materialize(given.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good")))
+    if verdicts.count() <= most_labels:
+        return verdicts
+    drawn = with_row_number(verdicts, [], [F.xxhash64("doc_id")], few_groups=True)
+    return materialize(drawn.where(F.col("row_no") <= most_labels).drop("row_no"))
 
 
 def _gumbel_noise(seed: int) -> Column:
@@ -107,11 +136,14 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(buckets, np.int64)
+    target, raw = np.zeros((2, buckets), np.int64)
     for batch in chunks(batches, "text"):
-        counts += np.bincount(_features(batch["text"], buckets)[0].ravel(), minlength=buckets)
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"bucket": used, "uses": counts[used]})
+        features, offsets = _features(batch["text"], buckets)
+        in_target = np.repeat(batch["is_target"].to_numpy(zero_copy_only=False), np.diff(offsets))
+        target += np.bincount(features.compress(in_target, axis=1).ravel(), minlength=buckets)
+        raw += np.bincount(features.ravel(), minlength=buckets)
+    used = np.flatnonzero(raw)
+    yield pa.record_batch({"bucket": used, "target": target[used], "raw": raw[used]})
 
 
 def _weigh(batches: Iterator[pa.RecordBatch], ratios: np.ndarray, passage_words: int) -> Iterator[pa.RecordBatch]:

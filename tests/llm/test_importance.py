@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from filmweld.llm.documents import read_table
-from filmweld.llm.importance import ngram_counts, resample, select_by_quality
+from filmweld.llm.importance import importance_scores, keep_top, ngram_counts, select_by_quality
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
 
 
@@ -37,16 +38,23 @@ def test_odd_documents_and_labels(spark, tiny_batches):
     assert sum(row.kept for row in found if row.doc_id in range(200, 260)) <= 10
     assert [row.log_weight for row in found if row.doc_id in (300, 301, 302)] == [0, 0, 0]
     assert len({row for row in found if row.doc_id == 1}) == 1
-    assert ngram_counts(docs).sum() == 2 * sum(len(words_of(text)) for _, text in rows)
+    counted = ngram_counts(docs, F.col("doc_id") == 0).sum(axis=1)
+    assert counted.tolist() == [2 * 150, 2 * sum(len(words_of(text)) for _, text in rows)]
+
+
+def test_a_bounded_sample_of_labels_that_are_half_bad_does_not_cost_half_the_corpus(spark):
+    rows = [(n, prose(n, 150).replace(" ", "$$$ " if n < 60 else " ")) for n in range(600)]
+    verdicts = labels(spark, [(n, int(n >= 60)) for n in range(120)])
+    selection = select_by_quality(documents(spark, rows), verdicts, most_labels=100)
+    kept = {row.doc_id for row in selection.where("kept").collect()}
+    assert len(kept - set(range(60))) >= 530 and len(kept & set(range(60))) <= 10
 
 
 def test_the_sample_follows_the_weights_and_is_the_same_every_time(spark):
     rows = [(n, "heavy" if n % 2 else "light") for n in range(8_000)]
-    ratios = np.where(ngram_counts(documents(spark, [(0, "heavy")])) > 0, math.log(3) / 2, 0)
-    kept, again = (
-        {row.doc_id for row in resample(documents(spark, rows, partitions), ratios, 1 / 16).where("kept").collect()}
-        for partitions in (2, 5)
-    )
+    ratios = np.where(ngram_counts(documents(spark, [(0, "heavy")]), F.lit(True))[0] > 0, math.log(3) / 2, 0)
+    scored = (importance_scores(documents(spark, rows, partitions), ratios) for partitions in (2, 5))
+    kept, again = ({row.doc_id for row in keep_top(scores, 500).where("kept").collect()} for scores in scored)
     assert kept == again and len(kept) == 500
     assert np.mean([doc_id % 2 for doc_id in kept]) == pytest.approx(0.75, abs=0.06)
 
