@@ -131,9 +131,10 @@ def _windows(nodes: DataFrame, passes: Passes, block_vectors: int) -> DataFrame:
     )
     blocks = materialize(blocks)
 
-    run_ends = blocks.groupBy(*_ORDER, F.col("opening").alias("closing")).agg(F.max("block").alias("run_end"))
-    reaches = blocks.select(*_ORDER, "block", "closing").join(run_ends, [*_ORDER, "closing"], "left")
-    reaching = blocks.join(reaches.drop("closing"), [*_ORDER, "block"])
+    runs = blocks.groupBy(*_ORDER, F.col("opening").alias("closing"))
+    run_ends = runs.agg(F.max("block").alias("run_end"), F.count("*").alias("blocks"))
+    long_runs = materialize(run_ends.where(F.col("blocks") > 1).drop("blocks"))
+    reaching = salted_join(blocks, long_runs, [*_ORDER, "closing"], "left")
     partners = F.sequence("block", F.greatest("run_end", F.col("block") + 1))
     left = reaching.select(*_ORDER, "block", F.col("entries").alias("left"), F.explode(partners).alias("partner"))
     right = blocks.select(*_ORDER, F.col("block").alias("partner"), F.col("entries").alias("right"))
