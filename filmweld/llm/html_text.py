@@ -42,13 +42,13 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words of a class, id or role that mark page furniture, and those that mark the article.
-FURNITURE_WORDS = frozenset(
+# Words of a class, id or role that mark an advert, other page furniture, and the article.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     """
-    ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget
+    alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup related replies reply share sharing sidebar social subscribe toolbar topbar widget
     """.split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story".split())
@@ -105,6 +105,7 @@ class _Node:
     parent: _Node | None
     names: frozenset[str] = frozenset()
     article: _Node | None = None
+    in_content: bool = False
     has_title: bool = False
     paragraphs: int = 0
     holds_article: bool = False
@@ -118,14 +119,17 @@ class _Node:
     def is_header(self) -> bool:
         return self.tag == "header" or "header" in self.names
 
+    @property
+    def is_content(self) -> bool:
+        return self.tag in ARTICLE_WORDS or not self.names.isdisjoint(ARTICLE_WORDS)
+
     @property
     def link_density(self) -> float:
         return self.link_length / max(self.length, 1)
 
     @property
     def score(self) -> float:
-        is_marked = self.tag in ARTICLE_WORDS or not self.names.isdisjoint(ARTICLE_WORDS)
-        return self.points and (self.points + ARTICLE_POINTS * is_marked) * (1 - self.link_density)
+        return self.points and (self.points + ARTICLE_POINTS * self.is_content) * (1 - self.link_density)
 
 
 @dataclass
@@ -160,15 +164,15 @@ class _Page(HTMLParser):
         if tag in VOID or tag in ("html", "head", "body"):
             return
         given = {name: value or "" for name, value in attrs}
-        _, node, is_unseen = self._open[-1]
-        is_unseen = is_unseen or tag in UNSEEN or "hidden" in given or given.get("aria-hidden") == "true"
+        (_, node, is_unseen), names = self._open[-1], _names(given)
         if tag in BLOCKS:
-            label = _DESCRIPTION.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
-            node = _Node(tag, node, frozenset(map(str.lower, _NAME_WORD.findall(label))), node.article)
-            node.article = node if tag == "article" else node.article
+            node = _Node(tag, node, names)
+            node.article = node if tag == "article" else node.parent.article
+            node.in_content = node.is_content or node.parent.in_content
             self.nodes.append(node)
+        is_inline_advert = tag not in BLOCKS and not names.isdisjoint(ADVERT_WORDS)
         self._in_link = "href" in given if tag == "a" else self._in_link
-        self._open.append((tag, node, is_unseen or bool(_HIDING_STYLE.search(given.get("style", "")))))
+        self._open.append((tag, node, is_unseen or tag in UNSEEN or is_inline_advert or _is_hidden(given)))
         self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -196,6 +200,16 @@ class _Page(HTMLParser):
         self._pieces, self._link_length, self._after_break = [], 0, False
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    label = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", label))))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_styled_away = _HIDING_STYLE.search(attributes.get("style", "")) is not None
+    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 def _mark_furniture(nodes: list[_Node]) -> None:
     """Mark menus, adverts, comments and the like, but not a form or a misnamed element that wraps the article."""
     for node in reversed(nodes[1:]):
@@ -208,33 +222,36 @@ def _mark_furniture(nodes: list[_Node]) -> None:
     for node in nodes[1:]:
         is_marked = node.tag in FURNITURE or not node.names.isdisjoint(FURNITURE_WORDS)
         node.is_furniture = node.parent.is_furniture or (is_marked and not node.holds_article)
-        # The heading in an article's own header is its title.
-        if node.tag in HEADINGS and node.article and node.parent.is_header:
+        # The heading in the article's own header is its title.
+        if node.tag in HEADINGS and node.in_content and node.parent.is_header:
             node.is_furniture = node.parent.parent.is_furniture
 
 
 def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
     for block in blocks:
-        node = block.owner
-        node.length += len(block.text)
-        node.link_length += block.link_length
-        commas = sum(map(block.text.count, ",，、،"))
-        points = 1 + commas + min(len(block.text) / CHARACTERS_PER_POINT, MOST_POINTS_FOR_LENGTH)
-        node = node.parent if node.tag in PARAGRAPHS else node
-        for share in ANCESTOR_SHARES:
-            if node is not None:
-                node.points += share * points * (1 - block.link_length / len(block.text))
-                node = node.parent
+        block.owner.length += len(block.text)
+        block.owner.link_length += block.link_length
     for node in reversed(nodes[1:]):
         node.parent.length += node.length
         node.parent.link_length += node.link_length
 
+    for block in blocks:
+        node, length, commas = block.owner, len(block.text), sum(map(block.text.count, ",，、،"))
+        points = (1 + commas + min(length / CHARACTERS_PER_POINT, MOST_POINTS_FOR_LENGTH)) * (1 - node.link_density)
+        # An unmarked element with nothing but one run of text is a paragraph too.
+        if node.parent and (node.tag in PARAGRAPHS or (node.length == length and not node.is_content)):
+            node = node.parent
+        for share in ANCESTOR_SHARES:
+            if node is not None:
+                node.points += share * points
+                node = node.parent
+
 
 def _choose(nodes: list[_Node]) -> None:
     best = max(nodes, key=lambda node: node.score)
     if not best.score:
         return
-    least_sibling_score = max(SIBLING_SHARE * best.points * (1 - best.link_density), LEAST_SIBLING_SCORE)
+    least_score = max(SIBLING_SHARE * best.points * (1 - best.link_density), LEAST_SIBLING_SCORE)
     # A list, a quotation or one section may outscore the article around it, and a mere wrapper hides siblings.
     best = best.article or best
     while best.parent and best.tag != "article" and (best.tag in PROSE or best.parent.length == best.length):
@@ -243,15 +260,21 @@ def _choose(nodes: list[_Node]) -> None:
     for node in reversed(nodes[1:]):
         best_within[node.parent] = max(best_within[node.parent], best_within[node])
 
+    def continues_best(sibling: _Node) -> bool:
+        # These elements say where the article ends.
+        if best.tag in ("article", "main") and sibling.tag != best.tag:
+            return False
+        is_same_kind = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section")
+        brings_title = sibling.has_title and not best.has_title
+        return bool(sibling.tag in PROSE or is_same_kind or brings_title or best_within[sibling] >= least_score)
+
     best.is_kept = True
     for node in nodes[1:]:
         is_menu = node.link_density > MENU_LINK_DENSITY
         if node.parent.is_kept:
             node.is_kept = node.tag in PARAGRAPHS or node.tag in ("td", "th", "tr") or not is_menu
-        elif node.parent is best.parent and node is not best and not is_menu:
-            # An article element says where the article ends, so only another one can continue it.
-            may_continue = best.tag != "article" or node.tag == "article"
-            node.is_kept = may_continue and (node.tag in PROSE or best_within[node] >= least_sibling_score)
+        elif node.parent is best.parent and node is not best:
+            node.is_kept = not is_menu and continues_best(node)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
