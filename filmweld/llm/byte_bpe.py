@@ -78,6 +78,8 @@ def encode(
     the left one wins. A null or empty text has no ids. A text longer than ``shard_bytes`` is not cut.
     Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
+    if regex.compile(pattern).groups:
+        raise ValueError("The groups of a split pattern must be non-capturing")
     texts, schema = docs.select(doc_id(), unicode_text()), "doc_id bigint, ids array<int>"
     return map_batches(texts, _encode, schema, vocabulary=vocabulary, pattern=pattern, shard_bytes=shard_bytes)
 

@@ -87,7 +87,7 @@ def with_key(decisions: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return decisions.withColumn("key", F.struct(*KEY, *also)).drop(*KEY, *also)
 
 
-def rows_by_key(docs: DataFrame, also: Sequence[str] = (), *, once: bool = False) -> DataFrame:
+def rows_by_key(docs: DataFrame, also: Sequence[Column] = (), *, once: bool = False) -> DataFrame:
     """Each whole ``row`` of ``docs`` beside its ``key``; with ``once``, the same single row for each key every time."""
     rows = docs.select(F.struct(*key_columns(), *also).alias("key"), F.struct("*").alias("row"))
     if not once:

@@ -68,7 +68,7 @@ def mix_sources(
     rows, are documents like any other. Other columns are ignored, and no rows give an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("bigint").alias("size")
-    sizes = materialize(docs.select(*key_columns(), "source", size, F.monotonically_increasing_id().alias("row_id")))
+    sizes = materialize(docs.select(*key_columns(), _source(), size, F.monotonically_increasing_id().alias("row_id")))
     sources = _plan_sources(sizes, weights, share, most_epochs, block_words)
 
     # In a struct, the null source equals itself.
@@ -96,7 +96,11 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         F.sum("n_words").alias("taken"), F.min(F.struct("slot", "position")).alias("turn")
     )
     turns = with_key(uses.where(2 * F.col("taken") >= F.col("size")), ["source"])
-    return rows_by_key(docs, ["source"], once=True).join(turns, "key").orderBy("turn").select("row.*")
+    return rows_by_key(docs, [_source()], once=True).join(turns, "key").orderBy("turn").select("row.*")
+
+
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
 
 
 def _plan_sources(sizes: DataFrame, weights: Weights, share: float, most_epochs: float, block_words: int) -> DataFrame:
@@ -116,7 +120,7 @@ def _weight(weights: Weights) -> Column:
     if not isinstance(weights, Mapping):
         return F.lit(values)[((F.col("source_no") - 1) % len(values)).cast("int")]
     by_name = F.create_map(*(F.lit(item) for pair in zip(weights, values) if pair[0] is not None for item in pair))
-    listed = F.coalesce(by_name.cast("map<string,double>")[F.col("source").cast("string")], F.lit(0.0))
+    listed = F.coalesce(by_name.cast("map<string,double>")[F.col("source")], F.lit(0.0))
     return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(listed)
 
 
