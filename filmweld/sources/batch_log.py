@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,29 +13,40 @@ from filmweld.sources import filesystem
 from filmweld.sources.tables import read_folders, write_table
 
 
+class _Commit(NamedTuple):
+    """The batches from ``start`` up to ``stop``, and their first and last week if they have any."""
+
+    start: int
+    stop: int
+    span: list[int]
+
+    def covers(self, week: int) -> bool:
+        return bool(self.span) and self.span[0] <= week <= self.span[1]
+
+
 class BatchLog:
     """Tables under one folder, each laid out as ``<table>/batch=<number>``, with one writer at a time.
 
-    A batch counts once its marker is in ``_commits``. Readers ignore what a stopped run wrote
-    without a marker, and the next run writes the same number over it.
+    A batch counts once ``_commits.json`` lists it. Readers ignore what a stopped run wrote without
+    that, and the next run writes the same number over it.
 
-    If the rows have a ``week``, the marker's name also holds the batch's first and last week.
-    Looking up a few weeks then costs the same however long the history has grown.
+    If the rows have a ``week``, the list also holds each batch's first and last week, so that looking
+    up a few weeks opens few folders. Consecutive batches of the same weeks share one entry.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str]) -> None:
         self.spark = spark
         self.folder = folder
         self.schemas = {table: StructType.fromDDL(schema) for table, schema in schemas.items()}
-        names = filesystem.list_names(spark, f"{folder}/_commits")
-        markers = (map(int, name.split("_")) for name in names if not name.startswith("."))
-        self._spans = {batch: span for batch, *span in markers}
+        self._record = f"{folder}/_commits.json"
+        stored = filesystem.read_json(spark, self._record) if filesystem.exists(spark, self._record) else []
+        self._commits = [_Commit(*entry) for entry in stored]
 
     def next_batch(self) -> int:
-        return max(self._spans, default=-1) + 1
+        return self._commits[-1].stop if self._commits else 0
 
     def is_committed(self, batch: int) -> bool:
-        return batch in self._spans
+        return batch < self.next_batch()
 
     def write(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
         """Write a table's share of an uncommitted batch and return it as stored."""
@@ -45,22 +57,25 @@ class BatchLog:
 
     def commit(self, batch: int, weeks: Collection[int] = ()) -> None:
         span = [min(weeks), max(weeks)] if weeks else []
-        marker = "_".join(map(str, [batch, *span]))
-        filesystem.write_json(self.spark, f"{self.folder}/_commits/{marker}", sorted(self.schemas))
-        self._spans[batch] = span
+        earlier, start = self._commits, batch
+        if earlier and (earlier[-1].stop, earlier[-1].span) == (batch, span):
+            earlier, start = earlier[:-1], earlier[-1].start
+        commits = [*earlier, _Commit(start, batch + 1, span)]
+        filesystem.write_json(self.spark, self._record, commits)
+        self._commits = commits
 
     def read(self, table: str) -> DataFrame:
         """The rows of all committed batches."""
-        return read_folders(self.spark, [self._path(table, batch) for batch in self._spans], self.schemas[table])
+        return self._scan(table, self._commits)
 
     def read_weeks(self, table: str, weeks: Collection[int]) -> DataFrame:
         """The committed rows of some weeks."""
-        paths = [
-            self._path(table, batch)
-            for batch, span in self._spans.items()
-            if span and any(span[0] <= week <= span[1] for week in weeks)
-        ]
-        return read_folders(self.spark, paths, self.schemas[table]).where(F.col("week").isin(list(weeks)))
+        commits = [commit for commit in self._commits if any(map(commit.covers, weeks))]
+        return self._scan(table, commits).where(F.col("week").isin(list(weeks)))
+
+    def _scan(self, table: str, commits: list[_Commit]) -> DataFrame:
+        paths = [self._path(table, batch) for commit in commits for batch in range(commit.start, commit.stop)]
+        return read_folders(self.spark, paths, self.schemas[table])
 
     def _path(self, table: str, batch: int) -> str:
         return f"{self.folder}/{table}/batch={batch}"
