@@ -69,6 +69,12 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """As ``remove_folder``, once the application exits."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Replace a small file. A stop leaves its old content or its new one."""
     data = json.dumps(content, indent=2, ensure_ascii=False).encode()

@@ -51,14 +51,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of any executor, cuts the lineage, lets later steps read only the
     columns they need, and gives the planner a true size on which to decide about broadcasts.
     """
-    return write_table(rows, step_folder(rows.sparkSession))
+    folder = step_folder(rows.sparkSession)
+    written = write_table(rows, folder)
+    if _removals.get() is None:
+        filesystem.remove_at_exit(rows.sparkSession, folder)
+    return written
 
 
 @contextmanager
 def temporary_steps() -> Iterator[None]:
     """Remove the tables that ``materialize`` makes within a block or a decorated job, however it ends.
 
-    Rows that are used afterwards must be read from an output, not from one of those tables.
+    Rows that are used afterwards must be read from an output, not from one of those tables. Tables
+    that are made outside any such block last until the application exits.
     """
     with ExitStack() as removals:
         removals.callback(_removals.reset, _removals.set(removals))
