@@ -17,6 +17,7 @@ def shared_dir(tmp_path_factory):
 def spark(shared_dir):
     settings = {
         "spark.checkpoint.dir": str(shared_dir),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
