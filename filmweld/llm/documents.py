@@ -83,13 +83,13 @@ def map_batches(
 
 
 def with_key(decisions: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Fold the key and the columns ``also`` into one struct, ``key``, in which nulls equal each other."""
-    return decisions.withColumn("key", F.struct(*KEY, *also)).drop(*KEY, *also)
+    """Fold the key and the columns ``also`` into one column, ``key``, to join on."""
+    return decisions.withColumn("key", _folded(*map(F.col, [*KEY, *also]))).drop(*KEY, *also)
 
 
 def rows_by_key(docs: DataFrame, also: Sequence[Column] = (), *, once: bool = False) -> DataFrame:
     """Each whole ``row`` of ``docs`` beside its ``key``; with ``once``, the same single row for each key every time."""
-    rows = docs.select(F.struct(*key_columns(), *also).alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(_folded(*key_columns(), *also).alias("key"), F.struct("*").alias("row"))
     if not once:
         return rows
     return rows.groupBy("key").agg(F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row"))
@@ -99,3 +99,12 @@ def kept_documents(docs: DataFrame, decisions: DataFrame, *, once: bool = False)
     """The rows of ``docs``, with all their columns, whose key is ``kept`` in ``decisions``."""
     dropped = with_key(decisions.where(~F.col("kept")).select(*KEY))
     return rows_by_key(docs, once=once).join(dropped, "key", "left_anti").select("row.*")
+
+
+def _folded(identity: Column, text_hash: Column, *others: Column) -> Column:
+    """One string, in which nulls equal each other.
+
+    A struct would do too, but Spark casts it where the two sides of a join differ in nullability, and
+    then shuffles texts again that it has just grouped by that struct.
+    """
+    return F.concat_ws(":", text_hash.cast("string"), F.nvl(identity.cast("string"), F.lit("")), *others)

@@ -50,9 +50,9 @@ def keep_bitmaps(docs: DataFrame, *, shortest_line: int = SHORTEST_LINE) -> Data
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` of the lines that stay."""
-    marked = with_key(keyed_texts(docs)).join(with_key(bitmaps), "key", "left")
+    marked = with_key(keyed_texts(docs).withColumn("id", F.col("doc_id"))).join(with_key(bitmaps), "key", "left")
     schema = "doc_id bigint, n_lines bigint, n_dropped bigint, text string"
-    return map_batches(marked.select("key.doc_id", "text", "keep_bitmap"), _drop_lines, schema)
+    return map_batches(marked.select("id", "text", "keep_bitmap"), _drop_lines, schema)
 
 
 def pack_bitmap(keep: np.ndarray) -> bytes:
@@ -101,7 +101,7 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept_offsets = offsets_of(keep)[offsets]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "doc_id": batch["id"],
                 "n_lines": np.diff(offsets),
                 "n_dropped": np.diff(offsets - kept_offsets),
                 "text": pc.binary_join(lists(lines.values.filter(keep), kept_offsets), "\n"),
