@@ -23,7 +23,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_BYTES = 48 * 1024 * 1024
 
 _TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
-_ITEMS_PER_CALL = 256
+_WORDS_AT_ONCE = 4096
+# Most words are letters of Latin-1, perhaps with one of these marks at the end.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,"
 
 
 @dataclass(frozen=True)
@@ -82,12 +85,16 @@ class _Encoder:
         self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS} | dict.fromkeys(map(ord, _MARKS))
+        self.mark_ids = {mark: self._encode(mark) for mark in _MARKS}
+        trials = [letters + mark for letters in (_LETTERS, _LETTERS[::-1], *_LETTERS) for mark in _MARKS]
+        self.goes_by_letter = all(self._encode_plain(word) == self._encode(word) for word in trials)
         self.known_words = pa.array([], pa.string())
         self.known_ids = self._encode_words(self.known_words)
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [self._encode(text).ids for text in texts.to_pylist()]
-        return lists(np.fromiter(chain.from_iterable(encoded), self.id_type), offsets_of(list(map(len, encoded))))
+        return self._packed([self._encode(text) for text in texts.to_pylist()])
 
     def by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts)
@@ -104,17 +111,34 @@ class _Encoder:
         return expand(table, entries[words.indices.to_numpy()], split.offsets.to_numpy())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [np.empty(0, self.id_type)], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _ITEMS_PER_CALL):
-            some = words[start : start + _ITEMS_PER_CALL].to_pylist()
-            encoding = self._encode(some)
-            ids.append(np.array(encoding.ids, self.id_type))
-            counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return lists(np.concatenate(ids), offsets_of(counts))
-
-    def _encode(self, text_or_words: str | list[str]):
-        is_split = isinstance(text_or_words, list)
-        return self.tokenizer.encode(text_or_words, is_pretokenized=is_split, add_special_tokens=False)
+        are_plain = pc.and_(pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$"), self.goes_by_letter)
+        encoded = []
+        for start in range(0, len(words) + 1, _WORDS_AT_ONCE):
+            some = zip(*(values[start : start + _WORDS_AT_ONCE].to_numpy(False) for values in (words, are_plain)))
+            ids = [self._encode_plain(word) if is_plain else self._encode(word) for word, is_plain in some]
+            encoded.append(self._packed(ids))
+        return pa.concat_arrays(encoded)
+
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_plain(self, word: str) -> list[int]:
+        """Hand a word straight to the library's model, skipping the steps that take most of its time.
+
+        That is right if those steps treat each letter on its own and split off the mark, which is tried first.
+        """
+        ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        return ids + self.mark_ids[word[-1]] if word[-1] in _MARKS else ids
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the model gets to see it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+    def _packed(self, encoded: list[list[int]]) -> pa.ListArray:
+        sizes = np.fromiter(map(len, encoded), np.int64)
+        return lists(np.fromiter(chain.from_iterable(encoded), self.id_type), offsets_of(sizes))
 
 
 def _tokenize(

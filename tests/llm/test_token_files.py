@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import accumulate, product
 from pathlib import Path
@@ -80,6 +81,14 @@ def test_odd_documents_round_trip_in_order(spark, tiny_batches, output_dir, monk
     assert sum(len(bits) for part in files for bits in part["bits"].to_pylist()) < 1.2 * sum(map(len, expected))
 
 
+def test_words_of_any_latin_characters_get_the_ids_of_the_library(spark):
+    draw, characters = random.Random(0), [*map(chr, range(33, 0x180)), *"aeinstAÉß.,'" * 40, "\u030c"]
+    texts = [" ".join("".join(draw.choices(characters, k=draw.randint(1, 6))) for _ in range(5_000)) for _ in range(4)]
+    tokens = tokenize(documents(spark, list(enumerate(texts))), tokenizer_path(queries.WORD_TOKENIZER), by_word=True)
+    found = [np.frombuffer(row.ids, tokens.id_type).tolist() for row in sorted(tokens.rows.collect())]
+    assert found == library_ids(queries.WORD_TOKENIZER, texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     tokens = tokenize(documents(spark, list(enumerate(ODD_TEXTS))), tokenizer_path("byte_bpe_50k.json"))
     found = [np.frombuffer(row.ids, tokens.id_type).tolist() for row in sorted(tokens.rows.collect())]
