@@ -60,9 +60,9 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return _hottest(counts, HOT_KEY_ROWS * share)
 
 
-def hot_counted_keys(counts: DataFrame, on: Sequence[str]) -> list[int]:
-    """``hot_keys`` from a table that already has the ``count`` of each key."""
-    return _hottest(counts.select(F.xxhash64(*on).alias("fingerprint"), "count"), HOT_KEY_ROWS)
+def hot_counted_keys(counts: DataFrame, on: Sequence[str], least: int | None = None) -> list[int]:
+    """``hot_keys`` from the exact ``count`` of each key, which can also find keys of as few as ``least`` rows."""
+    return _hottest(counts.select(F.xxhash64(*on).alias("fingerprint"), "count"), least or HOT_KEY_ROWS)
 
 
 def _hottest(counts: DataFrame, least: float) -> list[int]:
