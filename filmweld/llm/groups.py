@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from filmweld.llm.arrays import with_columns
 from filmweld.llm.documents import map_batches
 from filmweld.operators.components import connected_components
-from filmweld.operators.salting import salted_join
+from filmweld.operators.salting import hot_counted_keys, salted_join
+from filmweld.session import parallel_tasks
 from filmweld.sources.workspace import materialize
 
 
@@ -24,11 +25,11 @@ def with_leader(
 
     A row with a null in ``group`` is a group of its own.
     """
-    totals = rows.groupBy(*group).agg(pick(member).alias("leader"), F.count("*").alias("group_size"))
-    shared = materialize(totals.where(F.col("group_size") > 1))
-    return salted_join(rows, shared, group, "left").withColumns(
-        {"leader": F.coalesce("leader", member), "group_size": F.coalesce("group_size", F.lit(1))}
-    )
+    totals = rows.groupBy(*group).agg(pick(member).alias("leader"), F.count("*").alias("count"))
+    shared = materialize(totals.where(F.col("count") > 1))
+    largest = hot_counted_keys(shared, group, least=parallel_tasks(rows.sparkSession))
+    joined = salted_join(rows, shared.withColumnRenamed("count", "group_size"), group, "left", hot=largest)
+    return joined.withColumns({"leader": F.coalesce("leader", member), "group_size": F.nvl("group_size", F.lit(1))})
 
 
 def with_component_leader(rows: DataFrame, links: DataFrame, member: Column) -> DataFrame:
