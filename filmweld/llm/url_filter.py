@@ -20,6 +20,7 @@ from filmweld.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_PLACE = ["host", "path"]
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched too, so that the tags inside them are passed over.
 _LINK_OR_META_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
@@ -57,12 +58,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         links = links.union(moved.select(*_link_ends()))
     aliases = alias_groups(links.select("address", F.explode("targets")))
     aliases = aliases.select("*", *_parts(F.concat(F.lit("://"), "address")))
-    host_rules = _rules_by_host(parsed.select("host").union(aliases.select("host")).distinct(), rules)
+    fits = _deciding_rules(parsed.select(*_PLACE).union(aliases.select(*_PLACE)), rules)
 
-    blocked = _with_rule(aliases, host_rules).where(~F.col("fit.allows"))
+    blocked = salted_join(aliases, fits.where(~F.col("fit.allows")), _PLACE)
     blocked = materialize(blocked.groupBy("group").agg(F.min("address").alias("blocked_alias")))
     inherited = materialize(salted_join(aliases.select("address", "group"), blocked, ["group"]))
-    judged = _with_rule(parsed.drop("targets"), host_rules)
+    judged = salted_join(parsed.drop("targets"), fits, _PLACE, "left")
     judged = salted_join(judged, inherited, ["address"], "left", sample_from=parsed)
     allowed = F.coalesce("fit.allows", F.col("blocked_alias").isNull())
     return judged.select(
@@ -103,24 +104,28 @@ def _follow(links: DataFrame, end: str, moves: DataFrame, written: DataFrame) ->
     return joined.withColumn(end, F.coalesce("moved", end)).select("a", "b")
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rules that apply to each host, as structs whose order is their precedence."""
+def _deciding_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``host`` and ``path`` that a rule fits, once, with the rule that wins as ``fit``.
+
+    One site may have any number of rules, so they are never gathered. A domain lists only how long its
+    rules' paths are; a page's path is cut at each of those lengths, and the pieces are looked up.
+    """
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("rule").isNotNull())
     domain, prefix = (F.regexp_extract("rule", "(?s)^([^/]*)(.*)", part) for part in (1, 2))
-    entry = record(length=F.length("rule"), allows=F.col("verdict") == ALLOW, rule=F.col("rule"), prefix=prefix)
-    domains = materialize(rules.groupBy(_lower(domain).alias("domain")).agg(F.collect_set(entry).alias("rules")))
+    precedence = record(length=F.length("rule"), allows=F.col("verdict") == ALLOW, rule=F.col("rule"))
+    rules = rules.groupBy(_lower(domain).alias("domain"), prefix.alias("prefix")).agg(F.max(precedence).alias("fit"))
+    rules = materialize(rules)
+    domains = materialize(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
 
     most_labels = domains.agg(F.max(_labels("domain"))).first()[0] or 1
     depths = F.sequence(F.lit(1), F.least(_labels("host"), F.lit(most_labels)))
     endings = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
-    within = materialize(hosts.where(F.col("host") != "").select("host", F.explode(endings).alias("domain")))
-    applying = salted_join(within, domains, ["domain"])
-    return materialize(applying.groupBy("host").agg(F.flatten(F.collect_list("rules")).alias("rules")))
-
-
-def _with_rule(rows: DataFrame, host_rules: DataFrame) -> DataFrame:
-    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"]))
-    return salted_join(rows, host_rules, ["host"], "left").withColumn("fit", F.array_max(fitting)).drop("rules")
+    within = places.where(F.col("host") != "").select(*_PLACE, F.explode(endings).alias("domain"))
+    cuts = F.filter("lengths", lambda length: length <= F.length("path"))
+    pieces = salted_join(within, domains, ["domain"]).withColumn("cut", F.explode(cuts))
+    pieces = materialize(pieces.select(*_PLACE, "domain", F.left("path", "cut").alias("prefix")))
+    fitting = salted_join(pieces, rules, ["domain", "prefix"])
+    return materialize(fitting.groupBy(*_PLACE).agg(F.max("fit").alias("fit")))
 
 
 def _labels(host: str) -> Column:

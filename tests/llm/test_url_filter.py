@@ -39,6 +39,20 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_same_rows(found, [(page_id, *by_rules(url, RULES), None) for page_id, url, _ in rows])
 
 
+def test_one_site_may_hold_most_rules_and_pages(spark, like_a_cluster, written_plans):
+    rules = [("allow" if n % 3 else "block", f"forum.test/user/{n}") for n in range(0, 1_500, 2)] + RULES
+    rules += [("block", "m.forum.test/user/"), ("allow", "test/")]
+    hosts = ["forum.test", "m.forum.test", "www.forum.test", "other.test"]
+    rows = [(n, f"http://{hosts[n % 4]}/user/{7 * n}", None) for n in range(400)]
+    rows += [(400 + n, "http://forum.test/user/12", None) for n in range(200)]
+
+    found = judge_urls(pages(spark, rows), frame(spark, rules, "verdict string, rule string"))
+
+    assert_same_rows(found, [(page_id, *by_rules(url, rules), None) for page_id, url, _ in rows])
+    gathered = {call for plan in written_plans for call in re.findall(r"collect_(?:list|set)\(\w+", plan)}
+    assert gathered == {"collect_set(length"}
+
+
 def test_blocks_reach_all_aliases_but_those_that_a_rule_allows(spark, like_a_cluster, written_plans):
     def canonical(href):
         return f'<html><head><link rel="canonical" href="{href}"></head>'
