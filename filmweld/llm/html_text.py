@@ -52,6 +52,21 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     """.split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story".split())
+# Furniture words that also turn up in the names of a wrapper around the whole page.
+WRAPPER_WORDS = frozenset("footer header menu nav sidebar widget".split())
+# Words that are run together with the above, as in "commentlist" and "sitefooter".
+LAYOUT_WORDS = frozenset(
+    """
+    area bar block bottom box container left links list page panel posts reader right section site slot text thread
+    top user wrap wrapper
+    """.split()
+)
+# Headings that announce reader comments or other articles.
+FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: ?\(\d+\))?:?"
+    r"|leave a (?:comment|reply):?|related (?:articles|posts|stories):?",
+    re.IGNORECASE,
+)
 
 # The share of a paragraph's points that its parent, grandparent and further ancestors get.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -63,6 +78,8 @@ SIBLING_SHARE = 0.2
 LEAST_SIBLING_SCORE = 5
 MENU_LINK_DENSITY = 0.5
 
+_KNOWN_WORDS = FURNITURE_WORDS | ARTICLE_WORDS | LAYOUT_WORDS
+_LONGEST_WORD = max(map(len, _KNOWN_WORDS))
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an element; they do not say what it is.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
@@ -88,7 +105,8 @@ def main_text(html: str) -> str:
     # Browsers take a marked section for a comment; some versions of the parser raise on unknown ones.
     page.feed(html.replace("<![", "<! ["))
     page.close()
-    _mark_furniture(page.nodes)
+    _find_wrappers(page.nodes, page.blocks)
+    _mark_furniture(page.nodes, page.blocks)
     blocks = [block for block in page.blocks if not block.owner.is_furniture]
     if not blocks:
         return ""
@@ -119,6 +137,14 @@ class _Node:
     def is_header(self) -> bool:
         return self.tag == "header" or "header" in self.names
 
+    @property
+    def is_marked(self) -> bool:
+        return self.tag in FURNITURE or not self.names.isdisjoint(FURNITURE_WORDS)
+
+    @property
+    def may_wrap(self) -> bool:
+        return (self.tag == "form" or self.tag not in FURNITURE) and self.names & FURNITURE_WORDS <= WRAPPER_WORDS
+
     @property
     def is_content(self) -> bool:
         return self.tag in ARTICLE_WORDS or not self.names.isdisjoint(ARTICLE_WORDS)
@@ -154,23 +180,25 @@ class _Page(HTMLParser):
         self._link_length, self._in_link, self._after_break = 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        given = {name: value or "" for name, value in attrs}
+        names = _names(tag, given)
+        is_block = tag in BLOCKS or ("-" in tag and not names.isdisjoint(FURNITURE_WORDS))
         if tag == "br" and not self._after_break:
             self._pieces.append(" ")
             self._after_break = True
-        elif tag == "br" or tag in BLOCKS:
+        elif tag == "br" or is_block:
             self._end_block()
             while (current := self._open[-1][1].tag) == "p" or current in ENDED_BY.get(tag, ()):
                 self.handle_endtag(current)
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        given = {name: value or "" for name, value in attrs}
-        (_, node, is_unseen), names = self._open[-1], _names(given)
-        if tag in BLOCKS:
+        _, node, is_unseen = self._open[-1]
+        if is_block:
             node = _Node(tag, node, names)
             node.article = node if tag == "article" else node.parent.article
             node.in_content = node.is_content or node.parent.in_content
             self.nodes.append(node)
-        is_inline_advert = tag not in BLOCKS and not names.isdisjoint(ADVERT_WORDS)
+        is_inline_advert = not is_block and not names.isdisjoint(ADVERT_WORDS)
         self._in_link = "href" in given if tag == "a" else self._in_link
         self._open.append((tag, node, is_unseen or tag in UNSEEN or is_inline_advert or _is_hidden(given)))
         self._depths[tag] += 1
@@ -178,7 +206,8 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         closed = None
         while closed != tag and self._depths[tag]:
-            if self._open[-1][0] in BLOCKS:
+            innermost, owner, _ = self._open[-1]
+            if innermost == owner.tag:
                 self._end_block()
             closed = self._open.pop()[0]
             self._depths[closed] -= 1
@@ -200,9 +229,23 @@ class _Page(HTMLParser):
         self._pieces, self._link_length, self._after_break = [], 0, False
 
 
-def _names(attributes: dict[str, str]) -> frozenset[str]:
-    label = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", label))))
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words by which an element is named. Those of a custom element's tag count too."""
+    labels = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
+    if "-" in tag:
+        labels.append(tag)
+    if not labels:
+        return frozenset()
+    words = _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join(labels)))
+    return frozenset(part for word in words for part in _parts(word.lower()))
+
+
+def _parts(word: str) -> tuple[str, ...]:
+    """A word, and the two known ones of which it may consist."""
+    for cut in range(2, min(len(word) - 1, _LONGEST_WORD + 1)):
+        if word[:cut] in _KNOWN_WORDS and word[cut:] in _KNOWN_WORDS:
+            return word, word[:cut], word[cut:]
+    return (word,)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -210,8 +253,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-def _mark_furniture(nodes: list[_Node]) -> None:
-    """Mark menus, adverts, comments and the like, but not a form or a misnamed element that wraps the article."""
+def _find_wrappers(nodes: list[_Node], blocks: list[_Block]) -> None:
+    """Mark the elements around the article, which are no furniture even if they are forms or misnamed."""
     for node in reversed(nodes[1:]):
         node.has_title |= node.tag == "h1"
         node.holds_article |= node.tag == "main" or (node.has_title and node.tag == "article")
@@ -219,8 +262,50 @@ def _mark_furniture(nodes: list[_Node]) -> None:
         node.parent.has_title |= node.has_title
         node.parent.holds_article |= node.holds_article
         node.parent.paragraphs += node.paragraphs + (node.tag == "p")
+    if nodes[0].holds_article:
+        return
+
+    # Without a title to go by, the article is a content element that far outweighs the text outside all furniture.
+    prose: Counter[_Node] = Counter()
+    for block in blocks:
+        prose[block.owner] += len(block.text) - block.link_length
+    for node in reversed(nodes[1:]):
+        prose[node.parent] += 0 if node.is_marked else prose[node]
+    contents = (node for node in nodes if node.is_content and not node.is_marked)
+    around = [max(contents, key=prose.__getitem__, default=nodes[0])]
+    if around[0].paragraphs < PARAGRAPHS_OF_AN_ARTICLE or SIBLING_SHARE * prose[around[0]] <= prose[nodes[0]]:
+        return
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    if all(node.may_wrap for node in around):
+        for node in around:
+            node.holds_article = True
+
+
+def _announced(nodes: list[_Node], blocks: list[_Block]) -> set[_Node]:
+    """Headings such as "3 comments", and their siblings up to the next heading of that rank.
+
+    Where the content goes on with a plain paragraph, such a heading is one of the article's own.
+    """
+    titles = (block for block in blocks if block.owner.tag in HEADINGS)
+    headings = {block.owner for block in titles if FURNITURE_HEADING.fullmatch(block.text)}
+    announced, ranks = set(), {}
+    for node, following in zip(nodes[1:], [*nodes[2:], nodes[0]]):
+        if node.tag in HEADINGS and node.tag <= ranks.get(node.parent, ""):
+            del ranks[node.parent]
+        is_own = following.tag in PARAGRAPHS and (node.in_content or node.parent.has_title)
+        if node in headings and not node.has_title and not is_own:
+            ranks.setdefault(node.parent, node.tag)
+        if node.parent in ranks:
+            announced.add(node)
+    return announced
+
+
+def _mark_furniture(nodes: list[_Node], blocks: list[_Block]) -> None:
+    """Mark menus, adverts, comments and the like, with all that they hold."""
+    announced = _announced(nodes, blocks)
     for node in nodes[1:]:
-        is_marked = node.tag in FURNITURE or not node.names.isdisjoint(FURNITURE_WORDS)
+        is_marked = node.is_marked or node in announced
         node.is_furniture = node.parent.is_furniture or (is_marked and not node.holds_article)
         # The heading in the article's own header is its title.
         if node.tag in HEADINGS and node.in_content and node.parent.is_header:
