@@ -2,13 +2,14 @@
 
 A vector's signature is the side on which it lies of each of many random hyperplanes. A pass joins a
 random choice of those bits into a key and sorts the vectors by it, which brings similar ones
-together. The order is cut into blocks, and each block is compared with itself and the next. Where
-more vectors share a key's prefix than such a window holds, further windows cover the rest of that
-run. So a pair is found whenever it shares a prefix in any pass, however crowded its surroundings.
-
-The passes sort signatures, not vectors. A close pair belongs to the first pass in which it shares a
-prefix, and only then are its vectors fetched to verify it. A window hands on counts and a spanning
-forest, never its pairs.
+together. A window slides over that order, and compares each vector with its next neighbours as far as
+they share its key's prefix. A run of one prefix that is longer than the window, or that the end of a
+batch may have cut, is compared in tiles instead, by any number of tasks. So a pair is found whenever
+it shares a prefix in any pass, however crowded its surroundings.
+
+The passes sort signatures, not vectors, and shuffle them once. A close pair belongs to the first pass
+in which it shares a prefix, and only then are its vectors fetched to verify it. Verifying hands on
+counts and a spanning forest, never a row for each pair.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from filmweld.llm.arrays import binaries, bytes_of, chunks, component_roots, items_of, structs_of, with_columns
 from filmweld.llm.documents import map_batches
@@ -35,13 +38,19 @@ _SIGNATURE_WORDS = 8
 _SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
 _KEY_BITS = 63
 _SPACE = ["label", "dimensions"]
-_ORDER = ["pass_no", *_SPACE]
+_ORDER = ["pass_no", *_SPACE, "key", "node"]
+
+# Close pairs are their nodes in ascending order and a square bit matrix over those.
+_CLOSE = pa.schema({"nodes": pa.list_(pa.int64()), "pairs": pa.binary()})
+# A row without pairs is a block of nodes, with their signatures, from a run that is left to the tiles.
+_CLOSE_OR_BLOCK = pa.schema([*_CLOSE, ("signatures", pa.binary()), ("run", pa.string()), ("pass_no", pa.int32())])
 
 
 @dataclass(frozen=True)
 class VectorDedupOptions:
     threshold: float = 0.98
-    block_vectors: int = 64
+    window_vectors: int = 64
+    block_vectors: int = 256
     # How often a pair right at the threshold may be missed. The number of passes follows from it.
     miss_rate: float = 1e-5
     seed: int = 0
@@ -57,10 +66,10 @@ class Passes:
 
     @classmethod
     def plan(cls, vectors: int, options: VectorDedupOptions) -> Passes:
-        """Take a prefix that a quarter of a block shares among so many ``vectors``, and enough passes for it."""
+        """Take a prefix that a quarter of a window shares among so many ``vectors``, and enough passes for it."""
         if not 0.5 <= options.threshold <= 1:
             raise ValueError("The threshold for near duplicates is a cosine from 0.5 to 1")
-        prefix_bits = min((vectors // options.block_vectors).bit_length() + 2, _KEY_BITS)
+        prefix_bits = min((vectors // options.window_vectors).bit_length() + 2, _KEY_BITS)
         flip, size = math.acos(options.threshold) / math.pi, _SIGNATURE_BITS
         # By the number of bits in which two signatures differ: its chance, and the chance of an equal prefix.
         chances = np.array([math.comb(size, n) * flip**n * (1 - flip) ** (size - n) for n in range(size + 1)])
@@ -70,10 +79,18 @@ class Passes:
         bits = np.stack([random.permutation(size)[:_KEY_BITS] for _ in range(passes)])
         return cls(bits, prefix_bits, int(np.searchsorted(np.cumsum(chances), 1 - options.miss_rate / 2)))
 
-    def prefix_masks(self) -> np.ndarray:
-        masks = np.zeros((len(self.bits), _SIGNATURE_BITS), bool)
-        np.put_along_axis(masks, self.bits[:, : self.prefix_bits], True, axis=1)
-        return np.packbits(masks, axis=1).view(np.uint64)
+    def keys(self, signatures: np.ndarray) -> Iterator[np.ndarray]:
+        """For one pass after another, the key of each signature."""
+        sides = np.unpackbits(signatures.view(np.uint8), axis=1)
+        for bits in self.bits:
+            packed = np.packbits(sides.take(bits, axis=1), axis=1).view(">u8").ravel()
+            yield (packed >> np.uint64(64 - _KEY_BITS)).astype(np.int64)
+
+    def prefixes(self, signatures: np.ndarray) -> Iterator[np.ndarray]:
+        return (keys >> (_KEY_BITS - self.prefix_bits) for keys in self.keys(signatures))
+
+    def are_close(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.uint16) <= self.most_differing
 
 
 def near_duplicate_vectors(embeddings: DataFrame, options: VectorDedupOptions = VectorDedupOptions()) -> DataFrame:
@@ -101,9 +118,7 @@ def near_duplicate_vectors(embeddings: DataFrame, options: VectorDedupOptions =
     nodes = members.where((F.col("row_no") == F.col("node")) & F.col("digest").isNotNull())
     passes = Passes.plan(nodes.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0, options)
 
-    windows = _windows(nodes.select(*_SPACE, "node", "signature"), passes, options.block_vectors)
-    # A pair that shares no prefix belongs to no pass and may be met in several.
-    close = map_batches(windows, _compare, "nodes array<bigint>, pairs binary", passes=passes).distinct()
+    close = _close_pairs(nodes.select(*_SPACE, "node", "signature"), passes, options)
     vectors = nodes.select("node", "copies").join(signed.select(F.col("row_no").alias("node"), "embedding"), "node")
     found = _verified(close, vectors, options.threshold)
 
@@ -118,28 +133,30 @@ def near_duplicate_vectors(embeddings: DataFrame, options: VectorDedupOptions =
     )
 
 
-def _windows(nodes: DataFrame, passes: Passes, block_vectors: int) -> DataFrame:
-    """The pairs of blocks to compare, ``left`` and ``right``, each a list of nodes with their signatures."""
+def _close_pairs(nodes: DataFrame, passes: Passes, options: VectorDedupOptions) -> DataFrame:
+    """Every pair of close signatures that shares a prefix in some pass, once, in windows of bounded size."""
     schema = "label string, dimensions bigint, node bigint, signature binary, pass_no int, key bigint"
-    keyed = map_batches(nodes, _keys, schema, passes=passes)
-    ranked = with_row_number(keyed, [], [*_ORDER, "key", "signature", "node"], few_groups=True)
-    prefix = F.shiftright("key", _KEY_BITS - passes.prefix_bits)
-    blocks = ranked.groupBy(*_ORDER, F.floor(F.col("row_no") / block_vectors).alias("block")).agg(
-        F.min(prefix).alias("opening"),
-        F.max(prefix).alias("closing"),
-        F.collect_list(F.struct("node", "signature")).alias("entries"),
-    )
-    blocks = materialize(blocks)
+    ordered = map_batches(nodes, _keys, schema, passes=passes).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    run = F.concat_ws(":", "pass_no", F.shiftright("key", _KEY_BITS - passes.prefix_bits), "dimensions", "label")
+    runs = ordered.select(run.alias("run"), "pass_no", "node", "signature")
+    found = materialize(map_batches(runs, _slide, from_arrow_schema(_CLOSE_OR_BLOCK), passes=passes, options=options))
+
+    is_block = F.col("pairs").isNull()
+    tiles = _tiles(found.where(is_block).drop("pairs"))
+    in_tiles = map_batches(tiles, _compare_tiles, from_arrow_schema(_CLOSE), passes=passes)
+    return found.where(~is_block).select(*_CLOSE.names).union(in_tiles)
 
-    runs = blocks.groupBy(*_ORDER, F.col("opening").alias("closing"))
-    run_ends = runs.agg(F.max("block").alias("run_end"), F.count("*").alias("blocks"))
-    long_runs = materialize(run_ends.where(F.col("blocks") > 1).drop("blocks"))
-    reaching = salted_join(blocks, long_runs, [*_ORDER, "closing"], "left")
-    partners = F.sequence("block", F.greatest("run_end", F.col("block") + 1))
-    left = reaching.select(*_ORDER, "block", F.col("entries").alias("left"), F.explode(partners).alias("partner"))
-    right = blocks.select(*_ORDER, F.col("block").alias("partner"), F.col("entries").alias("right"))
-    is_one_block = (F.col("block") == F.col("partner")).alias("is_one_block")
-    return left.join(right, [*_ORDER, "partner"]).select("pass_no", is_one_block, "left", "right")
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Each block beside itself and beside each earlier block of its run."""
+    numbered = materialize(with_row_number(blocks, ["run"], [F.col("nodes")[0]]))
+    block = F.struct("nodes", "signatures")
+    partners = F.explode(F.sequence(F.lit(1), "row_no")).alias("partner")
+    left = numbered.select("run", "pass_no", "row_no", block.alias("left"), partners)
+    right = numbered.select("run", F.col("row_no").alias("partner"), block.alias("right"))
+    # Few blocks can make many tiles, which a broadcast would leave to the few tasks that read them.
+    tiles = left.join(right.hint("merge"), ["run", "partner"])
+    return tiles.select("pass_no", (F.col("row_no") == F.col("partner")).alias("is_one_block"), "left", "right")
 
 
 def _verified(close: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -175,59 +192,88 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])
 
 
-def _keys(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = np.unpackbits(bytes_of(batch["signature"])[0]).reshape(-1, _SIGNATURE_BITS)
-        for number, bits in enumerate(passes.bits):
-            keys = np.packbits(sides.take(bits, axis=1), axis=1).view(">u8").ravel() >> np.uint64(64 - _KEY_BITS)
-            numbered = batch.append_column("pass_no", pa.array(np.full(len(batch), number, np.int32)))
-            yield numbered.append_column("key", pa.array(keys.astype(np.int64)))
+def _signatures(column: pa.Array) -> np.ndarray:
+    return bytes_of(column)[0].view(np.uint64).reshape(-1, _SIGNATURE_WORDS)
 
 
-def _blocks(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    entries, slices = structs_of(column)
-    nodes = entries.field("node").to_numpy()
-    signatures = bytes_of(entries.field("signature"))[0].view(np.uint64).reshape(-1, _SIGNATURE_WORDS)
-    return ((nodes[block], signatures[block]) for block in slices)
+def _keys(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, keys in enumerate(passes.keys(_signatures(batch["signature"]))):
+            yield with_columns(batch, pass_no=np.full(len(batch), number, np.int32), key=keys)
 
 
-def _compare(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[pa.RecordBatch]:
-    """For each window with close pairs: their nodes in ascending order, and the pairs as a square bit matrix."""
-    masks = passes.prefix_masks()
+def _slide(batches: Iterator[pa.RecordBatch], passes: Passes, options: VectorDedupOptions) -> Iterator[pa.RecordBatch]:
+    """The close pairs of each run that a window covers whole, and the blocks of all other runs."""
+    for batch in batches:
+        nodes, numbers = batch["node"].to_numpy(), batch["pass_no"].to_numpy()
+        signatures = _signatures(batch["signature"])
+        ends = pc.run_end_encode(batch["run"]).run_ends.to_numpy()
+        lengths = np.diff(ends, prepend=0)
+        # The first and the last run may go on in another batch.
+        is_covered = (lengths <= options.window_vectors) & (ends > lengths) & (ends < len(batch))
+
+        reach = np.repeat(np.where(is_covered, ends, 0), lengths)
+        pairs = _close_neighbours(signatures, reach, passes)
+        pairs = pairs[_meet_for_the_first_time(pairs, signatures, numbers, passes)]
+        by_run = np.split(nodes[pairs], np.flatnonzero(np.diff(reach[pairs[:, 0]])) + 1)
+        found = [_as_matrix(of_run) for of_run in by_run if len(of_run)]
+
+        for start, end in zip((ends - lengths)[~is_covered].tolist(), ends[~is_covered].tolist()):
+            run = {"run": batch["run"][start].as_py(), "pass_no": int(numbers[start])}
+            for first in range(start, end, options.block_vectors):
+                block = slice(first, min(first + options.block_vectors, end))
+                found.append({**run, "nodes": nodes[block], "signatures": signatures[block].tobytes()})
+        yield pa.RecordBatch.from_pylist(found, _CLOSE_OR_BLOCK)
+
+
+def _close_neighbours(signatures: np.ndarray, reach: np.ndarray, passes: Passes) -> np.ndarray:
+    """In ascending order, each place with every later one before its ``reach`` whose signature is close."""
+    places, distance, pairs = np.arange(len(reach)), 1, [np.empty((0, 2), np.int64)]
+    while len(places := places[places + distance < reach[places]]):
+        close = places[passes.are_close(signatures.take(places, 0), signatures.take(places + distance, 0))]
+        pairs.append(np.stack([close, close + distance], axis=1))
+        distance += 1
+    pairs = np.concatenate(pairs)
+    return pairs[np.argsort(pairs[:, 0])]
+
+
+def _meet_for_the_first_time(
+    pairs: np.ndarray, signatures: np.ndarray, numbers: np.ndarray, passes: Passes
+) -> np.ndarray:
+    """Whether each pair of places shares no prefix in a pass before that of its ``numbers``."""
+    places, ends = np.unique(pairs.ravel(), return_inverse=True)
+    own_pass, is_new = numbers[pairs[:, 0]], np.ones(len(pairs), bool)
+    for number, prefixes in enumerate(islice(passes.prefixes(signatures[places]), int(own_pass.max(initial=0)))):
+        is_new &= (number >= own_pass) | (prefixes[ends[::2]] != prefixes[ends[1::2]])
+    return is_new
+
+
+def _blocks(column: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    nodes, offsets = items_of(column.field("nodes"))
+    return zip(np.split(nodes, offsets[1:-1]), np.split(_signatures(column.field("signatures")), offsets[1:-1]))
+
+
+def _compare_tiles(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[pa.RecordBatch]:
+    """The close pairs of each tile. Most of a crowd has met before, so that is ruled out first."""
     for batch in batches:
         found = []
-        windows = zip(batch["pass_no"].to_pylist(), batch["is_one_block"].to_pylist(), *map(_blocks, batch.columns[2:]))
-        for number, is_one_block, (left_nodes, left), (right_nodes, right) in windows:
-            differing = np.bitwise_count(left.T.copy()[:, :, None] ^ right.T.copy()[:, None, :]).sum(0, np.uint16)
-            is_close = differing <= passes.most_differing
-            a, b = np.nonzero(np.triu(is_close, 1) if is_one_block else is_close)
-            if not len(a):
-                continue
-            owner, pairs = _first_shared_pass(left[a] ^ right[b], masks), np.stack([left_nodes[a], right_nodes[b]], 1)
-            if (owner == number).any():
-                found.append(_as_matrix(pairs[owner == number]))
-            found.extend(_as_matrix(pair[None]) for pair in pairs[owner < 0])
-        nodes, matrices = zip(*found) if found else ((), ())
-        columns = [pa.array(nodes, pa.list_(pa.int64())), pa.array(matrices, pa.binary())]
-        yield pa.record_batch(columns, names=["nodes", "pairs"])
-
-
-def _first_shared_pass(differences: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """For each XOR of two signatures, the first pass whose prefix it spares, or -1."""
-    first, undecided = np.full(len(differences), -1), np.arange(len(differences))
-    for number, mask in enumerate(masks):
-        differs = (differences[undecided] & mask).any(axis=1)
-        first[undecided[~differs]], undecided = number, undecided[differs]
-        if not len(undecided):
-            break
-    return first
-
-
-def _as_matrix(pairs: np.ndarray) -> tuple[np.ndarray, bytes]:
-    nodes, places = np.unique(np.sort(pairs, axis=1).ravel(), return_inverse=True)
+        tiles = zip(batch["pass_no"].to_pylist(), batch["is_one_block"].to_pylist(), *map(_blocks, batch.columns[2:]))
+        for number, is_one_block, (left_nodes, left), (right_nodes, right) in tiles:
+            is_new = np.ones((len(left), len(right)), bool)
+            for of_left, of_right in islice(zip(passes.prefixes(left), passes.prefixes(right)), number):
+                is_new &= of_left[:, None] != of_right
+            a, b = np.nonzero(np.triu(is_new, 1) if is_one_block else is_new)
+            is_close = passes.are_close(left.take(a, 0), right.take(b, 0))
+            if is_close.any():
+                found.append(_as_matrix(np.stack([left_nodes[a[is_close]], right_nodes[b[is_close]]], axis=1)))
+        yield pa.RecordBatch.from_pylist(found, _CLOSE)
+
+
+def _as_matrix(pairs: np.ndarray) -> dict[str, np.ndarray | bytes]:
+    nodes, places = np.unique(pairs.ravel(), return_inverse=True)
     matrix = np.zeros((len(nodes), len(nodes)), bool)
     matrix[places[::2], places[1::2]] = True
-    return nodes, np.packbits(matrix).tobytes()
+    return {"nodes": nodes, "pairs": np.packbits(matrix).tobytes()}
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

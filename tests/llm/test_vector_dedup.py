@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from filmweld.llm import queries
 from filmweld.llm.vector_dedup import Passes, VectorDedupOptions, near_duplicate_vectors
@@ -25,7 +26,9 @@ def turned(vector, cosine, random):
     return cosine * vector + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
 
 
-def test_links_and_components_equal_brute_force(spark, like_a_cluster):
+@pytest.mark.parametrize("conditions", ["like_a_cluster", "tiny_batches"])
+def test_links_and_components_equal_brute_force(spark, request, conditions):
+    request.getfixturevalue(conditions)
     random = np.random.default_rng(0)
     vectors = [direction(list(random.standard_normal(24))) for _ in range(150)]
     # Pairs just above and below the threshold, a crowd far wider than a window, exact copies and a chain.
@@ -40,7 +43,7 @@ def test_links_and_components_equal_brute_force(spark, like_a_cluster):
     rows += [(2_000, rows[1][1], 2), (2_001, rows[1][1], None), (2_002, rows[1][1], None)]
     rows += [(None, rows[1][1], 1), rows[3]]
 
-    found = near_duplicate_vectors(table(spark, rows, SCHEMA), VectorDedupOptions(block_vectors=16))
+    found = near_duplicate_vectors(table(spark, rows, SCHEMA), VectorDedupOptions(window_vectors=16, block_vectors=16))
 
     usable = [(n, unit, row[2]) for n, row in enumerate(rows) if row[2] and (unit := direction(row[1])) is not None]
     links = [
