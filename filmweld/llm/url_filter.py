@@ -125,7 +125,8 @@ def _deciding_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     pieces = salted_join(within, domains, ["domain"]).withColumn("cut", F.explode(cuts))
     pieces = materialize(pieces.select(*_PLACE, "domain", F.left("path", "cut").alias("prefix")))
     fitting = salted_join(pieces, rules, ["domain", "prefix"])
-    return materialize(fitting.groupBy(*_PLACE).agg(F.max("fit").alias("fit")))
+    # This table grows with the pages and compresses too well for its size on disk to justify a broadcast.
+    return materialize(fitting.groupBy(*_PLACE).agg(F.max("fit").alias("fit"))).hint("merge")
 
 
 def _labels(host: str) -> Column:
