@@ -50,7 +50,8 @@ _CLOSE_OR_BLOCK = pa.schema([*_CLOSE, ("signatures", pa.binary()), ("run", pa.st
 class VectorDedupOptions:
     threshold: float = 0.98
     window_vectors: int = 64
-    block_vectors: int = 256
+    # A tile is two blocks, whose vectors are gathered in one row to be verified.
+    block_vectors: int = 64
     # How often a pair right at the threshold may be missed. The number of passes follows from it.
     miss_rate: float = 1e-5
     seed: int = 0
