@@ -34,9 +34,11 @@ from filmweld.operators.ranking import with_row_number
 from filmweld.operators.salting import salted_join
 from filmweld.sources.workspace import materialize
 
-_SIGNATURE_WORDS = 8
-_SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
-_KEY_BITS = 63
+_SIGNATURE_BITS = 512
+_FEWEST_SORTED_BITS = 256
+_SORTED_BITS_PER_DIMENSION = 4
+# A key goes on so far after its prefix, which puts the most similar vectors of a long run into one block.
+_SUFFIX_BITS = 16
 _SPACE = ["label", "dimensions"]
 _ORDER = ["pass_no", *_SPACE, "key", "node"]
 
@@ -59,36 +61,46 @@ class VectorDedupOptions:
 
 @dataclass(frozen=True)
 class Passes:
-    """Which signature ``bits`` make each pass's key, and how far the signatures of a linked pair may differ."""
+    """How much of a signature is sorted, which ``bits`` make each pass's key, and how far a linked pair may differ."""
 
+    sorted_bits: int
     bits: np.ndarray
     prefix_bits: int
     most_differing: int
 
     @classmethod
-    def plan(cls, vectors: int, options: VectorDedupOptions) -> Passes:
-        """Take a prefix that a quarter of a window shares among so many ``vectors``, and enough passes for it."""
+    def plan(cls, vectors: int, dimensions: int, options: VectorDedupOptions) -> Passes:
+        """Take a prefix that a quarter of a window shares among so many ``vectors``, and enough passes for it.
+
+        Every pass shuffles a signature to save fetching vectors, so vectors of few ``dimensions`` get a
+        shorter one. More of their pairs are then verified; no more are missed.
+        """
         if not 0.5 <= options.threshold <= 1:
             raise ValueError("The threshold for near duplicates is a cosine from 0.5 to 1")
-        prefix_bits = min((vectors // options.window_vectors).bit_length() + 2, _KEY_BITS)
-        flip, size = math.acos(options.threshold) / math.pi, _SIGNATURE_BITS
+        prefix_bits = min((vectors // options.window_vectors).bit_length() + 2, 63 - _SUFFIX_BITS)
+        size = min(max(dimensions * _SORTED_BITS_PER_DIMENSION // 64 * 64, _FEWEST_SORTED_BITS), _SIGNATURE_BITS)
+        flip = math.acos(options.threshold) / math.pi
         # By the number of bits in which two signatures differ: its chance, and the chance of an equal prefix.
         chances = np.array([math.comb(size, n) * flip**n * (1 - flip) ** (size - n) for n in range(size + 1)])
         shared = np.array([math.comb(size - n, prefix_bits) / math.comb(size, prefix_bits) for n in range(size + 1)])
         passes = next(n for n in count(1) if chances @ (1 - shared) ** n <= options.miss_rate / 2)
         random = np.random.default_rng(options.seed)
-        bits = np.stack([random.permutation(size)[:_KEY_BITS] for _ in range(passes)])
-        return cls(bits, prefix_bits, int(np.searchsorted(np.cumsum(chances), 1 - options.miss_rate / 2)))
+        bits = np.stack([random.permutation(size)[:64] for _ in range(passes)])
+        return cls(size, bits, prefix_bits, int(np.searchsorted(np.cumsum(chances), 1 - options.miss_rate / 2)))
+
+    def signatures(self, column: pa.Array) -> np.ndarray:
+        """The signatures in a binary column, one to a row."""
+        return bytes_of(column)[0].view(np.uint64).reshape(-1, self.sorted_bits // 64)
 
     def keys(self, signatures: np.ndarray) -> Iterator[np.ndarray]:
         """For one pass after another, the key of each signature."""
         sides = np.unpackbits(signatures.view(np.uint8), axis=1)
         for bits in self.bits:
             packed = np.packbits(sides.take(bits, axis=1), axis=1).view(">u8").ravel()
-            yield (packed >> np.uint64(64 - _KEY_BITS)).astype(np.int64)
+            yield (packed >> np.uint64(64 - self.prefix_bits - _SUFFIX_BITS)).astype(np.int64)
 
     def prefixes(self, signatures: np.ndarray) -> Iterator[np.ndarray]:
-        return (keys >> (_KEY_BITS - self.prefix_bits) for keys in self.keys(signatures))
+        return (keys >> _SUFFIX_BITS for keys in self.keys(signatures))
 
     def are_close(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.uint16) <= self.most_differing
@@ -117,9 +129,11 @@ def near_duplicate_vectors(embeddings: DataFrame, options: VectorDedupOptions =
     classes = with_leader(signed.drop("embedding"), ["label", "digest"], F.col("row_no"))
     members = materialize(classes.withColumnsRenamed({"leader": "node", "group_size": "copies"}))
     nodes = members.where((F.col("row_no") == F.col("node")) & F.col("digest").isNotNull())
-    passes = Passes.plan(nodes.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0, options)
+    (largest,) = nodes.groupBy(*_SPACE).count().agg(F.max(F.struct("count", "dimensions"))).first()
+    passes = Passes.plan(*(largest or (0, 0)), options)
 
-    close = _close_pairs(nodes.select(*_SPACE, "node", "signature"), passes, options)
+    signature = F.substring("signature", 1, passes.sorted_bits // 8).alias("signature")
+    close = _close_pairs(nodes.select(*_SPACE, "node", signature), passes, options)
     vectors = nodes.select("node", "copies").join(signed.select(F.col("row_no").alias("node"), "embedding"), "node")
     found = _verified(close, vectors, options.threshold)
 
@@ -138,7 +152,7 @@ def _close_pairs(nodes: DataFrame, passes: Passes, options: VectorDedupOptions)
     """Every pair of close signatures that shares a prefix in some pass, once, in windows of bounded size."""
     schema = "label string, dimensions bigint, node bigint, signature binary, pass_no int, key bigint"
     ordered = map_batches(nodes, _keys, schema, passes=passes).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    run = F.concat_ws(":", "pass_no", F.shiftright("key", _KEY_BITS - passes.prefix_bits), "dimensions", "label")
+    run = F.concat_ws(":", "pass_no", F.shiftright("key", _SUFFIX_BITS), "dimensions", "label")
     runs = ordered.select(run.alias("run"), "pass_no", "node", "signature")
     found = materialize(map_batches(runs, _slide, from_arrow_schema(_CLOSE_OR_BLOCK), passes=passes, options=options))
 
@@ -193,13 +207,9 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])
 
 
-def _signatures(column: pa.Array) -> np.ndarray:
-    return bytes_of(column)[0].view(np.uint64).reshape(-1, _SIGNATURE_WORDS)
-
-
 def _keys(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for number, keys in enumerate(passes.keys(_signatures(batch["signature"]))):
+        for number, keys in enumerate(passes.keys(passes.signatures(batch["signature"]))):
             yield with_columns(batch, pass_no=np.full(len(batch), number, np.int32), key=keys)
 
 
@@ -207,7 +217,7 @@ def _slide(batches: Iterator[pa.RecordBatch], passes: Passes, options: VectorDed
     """The close pairs of each run that a window covers whole, and the blocks of all other runs."""
     for batch in batches:
         nodes, numbers = batch["node"].to_numpy(), batch["pass_no"].to_numpy()
-        signatures = _signatures(batch["signature"])
+        signatures = passes.signatures(batch["signature"])
         ends = pc.run_end_encode(batch["run"]).run_ends.to_numpy()
         lengths = np.diff(ends, prepend=0)
         # The first and the last run may go on in another batch.
@@ -249,16 +259,16 @@ def _meet_for_the_first_time(
     return is_new
 
 
-def _blocks(column: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _blocks(column: pa.StructArray, passes: Passes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     nodes, offsets = items_of(column.field("nodes"))
-    return zip(np.split(nodes, offsets[1:-1]), np.split(_signatures(column.field("signatures")), offsets[1:-1]))
+    return zip(np.split(nodes, offsets[1:-1]), np.split(passes.signatures(column.field("signatures")), offsets[1:-1]))
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[pa.RecordBatch]:
     """The close pairs of each tile. Most of a crowd has met before, so that is ruled out first."""
     for batch in batches:
-        found = []
-        tiles = zip(batch["pass_no"].to_pylist(), batch["is_one_block"].to_pylist(), *map(_blocks, batch.columns[2:]))
+        found, sides = [], (_blocks(batch[side], passes) for side in ("left", "right"))
+        tiles = zip(batch["pass_no"].to_pylist(), batch["is_one_block"].to_pylist(), *sides)
         for number, is_one_block, (left_nodes, left), (right_nodes, right) in tiles:
             is_new = np.ones((len(left), len(right)), bool)
             for of_left, of_right in islice(zip(passes.prefixes(left), passes.prefixes(right)), number):

@@ -26,11 +26,13 @@ def turned(vector, cosine, random):
     return cosine * vector + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
 
 
-@pytest.mark.parametrize("conditions", ["like_a_cluster", "tiny_batches"])
-def test_links_and_components_equal_brute_force(spark, request, conditions):
+@pytest.mark.parametrize(
+    ("conditions", "dimensions"), [("like_a_cluster", 24), ("tiny_batches", 24), ("like_a_cluster", 160)]
+)
+def test_links_and_components_equal_brute_force(spark, request, conditions, dimensions):
     request.getfixturevalue(conditions)
     random = np.random.default_rng(0)
-    vectors = [direction(list(random.standard_normal(24))) for _ in range(150)]
+    vectors = [direction(list(random.standard_normal(dimensions))) for _ in range(150)]
     # Pairs just above and below the threshold, a crowd far wider than a window, exact copies and a chain.
     vectors += [turned(vectors[n], 0.9801 if n % 2 else 0.9799, random) for n in range(80)]
     vectors += [turned(vectors[100], random.uniform(0.985, 1), random) for _ in range(120)] + [vectors[100]] * 60
@@ -57,10 +59,24 @@ def test_links_and_components_equal_brute_force(spark, request, conditions):
 
 
 def test_more_vectors_get_longer_prefixes_and_the_passes_to_make_up_for_them():
-    small, large = (Passes.plan(vectors, VectorDedupOptions()) for vectors in (10**4, 10**9))
+    small, large = (Passes.plan(vectors, 768, VectorDedupOptions()) for vectors in (10**4, 10**9))
     assert small.prefix_bits < large.prefix_bits and len(small.bits) < len(large.bits) < 200
 
 
+@pytest.mark.parametrize(("dimensions", "sorted_bits"), [(2, 256), (64, 256), (100, 384), (768, 512)])
+def test_signatures_of_any_length_keep_the_miss_rate(dimensions, sorted_bits):
+    options, pairs = VectorDedupOptions(miss_rate=0.01), 20_000
+    passes, random = Passes.plan(10**6, dimensions, options), np.random.default_rng(0)
+    sides = random.random((pairs, sorted_bits)) < 0.5
+    flips = random.random(sides.shape) < math.acos(options.threshold) / math.pi
+    a, b = (np.packbits(bits, axis=1).view(np.uint64) for bits in (sides, sides ^ flips))
+
+    meet = np.any([x == y for x, y in zip(passes.prefixes(a), passes.prefixes(b))], axis=0)
+
+    assert passes.sorted_bits == sorted_bits
+    assert np.count_nonzero(~(meet & passes.are_close(a, b))) <= 1.2 * options.miss_rate * pairs
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(table(spark, [], SCHEMA)).collect() == []
 
