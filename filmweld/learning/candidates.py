@@ -2,6 +2,9 @@
 
 Rows with the same loose spelling and year are searched as one *work*. A candidate has the same
 spelling, a mistyped one or a reworded one in a nearby year, or a similar synopsis in the same year.
+
+A search files each title under many blocks. So that this is not repeated for every nearby year, titles
+meet within *bands* of consecutive years, and the exact years are compared for the pairs that are found.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from filmweld.functions.values import is_blank, parse_rating, parse_year
 from filmweld.learning.evidence import TYPING_ERRORS, best_evidence, entry_version, film_version
 from filmweld.operators.cleaning import MATCH_KEY
 from filmweld.operators.edit_distance import keys_within_distance
+from filmweld.operators.prefilter import possibly_matching
 from filmweld.operators.rows import evaluate_once, stack
 from filmweld.operators.salting import salted_join
 from filmweld.operators.set_similarity import similar_sets
@@ -31,6 +35,8 @@ CANDIDATE_SIMILARITY = 2 / 3
 WORK = ["spelling", "work_year"]
 
 _UNDATED, _EVERY_YEAR = -1, -2
+# Wider bands mean fewer copies but fuller blocks, and a trigram's block is fuller than a segment's to begin with.
+_TYPING_BAND_YEARS, _TRIGRAM_BAND_YEARS = 4, 2
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,12 @@ class CleanSources:
         entries = readings.agg(F.min("entry_id").alias("entry_id"), F.max(parse_rating(F.col("rating"))).alias("top"))
         key = title_key(F.col("name")).alias("title_clean"), parse_year(F.col("date")).alias("year")
         entries = entries.dropna(subset="top").select("entry_id", F.col("top").alias("rating"), *key, entry_version())
-        return cls(*side_by_side(lambda: materialize(films), lambda: materialize(entries)))
+        return cls(*side_by_side(lambda: _stored(films), lambda: _stored(entries)))
+
+
+def _stored(texts: DataFrame) -> DataFrame:
+    """``materialize`` for a table that is mostly text, which Parquet's default codec compresses poorly."""
+    return materialize(texts, compression="zstd")
 
 
 def _work(version: str) -> list[Column]:
@@ -75,18 +86,20 @@ def candidate_pairs(sources: CleanSources) -> DataFrame:
     missed = salted_join(sources.entries, films.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
     # Entries without a name are one work only if they have the same synopsis.
     nameless = F.when(F.col("entry.spelling").isNull(), F.xxhash64("entry.synopsis")).alias("nameless")
-    missed = materialize(missed.withColumn("rated_work", F.struct(*_work("entry"), nameless)))
+    missed = _stored(missed.withColumn("rated_work", F.struct(*_work("entry"), nameless)))
     works = missed.groupBy("rated_work").agg(
         F.min("entry_id").alias("entry_id"),
         F.max("rating").alias("letterboxd_rating"),
         F.avg("entry.minutes").alias("minutes"),
         F.max("entry.synopsis").alias("any_synopsis"),
     )
+    works = _stored(works)
 
-    known, sought = side_by_side(lambda: _known_texts(films), lambda: _sought_texts(missed))
-    routes = side_by_side(lambda: _mistyped(known, sought), lambda: _similar(known, sought))
+    known, sought = side_by_side(lambda: _known_texts(films), lambda: _sought_texts(works, missed))
+    routes = side_by_side(lambda: _mistyped(known, works), lambda: _similar(known, sought))
     found = stack([_same_spelling(films, works), *routes])
-    found = found.groupBy("rated_work", *WORK).agg(F.max("synopsis").alias("synopsis")).join(works, "rated_work")
+    pairs = _stored(found.groupBy("rated_work", *WORK).agg(F.max("synopsis").alias("synopsis")))
+    found = pairs.join(works, "rated_work")
     entry = F.struct(
         "rated_work.spelling",
         F.nullif("rated_work.work_year", F.lit(_UNDATED)).alias("year"),
@@ -94,14 +107,15 @@ def candidate_pairs(sources: CleanSources) -> DataFrame:
         F.coalesce("synopsis", "any_synopsis").alias("synopsis"),
     )
     found = found.select("rated_work", *WORK, "entry_id", "letterboxd_rating", entry.alias("entry"))
-    versions = films.groupBy(*WORK, "film").agg(F.min("film_id").alias("film_id"))
+    versions = possibly_matching(films, pairs, WORK).groupBy(*WORK, "film").agg(F.min("film_id").alias("film_id"))
     return best_evidence(salted_join(versions, found, WORK, sample_from=films), ["rated_work", *WORK])
 
 
 def _same_spelling(films: DataFrame, works: DataFrame) -> DataFrame:
     """The title or the original title agrees, and the years are close or one is unknown."""
     titles = F.array_distinct(F.array("spelling", "film.original_spelling"))
-    offered = films.select(*WORK, F.explode(titles).alias("text")).distinct()
+    names = works.select(F.col("rated_work.spelling").alias("text"))
+    offered = possibly_matching(films.select(*WORK, F.explode(titles).alias("text")), names, ["text"]).distinct()
     offered = offered.withColumn("year", F.explode(F.array("work_year", F.lit(_EVERY_YEAR))))
     year = F.col("rated_work.work_year")
     years = F.when(year == _UNDATED, F.lit([_EVERY_YEAR])).otherwise(F.array_append(_close_years(year), _UNDATED))
@@ -113,21 +127,29 @@ def _close_years(year: Column) -> Column:
     return F.when(year == _UNDATED, F.array(year)).otherwise(F.sequence(year - YEAR_TOLERANCE, year + YEAR_TOLERANCE))
 
 
+def _band(year: Column, width: int) -> Column:
+    return F.floor(year / width).cast("int")
+
+
+def _close_bands(year: Column, width: int) -> Column:
+    return F.sequence(_band(year - YEAR_TOLERANCE, width), _band(year + YEAR_TOLERANCE, width))
+
+
 def _known_texts(films: DataFrame) -> DataFrame:
     """Each distinct spelling and synopsis of a year as an ``item``. A shared synopsis stands for its first work."""
     texts = F.explode(F.array_compact(F.array("spelling", _words(F.col("film.synopsis"))))).alias("text")
-    rows = films.select(texts, F.col("work_year").alias("year"), "spelling")
-    rows = rows.groupBy("text", "year").agg(F.min("spelling").alias("spelling"))
-    return materialize(rows.withColumn("item", F.monotonically_increasing_id()))
+    rows = films.select(texts, *WORK).groupBy("text", "work_year").agg(F.min("spelling").alias("spelling"))
+    return _stored(rows.withColumn("item", F.monotonically_increasing_id()))
 
 
-def _sought_texts(missed: DataFrame) -> DataFrame:
-    """Each rated work's spelling in every close year, and each of its synopses in its own, as an ``item``."""
+def _sought_texts(works: DataFrame, missed: DataFrame) -> DataFrame:
+    """Each rated work's spelling in every close band, and each of its synopses in its own year, as an ``item``."""
     spelling, year, synopsis = F.col("rated_work.spelling"), F.col("rated_work.work_year"), F.col("entry.synopsis")
-    titles = missed.select("rated_work", spelling.alias("text"), F.explode(_close_years(year)).alias("year"))
+    bands = F.explode(_close_bands(year, _TRIGRAM_BAND_YEARS))
+    titles = works.select("rated_work", spelling.alias("text"), bands.alias("year")).dropna(subset="text")
     synopses = missed.select("rated_work", _words(synopsis).alias("text"), year.alias("year"), synopsis)
-    rows = evaluate_once(stack([titles, synopses])).dropna(subset="text").distinct()
-    return materialize(rows.withColumn("item", F.monotonically_increasing_id()))
+    rows = stack([titles, evaluate_once(synopses).dropna(subset="text").distinct()])
+    return _stored(rows.withColumn("item", F.monotonically_increasing_id()))
 
 
 def _words(synopsis: Column) -> Column:
@@ -139,14 +161,18 @@ def _words(synopsis: Column) -> Column:
     return F.transform(F.array(word_set(synopsis)), joined)[0]
 
 
-def _mistyped(known: DataFrame, sought: DataFrame) -> DataFrame:
-    """The titles differ in a few characters."""
-    known, sought = (
-        texts.where(~F.col("text").contains(" ")).withColumnRenamed("text", "title_clean") for texts in (known, sought)
-    )
-    near = keys_within_distance(known, sought.where(F.length("title_clean") >= SHORTEST_RESPELLED_KEY), TYPING_ERRORS)
+def _mistyped(known: DataFrame, works: DataFrame) -> DataFrame:
+    """The titles differ in a few characters. A known key takes fewer blocks, so that side goes to every close band."""
+    name, year = F.col("rated_work.spelling"), F.col("rated_work.work_year")
+    titles = known.where(~F.col("text").contains(" ")).select(*WORK)
+    bands = F.explode(_close_bands(F.col("work_year"), _TYPING_BAND_YEARS))
+    offered = titles.select("spelling", bands).toDF("title_clean", "year")
+    sought = works.select("rated_work", name.alias("title_clean"), _band(year, _TYPING_BAND_YEARS).alias("year"))
+    sought = sought.where(F.length("title_clean") >= SHORTEST_RESPELLED_KEY)
+    near = keys_within_distance(offered, sought, TYPING_ERRORS).drop("distance").distinct()
     near = near.join(sought.withColumnRenamed("title_clean", "sought_key"), ["sought_key", "year"])
-    return materialize(near.select("rated_work", "known_key", "year").toDF("rated_work", *WORK))
+    near = near.select("rated_work", "known_key", F.explode(_close_years(year))).toDF("rated_work", *WORK)
+    return materialize(near.join(titles, WORK, "left_semi"))
 
 
 def _similar(known: DataFrame, sought: DataFrame) -> DataFrame:
@@ -155,7 +181,10 @@ def _similar(known: DataFrame, sought: DataFrame) -> DataFrame:
     def tokens(text: Column) -> Column:
         return F.when(text.contains(" "), F.split(text, " ")).otherwise(trigram_set(text))
 
-    long_enough = F.length("text") >= 3
+    year, long_enough = F.col("work_year"), F.length("text") >= 3
+    period = F.when(F.col("text").contains(" "), year).otherwise(_band(year, _TRIGRAM_BAND_YEARS))
+    known = known.withColumn("year", period)
     pairs = similar_sets(sought.where(long_enough), known.where(long_enough), tokens, CANDIDATE_SIMILARITY)
-    pairs = pairs.select("left_rated_work", "right_spelling", "year", "left_synopsis")
-    return pairs.toDF("rated_work", *WORK, "synopsis")
+    pairs = pairs.select("left_rated_work", "right_spelling", "right_work_year", "left_synopsis")
+    is_close = F.array_contains(_close_years(F.col("rated_work.work_year")), year)
+    return pairs.toDF("rated_work", *WORK, "synopsis").where(is_close)
