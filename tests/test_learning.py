@@ -11,7 +11,9 @@ import pytest
 from filmweld.jobs import JOBS
 from filmweld.learning import column_roles, film_figures, genres, matcher, search
 from filmweld.learning.holdout import load_model
+from filmweld.plans import inputs
 from filmweld.sources.csv_files import read_export
+from filmweld.sources.tables import MATCH_LABELS
 from tests.awkward_tables import awkward_tables
 from tests.support import add_file, assert_same_rows, largest_share, sql_rows, write_tables
 
@@ -137,6 +139,17 @@ def test_the_versions_of_one_film_are_compared_by_many_tasks(spark, like_a_clust
     assert compared.count() == 3_001 and largest_share(compared) < 0.3
 
 
+@pytest.mark.parametrize("load", [inputs.load_reviewed_catalog, inputs.load_reviewed_ratings])
+def test_rows_that_were_never_sent_for_review_are_not_shuffled(spark, tmp_path, like_a_cluster, load):
+    rows, labels = [(n,) for n in range(1000)] * 2, [(n, 50 * (n // 2), 50 * (n // 2), True) for n in range(50)]
+    data_dir = write_tables(tmp_path, film_catalog=rows, film_ratings=rows, match_labels=labels)
+    with mock.patch.object(inputs, "salted_join", wraps=inputs.salted_join) as join:
+        reviewed = load(spark, data_dir, MATCH_LABELS.read(spark, data_dir))
+    joined_rows, _, identity = join.call_args.args[:3]
+    assert_same_rows(reviewed.select(*identity), rows[::50])
+    assert joined_rows.count() < 50
+
+
 def test_a_film_teaches_genres_that_it_has_in_another_row_than_its_synopsis(spark, tmp_path):
     catalog = [{"film_id": 99, "overview": "A lasso!"}]
     for film_id, (genre, overview) in enumerate([("Western", "lasso saddle"), ("Drama", "tears")] * 10):
